@@ -17,3 +17,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A Parquet table ``<data_dir>/<name>.parquet``; filters and column
     choices made later reach the scan."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path a streaming file source can watch.
+
+    Streaming file sources watch folders. A single landed file is addressed
+    by a glob that matches exactly that file, so the same table can be read
+    as a batch or drained as a stream.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
