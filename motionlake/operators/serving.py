@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 
 from motionlake.schema import CHART_CATALOGUE, CHARTED_SENSORS, REVISION_COLUMNS
 
-_NEWEST_FIRST = (F.col("enddate").desc(), F.col("batch_id").desc())
+
+
+def _newest_first() -> tuple:
+    return (F.col("enddate").desc(), F.col("batch_id").desc())
 
 
 def filter_sensor(metrics: DataFrame, name: str = "accelerometer") -> DataFrame:
@@ -31,14 +34,14 @@ def latest_rows(metrics: DataFrame, name: str = "accelerometer", n: int = 10) ->
 
     Rows count, not windows: revisions of one window each take a place.
     """
-    return filter_sensor(metrics, name).orderBy(*_NEWEST_FIRST).limit(n)
+    return filter_sensor(metrics, name).orderBy(*_newest_first()).limit(n)
 
 
 def latest_rows_per_sensor(
     metrics: DataFrame, names: Sequence[str] = CHARTED_SENSORS, n: int = 10
 ) -> DataFrame:
     """:func:`latest_rows` for several sensors in one scan."""
-    w = Window.partitionBy("sensor_name").orderBy(*_NEWEST_FIRST)
+    w = Window.partitionBy("sensor_name").orderBy(*_newest_first())
     return (
         metrics.where(F.col("sensor_name").isin(*names))
         .withColumn("_rank", F.row_number().over(w))

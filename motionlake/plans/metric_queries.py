@@ -63,3 +63,77 @@ def revision_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def changelog_retry_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows written more than once by retried micro-batches."""
     return serving.changelog_retry_duplicates(_metrics(spark, data_dir))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) that
+# states what the queries above return; the tests compare each query with it.
+
+_CHARTED = "('accelerometer', 'gyroscope', 'gravity', 'orientation', 'magnetometer')"
+
+FILTER_SENSOR_SQL = "SELECT * FROM metric_revisions WHERE sensor_name = 'accelerometer'"
+
+LATEST_ROWS_SQL = """
+SELECT * FROM metric_revisions WHERE sensor_name = 'accelerometer'
+ORDER BY enddate DESC, batch_id DESC LIMIT 10
+"""
+
+LATEST_ROWS_PER_SENSOR_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY sensor_name ORDER BY enddate DESC, batch_id DESC) AS rn
+  FROM metric_revisions WHERE sensor_name IN {_CHARTED}
+) WHERE rn <= 10
+"""
+
+LATEST_REVISIONS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY startdate, sensor_name ORDER BY batch_id DESC) AS rn
+  FROM metric_revisions
+) WHERE rn = 1
+"""
+
+LATEST_WINDOWS_PER_SENSOR_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY sensor_name ORDER BY startdate DESC) AS rn
+  FROM ({LATEST_REVISIONS_SQL}) WHERE sensor_name IN {_CHARTED}
+) WHERE rn <= 10
+"""
+
+
+def _series_sql(source: str, with_batch: bool) -> str:
+    batch = " batch_id," if with_batch else ""
+    axis = "('accelerometer', 'gyroscope', 'gravity', 'magnetometer')"
+    parts = [
+        f"SELECT sensor_name, '{label}' AS series, startdate,{batch} {col} AS value FROM ({source}) "
+        f"WHERE sensor_name IN {axis}"
+        for label, col in (("X", "avg_x_value"), ("Y", "avg_y_value"), ("Z", "avg_z_value"))
+    ] + [
+        f"SELECT sensor_name, '{label}' AS series, startdate,{batch} {col} AS value FROM ({source}) "
+        "WHERE sensor_name = 'orientation'"
+        for label, col in (
+            ("Yaw", "avg_yaw"), ("Pitch", "avg_pitch"), ("Roll", "avg_roll"),
+            ("QW", "avg_qw"), ("QX", "avg_qx"), ("QY", "avg_qy"), ("QZ", "avg_qz"),
+        )
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+CHART_SERIES_SQL = _series_sql("SELECT * FROM metric_revisions", True)
+DASHBOARD_REFRESH_SQL = _series_sql(LATEST_ROWS_PER_SENSOR_SQL, True)
+CHART_SERIES_LATEST_WINDOWS_SQL = _series_sql(LATEST_WINDOWS_PER_SENSOR_SQL, False)
+
+REVISION_COUNTS_SQL = """
+SELECT startdate, sensor_name, count(DISTINCT batch_id) AS revisions, count(*) AS rows,
+       min(batch_id) AS first_batch, max(batch_id) AS last_batch
+FROM metric_revisions GROUP BY startdate, sensor_name
+"""
+
+CHANGELOG_RETRY_DUPLICATES_SQL = """
+SELECT startdate, sensor_name, batch_id, count(*) AS copies FROM metric_revisions
+GROUP BY startdate, enddate, sensor_name, avg_x_value, avg_y_value, avg_z_value,
+         avg_yaw, avg_pitch, avg_roll, avg_qw, avg_qx, avg_qy, avg_qz, batch_id
+HAVING count(*) >= 2
+"""
+
+STORED_METRICS_SQL = "SELECT * FROM metric_revisions"
+
+DISTINCT_REVISIONS_SQL = "SELECT DISTINCT * FROM metric_revisions"

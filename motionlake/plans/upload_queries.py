@@ -83,3 +83,13 @@ def uploads_to_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         F.encode("value", "UTF-8").alias("value"),
     )
     return metrics.windowed_sensor_avg(readings.readings(as_records))
+
+
+# Reference SQL (DuckDB) for the receive time text of each upload.
+RECEIVE_TIMESTAMP_SQL = """
+SELECT DISTINCT upload_id,
+  CASE WHEN epoch_us(received_at) % 1000000 = 0
+       THEN strftime(timezone('UTC', received_at), '%Y-%m-%dT%H:%M:%S')
+       ELSE strftime(timezone('UTC', received_at), '%Y-%m-%dT%H:%M:%S.%f') END AS timestamp
+FROM raw_uploads
+"""
