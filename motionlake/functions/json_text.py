@@ -7,7 +7,7 @@ becomes NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motionlake.schema import MESSAGE_SCHEMA
@@ -55,3 +55,15 @@ def json_text(variant: Column) -> Column:
 def serialize(message: Column) -> Column:
     """JSON text of a message struct; NULL struct fields are left out."""
     return F.to_json(message)
+
+
+def expand_once(df: DataFrame, keep: list[str | Column], struct: Column) -> DataFrame:
+    """Select ``keep`` plus the fields of ``struct``, computing ``struct`` once.
+
+    Parsing is the dominant cost of every job here. A filter on a parsed
+    field would otherwise be pushed below the projection that parses, and
+    the parse would run twice (once in the filter, once in the projection).
+    Expanding the struct through a one-element generator keeps later filters
+    above it, so each record is parsed exactly once.
+    """
+    return df.select(*keep, F.inline_outer(F.array(struct)))

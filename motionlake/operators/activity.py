@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from motionlake.functions.timeconv import event_time, floor_div, utc_day
+from motionlake.session import shared_dir
 
 
 def with_reading_count(parsed: DataFrame) -> DataFrame:
@@ -59,20 +60,24 @@ def message_reading_stats(parsed: DataFrame) -> DataFrame:
 def top_devices(parsed: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` devices sending the most readings, with their share.
 
-    Readings per device come from per-record counts, and the total is a
-    scalar subquery, so no reading is shuffled and nothing is joined.
+    Readings per device come from per-record counts, so no reading is
+    shuffled. The per-device table (one row per device) is checkpointed to
+    the shared folder once, and both the ranking and the grand total are read
+    from it, so the topic is read and parsed a single time.
     """
+    shared_dir(parsed.sparkSession)
     per_device = (
         with_reading_count(parsed)
         .where(F.col("deviceId").isNotNull())
         .groupBy("deviceId")
         .agg(F.sum("readings").cast("long").alias("readings"), F.count(F.lit(1)).alias("messages"))
+        .checkpoint()
     )
-    total = per_device.agg(F.sum("readings").alias("total")).scalar()
-    ranked = per_device.orderBy(F.col("readings").desc(), F.col("deviceId").asc()).limit(k)
-    w = Window.orderBy(F.col("readings").desc(), F.col("deviceId").asc())
+    total = per_device.agg(F.sum("readings")).scalar()
+    order = (F.col("readings").desc(), F.col("deviceId").asc())
+    ranked = per_device.orderBy(*order).limit(k)
     return ranked.select(
-        F.row_number().over(w).cast("int").alias("rank"),
+        F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order)).cast("int").alias("rank"),
         "deviceId",
         "readings",
         "messages",

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motionlake.functions.json_text import json_text, parse_json_variant
+from motionlake.functions.json_text import expand_once, json_text, parse_json_variant
 from motionlake.functions.timeconv import iso_receive_time
 
 LOGS_ENDPOINT = "/logs"
@@ -85,8 +85,8 @@ def reject_reason(v: Column) -> Column:
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
     """Landed uploads with the body parsed (``v``) and ``reject_reason``."""
-    v = parse_json_variant(F.col("body"))
-    return uploads.withColumn("v", v).withColumn("reject_reason", reject_reason(F.col("v")))
+    parsed = expand_once(uploads, ["*"], F.struct(parse_json_variant(F.col("body")).alias("v")))
+    return parsed.withColumn("reject_reason", reject_reason(F.col("v")))
 
 
 def one_per_upload(df: DataFrame) -> DataFrame:
@@ -190,8 +190,8 @@ def receive_timestamp(uploads: DataFrame) -> DataFrame:
 def raw_relay(uploads: DataFrame) -> DataFrame:
     """Every landed row whose body is JSON, re-serialised unchanged in
     meaning; rows that are not JSON are dropped. Copies stay."""
-    v = parse_json_variant(F.col("body"))
-    return uploads.select("upload_id", json_text(v).alias("value")).where(F.col("value").isNotNull())
+    relayed = expand_once(uploads, ["upload_id"], F.struct(json_text(parse_json_variant(F.col("body"))).alias("value")))
+    return relayed.where(F.col("value").isNotNull())
 
 
 def relay_uploads(uploads: DataFrame, endpoint: str = RELAY_ENDPOINT) -> DataFrame:
@@ -200,8 +200,11 @@ def relay_uploads(uploads: DataFrame, endpoint: str = RELAY_ENDPOINT) -> DataFra
     Any JSON is accepted, even ``null`` or a bare number; nothing is added,
     dropped or renamed.
     """
-    v = parse_json_variant(F.col("body"))
-    relayed = uploads.where(F.col("endpoint") == F.lit(endpoint)).select("upload_id", json_text(v).alias("value"))
+    relayed = expand_once(
+        uploads.where(F.col("endpoint") == F.lit(endpoint)),
+        ["upload_id"],
+        F.struct(json_text(parse_json_variant(F.col("body"))).alias("value")),
+    )
     return one_per_upload(relayed.select("upload_id", F.col("value").isNotNull().alias("accepted"), "value"))
 
 

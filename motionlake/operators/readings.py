@@ -5,9 +5,9 @@ on a batch DataFrame and on a streaming one. Record identity
 ``(partition, offset)`` and the record's arrival ``timestamp`` travel along so
 every reading can be traced back to the record it came from.
 
-The message JSON is parsed exactly once per record: the readings are
-generated with ``posexplode_outer`` and filtered afterwards, because the plain
-``explode`` makes the optimizer copy the parse into an inferred filter.
+The message JSON is parsed exactly once per record (see
+:func:`motionlake.functions.json_text.expand_once`), so no filter placed on
+parsed fields, by a query or by the optimizer, parses a record again.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motionlake.functions.json_text import decode_value, parse_message, readable_sensors
+from motionlake.functions.json_text import decode_value, expand_once, parse_message, readable_sensors
 from motionlake.functions.timeconv import event_time
 from motionlake.schema import CHANNELS
 
@@ -43,19 +43,18 @@ def parsed_records(records: DataFrame, topic: str = MESSAGE_TOPIC) -> DataFrame:
     ``messageId, sessionId, deviceId, timestamp`` and ``sensors`` (NULL when
     missing, null, not an array, or holding a non-object element).
     """
-    parsed = topic_records(records, topic).select(
-        "partition",
-        "offset",
-        F.col("timestamp").alias("arrival"),
-        parse_message(decode_value("value")).alias("message"),
+    parsed = expand_once(
+        topic_records(records, topic),
+        ["partition", "offset", F.col("timestamp").alias("arrival")],
+        parse_message(decode_value("value")),
     )
     return parsed.select(
         "partition",
         "offset",
         "arrival",
-        *[F.col("message")[c].alias(c) for c in _ID_COLUMNS],
-        F.col("message.timestamp").alias("timestamp"),
-        readable_sensors(F.col("message.sensors")).alias("sensors"),
+        *_ID_COLUMNS,
+        "timestamp",
+        readable_sensors(F.col("sensors")).alias("sensors"),
     )
 
 

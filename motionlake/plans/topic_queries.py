@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from motionlake import session
 from motionlake.operators import activity, metrics, quality, readings, sketches
 from motionlake.schema import CHANNEL_COLUMNS
-from motionlake.sources.tables import TOPIC_RECORDS, read_table
+from motionlake.sources.tables import TOPIC_RECORDS, read_table, spread_thin_input
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
-    return read_table(spark, data_dir, TOPIC_RECORDS)
+    return spread_thin_input(read_table(spark, data_dir, TOPIC_RECORDS))
 
 
 def _flat(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from motionlake import session
 from motionlake.operators import ingest, metrics, readings
 from motionlake.sources import uploads as upload_source
-from motionlake.sources.tables import RAW_UPLOADS, read_table
+from motionlake.sources.tables import RAW_UPLOADS, read_table, spread_thin_input
 
 
 def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
-    return read_table(spark, data_dir, RAW_UPLOADS)
+    return spread_thin_input(read_table(spark, data_dir, RAW_UPLOADS))
 
 
 def raw_message_source(spark: SparkSession, data_dir: str) -> DataFrame:

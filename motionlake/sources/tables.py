@@ -19,6 +19,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread_thin_input(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when the input has too few splits.
+
+    A table landed as one small file scans as one task, and the JSON parse
+    after it would run on a single core. When the scan has fewer partitions
+    than the cluster has cores, rows are spread round-robin first. A large
+    input has far more splits than cores and is left exactly as scanned, so
+    this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path a streaming file source can watch.
 
