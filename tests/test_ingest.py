@@ -148,3 +148,17 @@ def test_normalised_message_shape(spark):
             {"name": None, "time": 6, "values": None},
         ],
     }
+
+
+def test_normalize_envelope(spark, sf001, uploads):
+    got = {r.upload_id: r for r in uq.normalize_envelope(spark, sf001).collect()}
+    for u in uploads:
+        if u["endpoint"] != "/logs" or brute.reject_reason(u["body"]) is not None:
+            assert u["upload_id"] not in got or brute.reject_reason(u["body"]) is None
+            continue
+        v = json.loads(u["body"])
+        g = got[u["upload_id"]]
+        for k in ("messageId", "sessionId", "deviceId"):
+            assert json.loads(getattr(g, k)) == v.get(k)
+        assert g.timestamp == _iso(u["received_at"])
+        assert g.reading_count == len(v.get("payload") or [])

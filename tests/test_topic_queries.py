@@ -213,3 +213,117 @@ def test_approximate_queries_within_bounds(spark, sf001, flat):
     for row in tq.distinct_devices_approx(spark, sf001).collect():
         exact = len(devices.get((row.sensor_name, _us(row.hour) // 3_600_000_000), ()))
         assert abs(row.devices_estimate - exact) <= max(1, 0.15 * exact)
+
+
+def test_window_channel_stats(spark, sf001, flat):
+    import statistics
+
+    groups = defaultdict(list)
+    for r in flat:
+        if r["us"] is None:
+            continue
+        for c in brute.CHANNELS:
+            if r[c] is not None:
+                groups[(r["us"] // 10_000_000 * 10_000_000, r["sensor_name"], c)].append(r[c])
+    got = tq.window_channel_stats(spark, sf001).collect()
+    assert len(got) == len(groups)
+    for r in got:
+        vals = groups[(_us(r.startdate), r.sensor_name, r.channel)]
+        assert r.n == len(vals)
+        assert brute.close(r.mean, math.fsum(vals) / len(vals))
+        assert r.min_value == min(vals) and r.max_value == max(vals)
+        assert (r.stddev is None) if len(vals) == 1 else brute.close(r.stddev, statistics.stdev(vals), 1e-6)
+
+
+def test_event_time_anomalies(spark, sf001, flat):
+    expected = {}
+    for r in flat:
+        arrival = _us(r["arrival"])
+        if r["us"] is None:
+            reason = "no_time"
+        elif r["us"] < arrival - 24 * 3_600_000_000:
+            reason = "too_old"
+        elif r["us"] > arrival + 5 * 60_000_000:
+            reason = "ahead"
+        else:
+            continue
+        expected[(r["partition"], r["offset"], r["position"])] = reason
+    got = {(r.partition, r.offset, r.position): r.reason for r in tq.event_time_anomalies(spark, sf001).collect()}
+    assert got == expected
+
+
+def test_channel_key_inventory(spark, sf001, records):
+    counts, numeric = Counter(), Counter()
+    for r in records:
+        if r["topic"] != "logs":
+            continue
+        m = brute.parse(brute.decode(r["value"]))
+        if not m["sensors"]:
+            continue
+        raw = json.loads(brute.decode(r["value"]))["sensors"]
+        for s, e in zip(m["sensors"], raw):
+            if isinstance(e.get("values"), dict):
+                for k, v in e["values"].items():
+                    counts[(s["name"], k)] += 1
+                    numeric[(s["name"], k)] += brute._is_number(v)
+    got = tq.channel_key_inventory(spark, sf001).collect()
+    assert {(r.sensor_name, r.channel_key): (r.readings, r.numeric) for r in got} == {
+        k: (counts[k], numeric[k]) for k in counts
+    }
+    assert all(r.mapped == (r.channel_key in brute.CHANNELS) for r in got)
+
+
+def test_message_reading_stats(spark, sf001, flat):
+    per = defaultdict(list)
+    for r in flat:
+        per[(r["partition"], r["offset"])].append(r)
+    got = {(r.partition, r.offset): r for r in tq.message_reading_stats(spark, sf001).collect()}
+    assert set(got) == set(per)
+    for key, rs in per.items():
+        times = [r["us"] for r in rs if r["us"] is not None]
+        g = got[key]
+        assert (g.readings, g.timed_readings) == (len(rs), len(times))
+        assert _us(g.first_event) == (min(times) if times else None)
+        assert _us(g.last_event) == (max(times) if times else None)
+
+
+def test_session_summary_and_device_days(spark, sf001, flat):
+    sessions = defaultdict(list)
+    for r in flat:
+        sessions[r["sessionId"]].append(r)
+    got = {r.sessionId: r for r in tq.session_summary(spark, sf001).collect()}
+    assert set(got) == set(sessions)
+    for s, rs in sessions.items():
+        g = got[s]
+        assert g.readings == len(rs)
+        assert g.messages == len({(r["partition"], r["offset"]) for r in rs})
+        assert g.devices == len({r["deviceId"] for r in rs if r["deviceId"] is not None})
+        assert g.sensors == len({r["sensor_name"] for r in rs if r["sensor_name"] is not None})
+    days = defaultdict(list)
+    for r in flat:
+        days[(r["deviceId"], _us(r["arrival"]) // 86_400_000_000)].append(r)
+    got_days = {(r.deviceId, (r.day - dt.date(1970, 1, 1)).days): r for r in tq.device_daily_activity(spark, sf001).collect()}
+    assert set(got_days) == set(days)
+    for key, rs in days.items():
+        assert got_days[key].readings == len(rs)
+        assert got_days[key].messages == len({(r["partition"], r["offset"]) for r in rs})
+
+
+def test_channel_quantiles_within_rank_bounds(spark, sf001, flat):
+    groups = defaultdict(list)
+    for r in flat:
+        if r["us"] is None:
+            continue
+        for c in brute.CHANNELS:
+            v = r[c]
+            if v is not None and not math.isnan(v):
+                groups[(r["sensor_name"], r["us"] // 3_600_000_000, c)].append(v)
+    got = tq.channel_quantiles_approx(spark, sf001).collect()
+    assert len(got) == len(groups)
+    for r in got:
+        values = sorted(groups[(r.sensor_name, _us(r.hour) // 3_600_000_000, r.channel)])
+        n = len(values)
+        assert r.n == n
+        for q, est in ((0.5, r.p50), (0.9, r.p90)):
+            ranks = [i + 1 for i, v in enumerate(values) if v == est]
+            assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
