@@ -40,9 +40,14 @@ def _data_root() -> str:
     return root
 
 
-@pytest.fixture(scope="session")
-def sf001() -> str:
-    return os.path.join(_data_root(), "sf0.01")
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def sf001(request) -> str:
+    """A small table folder: the 0.01 scale and, when present, the copy
+    with nulls, repeated rows and repeated keys."""
+    path = os.path.join(_data_root(), request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"{request.param} tables are not present")
+    return path
 
 
 @pytest.fixture(scope="session")
