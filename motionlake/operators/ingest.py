@@ -89,18 +89,20 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     return parsed.withColumn("reject_reason", reject_reason(F.col("v")))
 
 
-def one_per_upload(df: DataFrame) -> DataFrame:
+def one_per_upload(df: DataFrame, copies_removed: bool = False) -> DataFrame:
     """Keep one row per ``upload_id``: a body landed twice counts once.
 
-    Applied to the small result rows, after the body has been reduced, so the
-    shuffle never moves raw bodies.
+    With ``copies_removed`` the input already holds each upload once (see
+    :func:`motionlake.sources.uploads.drop_landed_copies`, which finds copies
+    without shuffling bodies) and nothing is done; otherwise result rows are
+    de-duplicated by id.
     """
-    return df.dropDuplicates(["upload_id"])
+    return df if copies_removed else df.dropDuplicates(["upload_id"])
 
 
-def validate_messages(uploads: DataFrame) -> DataFrame:
+def validate_messages(uploads: DataFrame, copies_removed: bool = False) -> DataFrame:
     """``upload_id, endpoint, reject_reason`` for every landed upload."""
-    return one_per_upload(parse_uploads(uploads).select("upload_id", "endpoint", "reject_reason"))
+    return one_per_upload(parse_uploads(uploads).select("upload_id", "endpoint", "reject_reason"), copies_removed)
 
 
 def _payload_elements(v: Column) -> Column:
@@ -133,7 +135,7 @@ def normalized_message(v: Column, received_at: Column) -> Column:
     )
 
 
-def ingest_uploads(uploads: DataFrame, endpoint: str = LOGS_ENDPOINT) -> DataFrame:
+def ingest_uploads(uploads: DataFrame, endpoint: str = LOGS_ENDPOINT, copies_removed: bool = False) -> DataFrame:
     """``upload_id, reject_reason, value`` for every upload to ``endpoint``.
 
     ``value`` is the normalised message as JSON text for accepted bodies and
@@ -143,10 +145,10 @@ def ingest_uploads(uploads: DataFrame, endpoint: str = LOGS_ENDPOINT) -> DataFra
     value = F.when(
         F.col("reject_reason").isNull(), F.to_json(normalized_message(F.col("v"), F.col("received_at")))
     )
-    return one_per_upload(parsed.select("upload_id", "reject_reason", value.alias("value")))
+    return one_per_upload(parsed.select("upload_id", "reject_reason", value.alias("value")), copies_removed)
 
 
-def normalize_envelope(uploads: DataFrame, endpoint: str = LOGS_ENDPOINT) -> DataFrame:
+def normalize_envelope(uploads: DataFrame, endpoint: str = LOGS_ENDPOINT, copies_removed: bool = False) -> DataFrame:
     """Envelope of each accepted upload: ids as JSON text, receive time and
     the number of readings."""
     parsed = parse_uploads(uploads.where(F.col("endpoint") == F.lit(endpoint))).where(
@@ -159,16 +161,18 @@ def normalize_envelope(uploads: DataFrame, endpoint: str = LOGS_ENDPOINT) -> Dat
             *[json_text(_or_json_null(_field(v, k))).alias(k) for k in _ENVELOPE_IDS],
             iso_receive_time("received_at").alias("timestamp"),
             F.size(_payload_elements(v)).cast("int").alias("reading_count"),
-        )
+        ),
+        copies_removed,
     )
 
 
-def normalize_readings(uploads: DataFrame, endpoint: str = LOGS_ENDPOINT) -> DataFrame:
+def normalize_readings(uploads: DataFrame, endpoint: str = LOGS_ENDPOINT, copies_removed: bool = False) -> DataFrame:
     """One row per reading of each accepted upload, fields as JSON text."""
     parsed = one_per_upload(
         parse_uploads(uploads.where(F.col("endpoint") == F.lit(endpoint)))
         .where(F.col("reject_reason").isNull())
-        .select("upload_id", "v")
+        .select("upload_id", "v"),
+        copies_removed,
     )
     elements = parsed.select("upload_id", F.posexplode(_payload_elements(F.col("v"))).alias("position", "e"))
     e = F.col("e")
@@ -182,9 +186,9 @@ def normalize_readings(uploads: DataFrame, endpoint: str = LOGS_ENDPOINT) -> Dat
     )
 
 
-def receive_timestamp(uploads: DataFrame) -> DataFrame:
+def receive_timestamp(uploads: DataFrame, copies_removed: bool = False) -> DataFrame:
     """``upload_id, timestamp``: the receive time as zone-less ISO text."""
-    return one_per_upload(uploads.select("upload_id", iso_receive_time("received_at").alias("timestamp")))
+    return one_per_upload(uploads.select("upload_id", iso_receive_time("received_at").alias("timestamp")), copies_removed)
 
 
 def raw_relay(uploads: DataFrame) -> DataFrame:
@@ -194,7 +198,7 @@ def raw_relay(uploads: DataFrame) -> DataFrame:
     return relayed.where(F.col("value").isNotNull())
 
 
-def relay_uploads(uploads: DataFrame, endpoint: str = RELAY_ENDPOINT) -> DataFrame:
+def relay_uploads(uploads: DataFrame, endpoint: str = RELAY_ENDPOINT, copies_removed: bool = False) -> DataFrame:
     """Pass-through endpoint: ``upload_id, accepted, value`` per upload.
 
     Any JSON is accepted, even ``null`` or a bare number; nothing is added,
@@ -205,11 +209,11 @@ def relay_uploads(uploads: DataFrame, endpoint: str = RELAY_ENDPOINT) -> DataFra
         ["upload_id"],
         F.struct(json_text(parse_json_variant(F.col("body"))).alias("value")),
     )
-    return one_per_upload(relayed.select("upload_id", F.col("value").isNotNull().alias("accepted"), "value"))
+    return one_per_upload(relayed.select("upload_id", F.col("value").isNotNull().alias("accepted"), "value"), copies_removed)
 
 
-def reject_reason_counts(uploads: DataFrame) -> DataFrame:
+def reject_reason_counts(uploads: DataFrame, copies_removed: bool = False) -> DataFrame:
     """Distinct uploads per endpoint and validation outcome (NULL = accepted)."""
-    return validate_messages(uploads).groupBy("endpoint", "reject_reason").agg(
+    return validate_messages(uploads, copies_removed).groupBy("endpoint", "reject_reason").agg(
         F.count(F.lit(1)).alias("uploads")
     )

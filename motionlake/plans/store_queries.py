@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from motionlake import session
 from motionlake.operators import ingest, metrics, readings
 from motionlake.schema import METRIC_COLUMNS, RAW_UPLOAD_SCHEMA
-from motionlake.sources import metric_store, topic
+from motionlake.sources import metric_store, topic, uploads
 from motionlake.sources.tables import METRIC_REVISIONS, RAW_UPLOADS, TOPIC_RECORDS, read_table, stream_path, table_path
 from motionlake.streaming import ingest_stream, metric_stream
 
@@ -82,7 +82,8 @@ def topic_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every accepted, normalised upload to a topic and read the
     topic back."""
     session.prepare(spark)
-    accepted = ingest.ingest_uploads(read_table(spark, data_dir, RAW_UPLOADS)).where(F.col("value").isNotNull())
+    landed = uploads.drop_landed_copies(read_table(spark, data_dir, RAW_UPLOADS))
+    accepted = ingest.ingest_uploads(landed, copies_removed=True).where(F.col("value").isNotNull())
     path = session.new_work_dir(spark, "topic")
     topic.publish_to_folder(spark, accepted.select("value"), path, "logs")
     return topic.file_topic_source(spark, path).select("key", "value", "topic", "partition", "offset")

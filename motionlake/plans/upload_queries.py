@@ -11,11 +11,18 @@ from motionlake.sources import uploads as upload_source
 from motionlake.sources.tables import RAW_UPLOADS, read_table, spread_thin_input
 
 
-def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed row, copies included."""
     session.prepare(spark)
     return spread_thin_input(read_table(spark, data_dir, RAW_UPLOADS))
 
 
+def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each upload once: landed copies are removed before any body is parsed."""
+    session.prepare(spark)
+    return spread_thin_input(upload_source.drop_landed_copies(read_table(spark, data_dir, RAW_UPLOADS)))
+
+
 def raw_message_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed body as a text row with its landing metadata."""
     session.prepare(spark)
@@ -24,48 +31,48 @@ def raw_message_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted or refused, with the reason, for every upload."""
-    return ingest.validate_messages(_uploads(spark, data_dir)).select("upload_id", "reject_reason")
+    return ingest.validate_messages(_uploads(spark, data_dir), copies_removed=True).select("upload_id", "reject_reason")
 
 
 def normalize_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids, receive time and reading count of each accepted upload."""
-    return ingest.normalize_envelope(_uploads(spark, data_dir))
+    return ingest.normalize_envelope(_uploads(spark, data_dir), copies_removed=True)
 
 
 def normalize_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading of each accepted upload, fields untyped."""
-    return ingest.normalize_readings(_uploads(spark, data_dir))
+    return ingest.normalize_readings(_uploads(spark, data_dir), copies_removed=True)
 
 
 def receive_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The receive time of each upload as zone-less ISO text."""
-    return ingest.receive_timestamp(_uploads(spark, data_dir))
+    return ingest.receive_timestamp(_uploads(spark, data_dir), copies_removed=True)
 
 
 def serialize_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted upload's normalised message as JSON text."""
-    out = ingest.ingest_uploads(_uploads(spark, data_dir))
+    out = ingest.ingest_uploads(_uploads(spark, data_dir), copies_removed=True)
     return out.where(F.col("value").isNotNull()).select("upload_id", "value")
 
 
 def ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated and normalised uploads; refused ones carry their reason."""
-    return ingest.ingest_uploads(_uploads(spark, data_dir))
+    return ingest.ingest_uploads(_uploads(spark, data_dir), copies_removed=True)
 
 
 def raw_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed body that is JSON, unchanged in meaning."""
-    return ingest.raw_relay(_uploads(spark, data_dir))
+    return ingest.raw_relay(_landed(spark, data_dir))
 
 
 def relay_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bodies posted to the pass-through endpoint, accepted when JSON."""
-    return ingest.relay_uploads(_uploads(spark, data_dir))
+    return ingest.relay_uploads(_uploads(spark, data_dir), copies_removed=True)
 
 
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct uploads per endpoint and validation outcome."""
-    return ingest.reject_reason_counts(_uploads(spark, data_dir))
+    return ingest.reject_reason_counts(_uploads(spark, data_dir), copies_removed=True)
 
 
 def uploads_to_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +81,7 @@ def uploads_to_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     Accepted messages are read exactly as the metric job reads topic values,
     so this equals the window means over a topic holding those messages.
     """
-    accepted = ingest.ingest_uploads(_uploads(spark, data_dir)).where(F.col("value").isNotNull())
+    accepted = ingest.ingest_uploads(_uploads(spark, data_dir), copies_removed=True).where(F.col("value").isNotNull())
     as_records = accepted.select(
         F.lit(readings.MESSAGE_TOPIC).alias("topic"),
         F.lit(0).alias("partition"),
