@@ -134,3 +134,32 @@ def session_gaps(flat: DataFrame, gap_seconds: float = 5.0, bucket_seconds: int
         F.timestamp_micros("end_us").alias("gap_end"),
         ((F.col("end_us") - F.col("start_us")) / 1_000_000.0).alias("gap_seconds"),
     )
+
+
+def sensor_sample_rate(flat: DataFrame) -> DataFrame:
+    """Sampling rate of each sensor within each recording session.
+
+    Per (session, sensor name) over timed readings: the count, the event-time
+    span and the mean rate in readings per second over that span (NULL when
+    all readings share one instant). A rate far from the others of its sensor
+    points at dropped or repeated readings.
+    """
+    agg = (
+        flat.where(F.col("sensor_timestamp").isNotNull())
+        .groupBy("sessionId", "sensor_name")
+        .agg(
+            F.count(F.lit(1)).alias("readings"),
+            F.min("sensor_timestamp").alias("first_event"),
+            F.max("sensor_timestamp").alias("last_event"),
+        )
+    )
+    span = (F.unix_micros("last_event") - F.unix_micros("first_event")) / 1_000_000.0
+    return agg.select(
+        "sessionId",
+        "sensor_name",
+        "readings",
+        "first_event",
+        "last_event",
+        span.alias("span_seconds"),
+        F.when(span > 0, (F.col("readings") - 1) / span).alias("readings_per_second"),
+    )

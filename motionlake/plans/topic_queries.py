@@ -173,6 +173,11 @@ def session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.session_gaps(_flat(spark, data_dir))
 
 
+def sensor_sample_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings per second of each sensor within each session."""
+    return activity.sensor_sample_rate(_flat(spark, data_dir))
+
+
 def unreadable_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that yield no reading, with the reason."""
     return quality.unreadable_records(_records(spark, data_dir))
@@ -215,3 +220,8 @@ def distinct_devices_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct devices per sensor name and hour."""
     return sketches.distinct_devices_approx(_flat(spark, data_dir))
 
+
+
+def device_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival-lag percentiles per device, to find devices with wrong clocks."""
+    return sketches.device_clock_skew(_flat(spark, data_dir))

@@ -327,3 +327,28 @@ def test_channel_quantiles_within_rank_bounds(spark, sf001, flat):
         for q, est in ((0.5, r.p50), (0.9, r.p90)):
             ranks = [i + 1 for i, v in enumerate(values) if v == est]
             assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_sensor_sample_rate_and_clock_skew(spark, sf001, flat):
+    groups = defaultdict(list)
+    for r in flat:
+        if r["us"] is not None:
+            groups[(r["sessionId"], r["sensor_name"])].append(r["us"])
+    got = {(r.sessionId, r.sensor_name): r for r in tq.sensor_sample_rate(spark, sf001).collect()}
+    assert set(got) == set(groups)
+    for key, times in groups.items():
+        span = (max(times) - min(times)) / 1e6
+        g = got[key]
+        assert g.readings == len(times) and brute.close(g.span_seconds, span)
+        assert (g.readings_per_second is None) if span == 0 else brute.close(g.readings_per_second, (len(times) - 1) / span)
+    lags = defaultdict(list)
+    for r in flat:
+        if r["us"] is not None and r["deviceId"] is not None:
+            lags[r["deviceId"]].append((_us(r["arrival"]) - r["us"]) / 1e6)
+    for row in tq.device_clock_skew(spark, sf001).collect():
+        values = sorted(lags[row.deviceId])
+        n = len(values)
+        assert row.readings == n
+        assert brute.close(row.ahead_share, sum(v < 0 for v in values) / n)
+        ranks = [i + 1 for i, v in enumerate(values) if math.isclose(v, row.p50_lag, abs_tol=1e-6)]
+        assert ranks and min(abs(k - 0.5 * n) for k in ranks) <= 0.01 * n + 1
