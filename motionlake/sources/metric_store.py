@@ -99,15 +99,18 @@ class ParquetChangelog:
         self._writer(rows).mode("append").parquet(self.path)
 
     def write_batches(self, rows: DataFrame) -> None:
-        """Write whole micro-batches: every ``batch_id`` present replaces its
-        stored partition, others stay. Writing a batch again changes nothing.
-        A batch's own rows never repeat, so exact copies collapse."""
+        """Write whole micro-batches from a changelog that may hold retried
+        copies: every ``batch_id`` present replaces its stored partition,
+        others stay. A batch's own rows never repeat, so exact copies (from
+        retries) collapse. Writing a batch again changes nothing."""
         self._writer(rows.dropDuplicates()).mode("overwrite").parquet(self.path)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Write one micro-batch under ``batch_id``, replacing any earlier
-        attempt of the same batch."""
-        self.write_batches(rows.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        attempt of the same batch (no shuffle: the rows are written as they
+        come)."""
+        tagged = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        self._writer(tagged).mode("overwrite").parquet(self.path)
 
     def exists(self, spark: SparkSession) -> bool:
         return _path_exists(spark, self.path)
