@@ -104,17 +104,22 @@ def session_gaps(flat: DataFrame, gap_seconds: float = 5.0, bucket_seconds: int
     times of each session.
 
     A session can hold a large share of all readings, so it is never sorted
-    as one group: times are first ordered within (session, minute) buckets,
-    which spreads a heavy session over many tasks, and gaps that cross a
-    bucket edge are found from one (first, last) pair per bucket.
+    as one group. Times are shuffled once, by (session, minute bucket), which
+    spreads a heavy session over many tasks; de-duplication, ordering within a
+    bucket and the bucket's first and last time all reuse that partitioning.
+    Gaps that cross a bucket edge come from one (first, last) pair per bucket,
+    ordered per session: a row per minute of the session, not per reading.
     """
     gap_us = int(round(gap_seconds * 1_000_000))
     bucket_us = bucket_seconds * 1_000_000
     times = (
         flat.where(F.col("sessionId").isNotNull() & F.col("sensor_timestamp").isNotNull())
         .select("sessionId", F.unix_micros("sensor_timestamp").alias("us"))
-        .distinct()
         .withColumn("bucket", floor_div(F.col("us"), bucket_us))
+        .repartition("sessionId", "bucket")
+        .groupBy("sessionId", "bucket", "us")
+        .agg(F.lit(1).alias("_one"))
+        .drop("_one")
     )
     inner_w = Window.partitionBy("sessionId", "bucket").orderBy("us")
     inner = times.select(

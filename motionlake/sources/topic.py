@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 from motionlake.schema import TOPIC_RECORD_SCHEMA
 from motionlake.sources.tables import stream_path
 
-_OFFSET_BITS = (1 << 33) - 1
-
-
 def kafka_source(
     spark: SparkSession,
     servers: str,
@@ -93,18 +90,17 @@ def publish_to_kafka(values: DataFrame, servers: str, topic: str = "logs") -> No
 def publish_to_folder(
     spark: SparkSession, values: DataFrame, path: str, topic: str = "logs", partitions: int = 8
 ) -> None:
-    """Append unkeyed records to a file-backed topic.
+    """Append unkeyed records to a file-backed topic, without a shuffle.
 
-    Records are spread round-robin over ``partitions`` topic partitions;
-    offsets are dense per partition and continue after the records already
-    there. The index within a partition comes from the task's own row
-    counter, so no shuffle or driver loop assigns them; the per-partition
-    start offsets are one small row per topic partition.
+    Each write task publishes to topic partition ``task % partitions``.
+    Offsets continue after the records already in that partition and never
+    repeat: within a write they are the task's own row ids (disjoint between
+    tasks), so they rise but need not be dense. The start offsets are one
+    small row per topic partition.
     """
-    recs = as_records(values, topic).repartition(partitions)
-    recs = recs.withColumn("partition", F.spark_partition_id()).withColumn(
-        "_index", F.monotonically_increasing_id().bitwiseAND(F.lit(_OFFSET_BITS))
-    )
+    recs = as_records(values, topic).withColumn(
+        "partition", F.pmod(F.spark_partition_id(), F.lit(partitions))
+    ).withColumn("_index", F.monotonically_increasing_id())
     try:
         existing = spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(path).where(F.col("topic") == F.lit(topic))
         bases = existing.groupBy("partition").agg((F.max("offset") + 1).alias("_base"))
