@@ -67,3 +67,32 @@ def test_connection_options_are_passed_through():
     assert opts["dbtable"] == "sensor_metrics" and opts["batchsize"] == "500" and opts["numPartitions"] == "4"
     assert opts["createTableColumnTypes"] == "sensor_name VARCHAR(64)" and opts["user"] == "u"
     assert topic.kafka_sink_options("broker:9092") == {"kafka.bootstrap.servers": "broker:9092", "topic": "logs"}
+
+
+def _drain(spark, stream, name):
+    from motionlake import session as ml_session
+
+    out = ml_session.new_work_dir(spark, name)
+    q = (
+        stream.writeStream.format("parquet")
+        .option("path", out)
+        .option("checkpointLocation", ml_session.new_work_dir(spark, name + "-checkpoint"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    return spark.read.parquet(out)
+
+
+def test_sources_read_the_same_rows_as_a_stream(spark, sf001):
+    import os
+
+    from motionlake.sources import uploads
+
+    path = uploads.landed_path(sf001)
+    batch = uploads.raw_message_source(spark, path)
+    streamed = _drain(spark, uploads.raw_message_source(spark, path, streaming=True), "landed")
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+    topic_path = os.path.join(sf001, "topic_records.parquet")
+    records = _drain(spark, topic.file_topic_source(spark, topic_path, streaming=True), "records")
+    assert records.count() == tq.topic_source(spark, sf001).count()
