@@ -2,13 +2,16 @@
 
 from motionlake.functions.json_text import (
     decode_value,
+    expand_once,
     json_text,
+    parse_json_variant,
     parse_message,
     readable_sensors,
     serialize,
 )
 from motionlake.functions.timeconv import (
     event_time,
+    floor_div,
     iso_receive_time,
     utc_day,
     utc_hour,
@@ -17,8 +20,11 @@ from motionlake.functions.timeconv import (
 __all__ = [
     "decode_value",
     "event_time",
+    "expand_once",
+    "floor_div",
     "iso_receive_time",
     "json_text",
+    "parse_json_variant",
     "parse_message",
     "readable_sensors",
     "serialize",

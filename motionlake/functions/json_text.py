@@ -15,7 +15,8 @@ from motionlake.schema import MESSAGE_SCHEMA
 
 def decode_value(value: Column | str) -> Column:
     """UTF-8 text of a record's bytes; each malformed sequence becomes U+FFFD."""
-    return F.make_valid_utf8(F.col(value).cast("string") if isinstance(value, str) else value.cast("string"))
+    col = F.col(value) if isinstance(value, str) else value
+    return F.make_valid_utf8(col.cast("string"))
 
 
 def parse_message(text: Column | str) -> Column:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motionlake.functions.json_text import expand_once, json_text, parse_json_variant
+from motionlake.functions.json_text import expand_once, json_text, parse_json_variant, serialize
 from motionlake.functions.timeconv import iso_receive_time
 
 LOGS_ENDPOINT = "/logs"
@@ -143,7 +143,7 @@ def ingest_uploads(uploads: DataFrame, endpoint: str = LOGS_ENDPOINT, copies_rem
     """
     parsed = parse_uploads(uploads.where(F.col("endpoint") == F.lit(endpoint)))
     value = F.when(
-        F.col("reject_reason").isNull(), F.to_json(normalized_message(F.col("v"), F.col("received_at")))
+        F.col("reject_reason").isNull(), serialize(normalized_message(F.col("v"), F.col("received_at")))
     )
     return one_per_upload(parsed.select("upload_id", "reject_reason", value.alias("value")), copies_removed)
 

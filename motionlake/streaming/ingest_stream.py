@@ -3,9 +3,10 @@
 Each new landed upload is validated and normalised once. Copies of an upload
 id are dropped by Spark's streaming de-duplication before any body is parsed;
 its state (one entry per upload id) lives in the checkpoint, so a copy
-arriving in a later micro-batch or after a restart adds nothing. Each micro-batch then goes to
-three places: accepted messages to the message topic, refusals with their
-reason to a quarantine table, and every outcome to the ingest log.
+arriving in a later micro-batch or after a restart adds nothing. Each
+micro-batch then goes to three places: accepted messages to the message
+topic, refusals with their reason to a quarantine table, and every outcome to
+the ingest log.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from motionlake.functions.json_text import serialize
 from motionlake.operators import ingest
 from motionlake.sources import topic as topic_io
 
@@ -78,7 +80,7 @@ def ingest_updates(
     parsed = ingest.parse_uploads(source)
     value = F.when(
         F.col("reject_reason").isNull(),
-        F.to_json(ingest.normalized_message(F.col("v"), F.col("received_at"))),
+        serialize(ingest.normalized_message(F.col("v"), F.col("received_at"))),
     )
     return parsed.select("upload_id", "reject_reason", value.alias("value"), "body")
 
@@ -86,7 +88,11 @@ def ingest_updates(
 def start_ingest_stream(landed: DataFrame, sink: IngestSink, checkpoint: str, available_now: bool = False,
                         processing_time: str | None = None, copy_window: str | None = None) -> StreamingQuery:
     """Start the ingest stream over streaming landed uploads."""
-    writer = ingest_updates(landed, copy_window=copy_window).writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = (
+        ingest_updates(landed, copy_window=copy_window)
+        .writeStream.foreachBatch(sink)
+        .option("checkpointLocation", checkpoint)
+    )
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:

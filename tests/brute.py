@@ -21,13 +21,6 @@ def decode(value: bytes | None) -> str | None:
     return None if value is None else bytes(value).decode("utf-8", "replace")
 
 
-def _loads(text: str):
-    try:
-        return json.loads(text)
-    except ValueError:
-        return None, False
-
-
 def _text(v):
     if v is None:
         return None
