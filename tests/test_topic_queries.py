@@ -352,3 +352,21 @@ def test_sensor_sample_rate_and_clock_skew(spark, sf001, flat):
         assert brute.close(row.ahead_share, sum(v < 0 for v in values) / n)
         ranks = [i + 1 for i, v in enumerate(values) if math.isclose(v, row.p50_lag, abs_tol=1e-6)]
         assert ranks and min(abs(k - 0.5 * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_project_readings_accuracy_and_channel_count(spark, sf001, records):
+    expected = {}
+    for r in records:
+        if r["topic"] != "logs":
+            continue
+        m = brute.parse(brute.decode(r["value"]))
+        for pos, s in enumerate(m["sensors"] or []):
+            expected[(r["partition"], r["offset"], pos)] = (
+                s["accuracy"],
+                None if s["values"] is None else len(s["values"]),
+            )
+    got = {
+        (r.partition, r.offset, r.position): (r.sensor_accuracy, r.channel_count)
+        for r in tq.project_readings(spark, sf001).collect()
+    }
+    assert got == expected
