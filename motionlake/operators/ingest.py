@@ -30,17 +30,9 @@ NOT_OBJECT = "not_object"
 BAD_PAYLOAD = "bad_payload"
 
 
-def _kind(v: Column) -> Column:
-    return F.schema_of_variant(v)
-
-
 def _is_object(v: Column) -> Column:
-    return _kind(v).startswith("OBJECT")
-
-
-def _is_number(v: Column) -> Column:
-    k = _kind(v)
-    return k.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | k.startswith("DECIMAL")
+    """Whether a (small) VARIANT holds an object."""
+    return F.schema_of_variant(v).startswith("OBJECT")
 
 
 def _field(v: Column, key: str) -> Column:
@@ -49,44 +41,65 @@ def _field(v: Column, key: str) -> Column:
     return F.try_variant_get(v, f"$.{key}", "variant")
 
 
-def _is_falsy(v: Column) -> Column:
+# The first two characters of a body that are not JSON white space. For a
+# body that parses, the first one names the top-level type, and the pair
+# tells ``{}`` and ``[]`` apart from other objects and arrays, without
+# walking or re-serialising the document.
+_HEAD = r"^[ \t\n\r]*(.)[ \t\n\r]*(.?)"
+_NUMBER_START = ("-", "0", "1", "2", "3", "4", "5", "6", "7", "8", "9", "N", "I")
+
+
+def _head(body: Column, which: int) -> Column:
+    return F.regexp_extract(body, _HEAD, which)
+
+
+def _is_falsy(v: Column, body: Column) -> Column:
     """``{}``, ``[]``, ``null``, ``false``, ``""`` or a zero number."""
-    text = json_text(v)
-    zero = _is_number(v) & (F.try_variant_get(v, "$", "double") == 0)
-    return F.is_variant_null(v) | text.isin("{}", "[]", "false", '""') | zero
+    first, second = _head(body, 1), _head(body, 2)
+    empty_container = ((first == "{") & (second == "}")) | ((first == "[") & (second == "]"))
+    empty_text = (first == '"') & (F.try_variant_get(v, "$", "string") == "")
+    zero = first.isin(*_NUMBER_START) & (F.try_variant_get(v, "$", "double") == 0)
+    return F.is_variant_null(v) | (first == "f") | empty_container | empty_text | zero
+
 
+def _payload_is_bad(v: Column, items: Column) -> Column:
+    """``payload`` present and null, a scalar other than ``""``, an object
+    other than ``{}``, or an array holding a non-object element.
 
-def _payload_is_bad(v: Column) -> Column:
+    ``items`` is the payload read as an array of VARIANTs (NULL when it is not
+    an array); only a payload that is not an array is inspected further.
+    """
     p = _field(v, "payload")
-    arr = F.try_variant_get(v, "$.payload", "array<variant>")
-    kind = _kind(p)
-    harmless_text = kind.startswith("STRING") & (json_text(p) == '""')
-    harmless_obj = _is_object(p) & (json_text(p) == "{}")
-    array_bad = kind.startswith("ARRAY") & F.exists(arr, lambda e: ~_is_object(e))
-    return p.isNotNull() & (
-        F.is_variant_null(p)
-        | (~kind.startswith("ARRAY") & ~harmless_text & ~harmless_obj)
-        | array_bad
+    empty_text = F.try_variant_get(v, "$.payload", "string") == ""
+    empty_object = F.size(F.try_variant_get(v, "$.payload", "map<string, variant>")) == 0
+    not_array_bad = F.is_variant_null(p) | ~(F.coalesce(empty_text, F.lit(False)) | F.coalesce(empty_object, F.lit(False)))
+    return F.when(items.isNotNull(), F.exists(items, lambda e: ~_is_object(e))).otherwise(
+        p.isNotNull() & not_array_bad
     )
 
 
-def reject_reason(v: Column) -> Column:
+def reject_reason(v: Column, body: Column, items: Column) -> Column:
     """The first validation rule a parsed body breaks, or NULL if accepted.
 
-    ``v`` is the body parsed into a VARIANT (NULL when it is not JSON).
+    ``v`` is the body parsed into a VARIANT (NULL when it is not JSON) and
+    ``items`` its ``payload`` as an array of VARIANTs (NULL when not an array).
     """
     return (
         F.when(v.isNull(), INVALID_JSON)
-        .when(_is_falsy(v), EMPTY)
-        .when(~_is_object(v), NOT_OBJECT)
-        .when(_payload_is_bad(v), BAD_PAYLOAD)
+        .when(_is_falsy(v, body), EMPTY)
+        .when(_head(body, 1) != "{", NOT_OBJECT)
+        .when(_payload_is_bad(v, items), BAD_PAYLOAD)
     )
 
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
-    """Landed uploads with the body parsed (``v``) and ``reject_reason``."""
+    """Landed uploads with the body parsed (``v``), its payload elements
+    (``items``, NULL unless ``payload`` is an array) and ``reject_reason``."""
     parsed = expand_once(uploads, ["*"], F.struct(parse_json_variant(F.col("body")).alias("v")))
-    return parsed.withColumn("reject_reason", reject_reason(F.col("v")))
+    with_items = parsed.withColumn("items", F.try_variant_get(F.col("v"), "$.payload", "array<variant>"))
+    return with_items.withColumn(
+        "reject_reason", reject_reason(F.col("v"), F.col("body"), F.col("items"))
+    )
 
 
 def one_per_upload(df: DataFrame, copies_removed: bool = False) -> DataFrame:
@@ -105,15 +118,15 @@ def validate_messages(uploads: DataFrame, copies_removed: bool = False) -> DataF
     return one_per_upload(parse_uploads(uploads).select("upload_id", "endpoint", "reject_reason"), copies_removed)
 
 
-def _payload_elements(v: Column) -> Column:
-    return F.coalesce(F.try_variant_get(v, "$.payload", "array<variant>"), F.array())
+def _payload_elements(items: Column) -> Column:
+    return F.coalesce(items, F.array())
 
 
 def _or_json_null(v: Column) -> Column:
     return F.coalesce(v, F.parse_json(F.lit("null")))
 
 
-def normalized_message(v: Column, received_at: Column) -> Column:
+def normalized_message(v: Column, received_at: Column, items: Column) -> Column:
     """The normalised message of an accepted body, as a struct of VARIANTs.
 
     Keeps the three ids untyped (JSON ``null`` when missing), adds the receive
@@ -131,7 +144,7 @@ def normalized_message(v: Column, received_at: Column) -> Column:
     return F.struct(
         *[_or_json_null(_field(v, k)).alias(k) for k in _ENVELOPE_IDS],
         iso_receive_time(received_at).alias("timestamp"),
-        F.transform(_payload_elements(v), reading).alias("sensors"),
+        F.transform(_payload_elements(items), reading).alias("sensors"),
     )
 
 
@@ -143,7 +156,8 @@ def ingest_uploads(uploads: DataFrame, endpoint: str = LOGS_ENDPOINT, copies_rem
     """
     parsed = parse_uploads(uploads.where(F.col("endpoint") == F.lit(endpoint)))
     value = F.when(
-        F.col("reject_reason").isNull(), serialize(normalized_message(F.col("v"), F.col("received_at")))
+        F.col("reject_reason").isNull(),
+        serialize(normalized_message(F.col("v"), F.col("received_at"), F.col("items"))),
     )
     return one_per_upload(parsed.select("upload_id", "reject_reason", value.alias("value")), copies_removed)
 
@@ -160,7 +174,7 @@ def normalize_envelope(uploads: DataFrame, endpoint: str = LOGS_ENDPOINT, copies
             "upload_id",
             *[json_text(_or_json_null(_field(v, k))).alias(k) for k in _ENVELOPE_IDS],
             iso_receive_time("received_at").alias("timestamp"),
-            F.size(_payload_elements(v)).cast("int").alias("reading_count"),
+            F.size(_payload_elements(F.col("items"))).cast("int").alias("reading_count"),
         ),
         copies_removed,
     )
@@ -171,10 +185,10 @@ def normalize_readings(uploads: DataFrame, endpoint: str = LOGS_ENDPOINT, copies
     parsed = one_per_upload(
         parse_uploads(uploads.where(F.col("endpoint") == F.lit(endpoint)))
         .where(F.col("reject_reason").isNull())
-        .select("upload_id", "v"),
+        .select("upload_id", "items"),
         copies_removed,
     )
-    elements = parsed.select("upload_id", F.posexplode(_payload_elements(F.col("v"))).alias("position", "e"))
+    elements = parsed.select("upload_id", F.posexplode(_payload_elements(F.col("items"))).alias("position", "e"))
     e = F.col("e")
     acc = _field(e, "accuracy")
     return elements.select(

@@ -80,7 +80,7 @@ def ingest_updates(
     parsed = ingest.parse_uploads(source)
     value = F.when(
         F.col("reject_reason").isNull(),
-        serialize(ingest.normalized_message(F.col("v"), F.col("received_at"))),
+        serialize(ingest.normalized_message(F.col("v"), F.col("received_at"), F.col("items"))),
     )
     return parsed.select("upload_id", "reject_reason", value.alias("value"), "body")
 

@@ -120,6 +120,23 @@ BODIES = [
     ('  {"payload": [{"name": "a"}], "extra": 1}  ', None),
     ('{"payload": [{"name": "a"}], "payload": []}', None),
     ('{"messageId": 7, "payload": [{"name": "g", "time": 1, "values": {"x": NaN}}]}', None),
+    ("{ }", "empty"),
+    ("[\n]", "empty"),
+    (" \n false ", "empty"),
+    ("-0.0", "empty"),
+    ("0e5", "empty"),
+    ('" "', "not_object"),
+    ('"0"', "not_object"),
+    ("NaN", "not_object"),
+    ("[0]", "not_object"),
+    ('[{"payload": []}]', "not_object"),
+    ('{"payload": " "}', "bad_payload"),
+    ('{"payload": 0}', "bad_payload"),
+    ('{"payload": false}', "bad_payload"),
+    ('{"payload": [[]]}', "bad_payload"),
+    ('{"payload": [{}]}', None),
+    ('{"Payload": 5}', None),
+    ('\t{"payload": { }}', None),
 ]
 
 
