@@ -27,7 +27,7 @@ from motionlake import session
 from motionlake.operators import metrics, readings, serving
 from motionlake.schema import RAW_UPLOAD_SCHEMA
 from motionlake.sources import metric_store, topic
-from motionlake.sources.tables import stream_path
+from motionlake.sources.tables import claim_table, mark_table, stream_path
 from motionlake.streaming import ingest_stream, metric_stream
 
 
@@ -75,7 +75,9 @@ def recompute_command(spark: SparkSession, args: argparse.Namespace) -> None:
 def dashboard_command(spark: SparkSession, args: argparse.Namespace) -> None:
     stored = metric_store.ParquetChangelog(args.store).scan(spark)
     view = serving.chart_series_latest_windows(stored) if args.final else serving.dashboard_refresh(stored)
+    claim_table(spark, args.out)
     view.write.mode("overwrite").parquet(args.out)
+    mark_table(spark, args.out)
 
 
 def parser() -> argparse.ArgumentParser:

@@ -24,13 +24,7 @@ from pyspark.sql import functions as F
 from motionlake.functions.timeconv import utc_day
 from motionlake.operators.serving import latest_revisions
 from motionlake.schema import REVISION_COLUMNS, REVISION_SCHEMA
-
-
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+from motionlake.sources.tables import claim_table, has_data, mark_table
 
 
 class JdbcMetricTable:
@@ -96,6 +90,7 @@ class ParquetChangelog:
 
     def append(self, rows: DataFrame) -> None:
         """Append rows as they are; the table is created when missing."""
+        claim_table(rows.sparkSession, self.path)
         self._writer(rows).mode("append").parquet(self.path)
 
     def write_batches(self, rows: DataFrame) -> None:
@@ -103,6 +98,7 @@ class ParquetChangelog:
         copies: every ``batch_id`` present replaces its stored partition,
         others stay. A batch's own rows never repeat, so exact copies (from
         retries) collapse. Writing a batch again changes nothing."""
+        claim_table(rows.sparkSession, self.path)
         self._writer(rows.dropDuplicates()).mode("overwrite").parquet(self.path)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
@@ -110,10 +106,11 @@ class ParquetChangelog:
         attempt of the same batch (no shuffle: the rows are written as they
         come)."""
         tagged = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        claim_table(rows.sparkSession, self.path)
         self._writer(tagged).mode("overwrite").parquet(self.path)
 
     def exists(self, spark: SparkSession) -> bool:
-        return _path_exists(spark, self.path)
+        return has_data(spark, self.path)
 
     def scan(
         self, spark: SparkSession, sensor_name: str | None = None, batch_id: int | None = None
@@ -132,8 +129,10 @@ class ParquetChangelog:
 
 def replace_table(rows: DataFrame, path: str) -> None:
     """Replace a whole Parquet table with ``rows``; a rerun leaves the same
-    table."""
+    table. Only a folder this library created is replaced."""
+    claim_table(rows.sparkSession, path)
     rows.write.mode("overwrite").parquet(path)
+    mark_table(rows.sparkSession, path)
 
 
 def merge_revisions(spark: SparkSession, batch: DataFrame, path: str) -> None:
@@ -145,8 +144,9 @@ def merge_revisions(spark: SparkSession, batch: DataFrame, path: str) -> None:
     days are checkpointed to the shared folder before the overwrite, so the
     write never reads the files it replaces.
     """
+    claim_table(spark, path)
     incoming = batch.select(*REVISION_COLUMNS).withColumn("day", utc_day("startdate"))
-    if _path_exists(spark, path):
+    if has_data(spark, path):
         days = incoming.select("day").distinct()
         current = spark.read.parquet(path).join(days, "day", "left_semi")
         merged_input = current.select(*REVISION_COLUMNS).unionByName(incoming.drop("day"))

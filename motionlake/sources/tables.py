@@ -47,3 +47,49 @@ def stream_path(spark: SparkSession, path: str) -> str:
     if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
         return f"{path[:-1]}[{path[-1]}]"
     return path
+
+
+# A file the library writes into every table folder it creates. Parquet
+# readers skip names starting with an underscore.
+TABLE_MARK = "_MOTIONLAKE_TABLE"
+
+
+def claim_table(spark: SparkSession, path: str) -> None:
+    """Allow the library to replace files under ``path``, or refuse.
+
+    Jobs that replace a table (a recompute, a retried micro-batch, a merge)
+    only ever touch folders the library created: a missing or empty folder
+    is created and marked, a marked folder is accepted, and any other folder
+    raises instead of being overwritten.
+    """
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    mark = jvm.org.apache.hadoop.fs.Path(folder, TABLE_MARK)
+    if fs.exists(folder):
+        if fs.exists(mark):
+            return
+        if len(fs.listStatus(folder)) > 0:
+            raise ValueError(f"{path} holds files this library did not write; refusing to replace them")
+    else:
+        fs.mkdirs(folder)
+    mark_table(spark, path)
+
+
+def mark_table(spark: SparkSession, path: str) -> None:
+    """Write the library's mark into a table folder it has just written (a
+    whole-table overwrite replaces the folder, mark included)."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.create(jvm.org.apache.hadoop.fs.Path(folder, TABLE_MARK), True).close()
+
+
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder holds any data file or partition folder."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return False
+    return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(folder))

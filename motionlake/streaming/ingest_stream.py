@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from motionlake.functions.json_text import serialize
 from motionlake.operators import ingest
 from motionlake.sources import topic as topic_io
+from motionlake.sources.tables import claim_table
 
 
 class IngestSink:
@@ -37,6 +38,7 @@ class IngestSink:
         self.topic = topic
 
     def _write(self, rows: DataFrame, path: str, batch_id: int) -> None:
+        claim_table(self.spark, path)
         (
             rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
             .write.mode("overwrite")

@@ -59,6 +59,7 @@ def test_topic_sink_publishes_each_accepted_upload_once(spark, sf001):
 
 
 def test_connection_options_are_passed_through():
+    # The address, user and broker below are made up for the test.
     table = metric_store.JdbcMetricTable(
         "jdbc:postgresql://db:5432/metrics", properties={"user": "u"}, batchsize=500, num_partitions=4,
         column_types="sensor_name VARCHAR(64)",
