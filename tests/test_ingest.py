@@ -87,6 +87,14 @@ def test_uploads_to_metrics_equals_metrics_of_accepted_messages(spark, sf001, up
     expected = brute.window_means(brute.readings(records))
     got = uq.uploads_to_metrics(spark, sf001).collect()
     assert len(got) == len(expected)
+    epoch = dt.datetime(1970, 1, 1, tzinfo=UTC)
+    cols = ("avg_x_value", "avg_y_value", "avg_z_value", "avg_yaw", "avg_pitch", "avg_roll",
+            "avg_qw", "avg_qx", "avg_qy", "avg_qz")
+    for r in got:
+        start = r.startdate if r.startdate.tzinfo else r.startdate.replace(tzinfo=UTC)
+        us = (start - epoch) // dt.timedelta(microseconds=1)
+        _, means = expected[(us, r.sensor_name)]
+        assert all(brute.close(getattr(r, c), m) for c, m in zip(cols, means))
 
 
 # Bodies below are made up for the test: one per validation rule, plus odd
