@@ -14,9 +14,14 @@ from motionlake.schema import MESSAGE_SCHEMA
 
 
 def decode_value(value: Column | str) -> Column:
-    """UTF-8 text of a record's bytes; each malformed sequence becomes U+FFFD."""
-    col = F.col(value) if isinstance(value, str) else value
-    return F.make_valid_utf8(col.cast("string"))
+    """UTF-8 text of a record's bytes; each malformed sequence becomes U+FFFD.
+
+    Almost every value is valid UTF-8 and is used as it is; only a value that
+    fails the (allocation-free) validity check is rewritten, which keeps the
+    repair from copying every message before it is parsed.
+    """
+    text = (F.col(value) if isinstance(value, str) else value).cast("string")
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.make_valid_utf8(text))
 
 
 def parse_message(text: Column | str) -> Column:

@@ -43,11 +43,10 @@ def parsed_records(records: DataFrame, topic: str = MESSAGE_TOPIC) -> DataFrame:
     ``messageId, sessionId, deviceId, timestamp`` and ``sensors`` (NULL when
     missing, null, not an array, or holding a non-object element).
     """
-    parsed = expand_once(
-        topic_records(records, topic),
-        ["partition", "offset", F.col("timestamp").alias("arrival")],
-        parse_message(decode_value("value")),
+    decoded = topic_records(records, topic).select(
+        "partition", "offset", F.col("timestamp").alias("arrival"), decode_value("value").alias("json")
     )
+    parsed = expand_once(decoded, ["partition", "offset", "arrival"], parse_message(F.col("json")))
     return parsed.select(
         "partition",
         "offset",
