@@ -24,8 +24,11 @@ from motionlake.sources.tables import claim_table
 class IngestSink:
     """``foreachBatch`` writer for ingest results.
 
-    Each output is written under the micro-batch id with dynamic partition
-    overwrite, so re-running a batch replaces its own files.
+    The ingest log and the quarantine are written under the micro-batch id
+    with dynamic partition overwrite, so re-running a batch replaces its own
+    files. Publishing to the topic is at-least-once, as any topic producer
+    is: a batch re-run after a failure can publish a message again, which
+    the duplicate-delivery views detect.
     """
 
     def __init__(self, spark: SparkSession, outcome_path: str, quarantine_path: str, topic_path: str | None = None,
