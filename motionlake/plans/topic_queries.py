@@ -225,3 +225,13 @@ def distinct_devices_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrival-lag percentiles per device, to find devices with wrong clocks."""
     return sketches.device_clock_skew(_flat(spark, data_dir))
+
+
+def quaternion_norms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orientation readings whose quaternion is not of unit length."""
+    return quality.quaternion_norms(_flat(spark, data_dir))
+
+
+def accuracy_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings and devices per sensor name and reported accuracy."""
+    return quality.accuracy_levels(_flat(spark, data_dir))

@@ -370,3 +370,24 @@ def test_project_readings_accuracy_and_channel_count(spark, sf001, records):
         for r in tq.project_readings(spark, sf001).collect()
     }
     assert got == expected
+
+
+def test_quaternion_norms_and_accuracy_levels(spark, sf001, flat, records):
+    per = defaultdict(list)
+    for r in flat:
+        q = [r[c] for c in ("qw", "qx", "qy", "qz")]
+        if all(v is not None for v in q):
+            per[r["sensor_name"]].append(abs(math.sqrt(sum(v * v for v in q)) - 1.0))
+    got = {r.sensor_name: r for r in tq.quaternion_norms(spark, sf001).collect()}
+    assert set(got) == set(per)
+    for name, dists in per.items():
+        assert got[name].readings == len(dists)
+        assert got[name].off_unit == sum(d > 1e-3 for d in dists)
+    acc = Counter()
+    for r in records:
+        if r["topic"] != "logs":
+            continue
+        for s in brute.parse(brute.decode(r["value"]))["sensors"] or []:
+            acc[(s["name"], s["accuracy"])] += 1
+    got_acc = {(r.sensor_name, r.accuracy): r.readings for r in tq.accuracy_levels(spark, sf001).collect()}
+    assert got_acc == dict(acc)
