@@ -1,4 +1,5 @@
-"""Reading the landed tables by name from a data folder."""
+"""Landed tables by name, and the folder helpers the writing jobs share:
+stream paths, the library's table mark and data detection."""
 
 from __future__ import annotations
 
@@ -9,6 +10,13 @@ RAW_UPLOADS = "raw_uploads"
 METRIC_REVISIONS = "metric_revisions"
 
 
+def _fs(spark: SparkSession, path: str):
+    """The Hadoop file system and path object for ``path``."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -41,9 +49,7 @@ def stream_path(spark: SparkSession, path: str) -> str:
     by a glob that matches exactly that file, so the same table can be read
     as a batch or drained as a stream.
     """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _fs(spark, path)
     if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
         return f"{path[:-1]}[{path[-1]}]"
     return path
@@ -62,10 +68,8 @@ def claim_table(spark: SparkSession, path: str) -> None:
     is created and marked, a marked folder is accepted, and any other folder
     raises instead of being overwritten.
     """
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    mark = jvm.org.apache.hadoop.fs.Path(folder, TABLE_MARK)
+    fs, folder = _fs(spark, path)
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, TABLE_MARK)
     if fs.exists(folder):
         if fs.exists(mark):
             return
@@ -79,17 +83,13 @@ def claim_table(spark: SparkSession, path: str) -> None:
 def mark_table(spark: SparkSession, path: str) -> None:
     """Write the library's mark into a table folder it has just written (a
     whole-table overwrite replaces the folder, mark included)."""
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.create(jvm.org.apache.hadoop.fs.Path(folder, TABLE_MARK), True).close()
+    fs, folder = _fs(spark, path)
+    fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, TABLE_MARK), True).close()
 
 
 def has_data(spark: SparkSession, path: str) -> bool:
     """Whether a table folder holds any data file or partition folder."""
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, folder = _fs(spark, path)
     if not fs.exists(folder):
         return False
     return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(folder))
