@@ -33,7 +33,14 @@ from motionlake.streaming import ingest_stream, metric_stream
 
 def _records(spark: SparkSession, args: argparse.Namespace, streaming: bool):
     if args.kafka:
-        return topic.kafka_source(spark, args.kafka, args.topic, streaming=streaming, min_partitions=args.min_partitions)
+        return topic.kafka_source(
+            spark,
+            args.kafka,
+            args.topic,
+            streaming=streaming,
+            min_partitions=args.min_partitions,
+            max_offsets_per_trigger=args.max_offsets_per_trigger,
+        )
     return topic.file_topic_source(spark, args.topic_dir, topic=None, streaming=streaming)
 
 
@@ -89,6 +96,9 @@ def parser() -> argparse.ArgumentParser:
         sp.add_argument("--topic", default="logs")
         sp.add_argument("--topic-dir", help="folder of topic records in Parquet")
         sp.add_argument("--min-partitions", type=int, default=None)
+        sp.add_argument(
+            "--max-offsets-per-trigger", type=int, default=None, help="cap on records per micro-batch"
+        )
 
     m = sub.add_parser("metric-stream", help="window means as an append-only changelog")
     source_args(m)

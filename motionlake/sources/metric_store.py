@@ -31,7 +31,9 @@ class JdbcMetricTable:
     """A relational metric table reached over JDBC.
 
     ``batchsize`` rows go in one insert round trip and ``num_partitions``
-    bounds the concurrent connections of a write or a scan.
+    bounds the concurrent connections of a write or a scan. A scan is split
+    into ``num_partitions`` range queries when ``partition_column`` (such as
+    ``batch_id``) and its bounds are given; otherwise one connection reads it.
     """
 
     def __init__(
@@ -42,6 +44,9 @@ class JdbcMetricTable:
         batchsize: int = 10_000,
         num_partitions: int = 8,
         column_types: str | None = None,
+        partition_column: str | None = None,
+        lower_bound: int | None = None,
+        upper_bound: int | None = None,
     ) -> None:
         self.url = url
         self.table = table
@@ -49,6 +54,9 @@ class JdbcMetricTable:
         self.batchsize = batchsize
         self.num_partitions = num_partitions
         self.column_types = column_types
+        self.partition_column = partition_column
+        self.lower_bound = lower_bound
+        self.upper_bound = upper_bound
 
     def write_options(self) -> dict[str, str]:
         opts = {
@@ -67,11 +75,19 @@ class JdbcMetricTable:
         already there are never changed."""
         rows.write.format("jdbc").options(**self.write_options()).mode("append").save()
 
+    def read_options(self) -> dict[str, str]:
+        opts = {**self.properties, "url": self.url, "dbtable": self.table, "numPartitions": str(self.num_partitions)}
+        if self.partition_column and self.lower_bound is not None and self.upper_bound is not None:
+            opts.update(
+                partitionColumn=self.partition_column,
+                lowerBound=str(self.lower_bound),
+                upperBound=str(self.upper_bound),
+            )
+        return opts
+
     def scan(self, spark: SparkSession, sensor_name: str | None = None) -> DataFrame:
         """Every stored row; a sensor filter is pushed into the database."""
-        df = spark.read.format("jdbc").options(
-            **{**self.properties, "url": self.url, "dbtable": self.table, "numPartitions": str(self.num_partitions)}
-        ).load()
+        df = spark.read.format("jdbc").options(**self.read_options()).load()
         return df if sensor_name is None else df.where(F.col("sensor_name") == F.lit(sensor_name))
 
 
