@@ -26,7 +26,7 @@ from pyspark.sql import SparkSession
 from motionlake import session
 from motionlake.operators import metrics, readings, serving
 from motionlake.schema import RAW_UPLOAD_SCHEMA
-from motionlake.sources import metric_store, topic
+from motionlake.sources import ingest_outputs, metric_store, topic
 from motionlake.sources.tables import claim_table, mark_table, stream_path
 from motionlake.streaming import ingest_stream, metric_stream
 
@@ -65,7 +65,7 @@ def metric_stream_command(spark: SparkSession, args: argparse.Namespace) -> None
 
 def ingest_stream_command(spark: SparkSession, args: argparse.Namespace) -> None:
     landed = spark.readStream.schema(RAW_UPLOAD_SCHEMA).parquet(stream_path(spark, args.landing))
-    sink = ingest_stream.IngestSink(
+    sink = ingest_outputs.IngestSink(
         spark, args.outcomes, args.quarantine, topic_path=args.topic_dir, kafka_servers=args.kafka, topic=args.topic
     )
     query = ingest_stream.start_ingest_stream(

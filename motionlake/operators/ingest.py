@@ -148,18 +148,35 @@ def normalized_message(v: Column, received_at: Column, items: Column) -> Column:
     )
 
 
-def ingest_uploads(uploads: DataFrame, endpoint: str = LOGS_ENDPOINT, copies_removed: bool = False) -> DataFrame:
-    """``upload_id, reject_reason, value`` for every upload to ``endpoint``.
+def ingest_outcomes(uploads: DataFrame, endpoint: str = LOGS_ENDPOINT, copies_removed: bool = False) -> DataFrame:
+    """``upload_id, reject_reason, value, body`` for every upload to ``endpoint``.
 
     ``value`` is the normalised message as JSON text for accepted bodies and
-    NULL for refused ones.
+    NULL for refused ones; ``body`` is kept for the quarantine of refusals.
     """
     parsed = parse_uploads(uploads.where(F.col("endpoint") == F.lit(endpoint)))
     value = F.when(
         F.col("reject_reason").isNull(),
         serialize(normalized_message(F.col("v"), F.col("received_at"), F.col("items"))),
     )
-    return one_per_upload(parsed.select("upload_id", "reject_reason", value.alias("value")), copies_removed)
+    return one_per_upload(parsed.select("upload_id", "reject_reason", value.alias("value"), "body"), copies_removed)
+
+
+def ingest_uploads(uploads: DataFrame, endpoint: str = LOGS_ENDPOINT, copies_removed: bool = False) -> DataFrame:
+    """``upload_id, reject_reason, value`` for every upload to ``endpoint``."""
+    return ingest_outcomes(uploads, endpoint, copies_removed).drop("body")
+
+
+def relay_outcomes(uploads: DataFrame, endpoint: str = RELAY_ENDPOINT, copies_removed: bool = False) -> DataFrame:
+    """``upload_id, reject_reason, value, body`` for the pass-through endpoint:
+    refused (``invalid_json``) only when the body is not JSON."""
+    relayed = expand_once(
+        uploads.where(F.col("endpoint") == F.lit(endpoint)),
+        ["upload_id", "body"],
+        F.struct(json_text(parse_json_variant(F.col("body"))).alias("value")),
+    )
+    reason = F.when(F.col("value").isNull(), F.lit(INVALID_JSON))
+    return one_per_upload(relayed.select("upload_id", reason.alias("reject_reason"), "value", "body"), copies_removed)
 
 
 def normalize_envelope(uploads: DataFrame, endpoint: str = LOGS_ENDPOINT, copies_removed: bool = False) -> DataFrame:
@@ -218,12 +235,8 @@ def relay_uploads(uploads: DataFrame, endpoint: str = RELAY_ENDPOINT, copies_rem
     Any JSON is accepted, even ``null`` or a bare number; nothing is added,
     dropped or renamed.
     """
-    relayed = expand_once(
-        uploads.where(F.col("endpoint") == F.lit(endpoint)),
-        ["upload_id"],
-        F.struct(json_text(parse_json_variant(F.col("body"))).alias("value")),
-    )
-    return one_per_upload(relayed.select("upload_id", F.col("value").isNotNull().alias("accepted"), "value"), copies_removed)
+    out = relay_outcomes(uploads, endpoint, copies_removed)
+    return out.select("upload_id", F.col("reject_reason").isNull().alias("accepted"), "value")
 
 
 def reject_reason_counts(uploads: DataFrame, copies_removed: bool = False) -> DataFrame:

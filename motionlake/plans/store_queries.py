@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from motionlake import session
 from motionlake.operators import ingest, metrics, readings
 from motionlake.schema import METRIC_COLUMNS, RAW_UPLOAD_SCHEMA
-from motionlake.sources import metric_store, topic, uploads
+from motionlake.sources import ingest_outputs, metric_store, topic, uploads
 from motionlake.sources.tables import METRIC_REVISIONS, RAW_UPLOADS, TOPIC_RECORDS, read_table, stream_path, table_path
 from motionlake.streaming import ingest_stream, metric_stream
 
@@ -65,7 +65,7 @@ def stream_ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     the ingest log (one row per upload id)."""
     session.prepare(spark)
     landed = spark.readStream.schema(RAW_UPLOAD_SCHEMA).parquet(stream_path(spark, table_path(data_dir, RAW_UPLOADS)))
-    sink = ingest_stream.IngestSink(
+    sink = ingest_outputs.IngestSink(
         spark,
         outcome_path=session.new_work_dir(spark, "ingest-outcomes"),
         quarantine_path=session.new_work_dir(spark, "ingest-quarantine"),
@@ -75,7 +75,7 @@ def stream_ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
         landed, sink, checkpoint=session.new_work_dir(spark, "ingest-checkpoint"), available_now=True
     )
     query.awaitTermination()
-    return ingest_stream.read_outcomes(spark, sink.outcome_path)
+    return ingest_outputs.read_outcomes(spark, sink.outcome_path).select("upload_id", "reject_reason", "value")
 
 
 def topic_sink(spark: SparkSession, data_dir: str) -> DataFrame:

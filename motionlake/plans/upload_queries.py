@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from motionlake import session
 from motionlake.operators import ingest, metrics, readings
+from motionlake.sources import topic
 from motionlake.sources import uploads as upload_source
+from motionlake.sources.ingest_outputs import IngestSink, read_outcomes
 from motionlake.sources.tables import RAW_UPLOADS, read_table, spread_thin_input
 
 
@@ -29,9 +31,24 @@ def raw_message_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return upload_source.raw_message_source(spark, upload_source.landed_path(data_dir))
 
 
+def _outputs(spark: SparkSession, name: str, publish: bool) -> IngestSink:
+    """An ingest writer with fresh log, quarantine and (optionally) topic
+    folders under the shared folder."""
+    return IngestSink(
+        spark,
+        outcome_path=session.new_work_dir(spark, f"{name}-log"),
+        quarantine_path=session.new_work_dir(spark, f"{name}-quarantine"),
+        topic_path=session.new_work_dir(spark, f"{name}-topic") if publish else None,
+    )
+
+
 def validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted or refused, with the reason, for every upload."""
-    return ingest.validate_messages(_uploads(spark, data_dir), copies_removed=True).select("upload_id", "reject_reason")
+    """Accepted or refused, with the reason, for every upload; refused bodies
+    go to a quarantine table with their reason."""
+    validated = ingest.parse_uploads(_uploads(spark, data_dir)).select("upload_id", "endpoint", "reject_reason", "body")
+    outputs = _outputs(spark, "validation", publish=False)
+    outputs(validated, 0)
+    return read_outcomes(spark, outputs.outcome_path).select("upload_id", "reject_reason")
 
 
 def normalize_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +73,12 @@ def serialize_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validated and normalised uploads; refused ones carry their reason."""
-    return ingest.ingest_uploads(_uploads(spark, data_dir), copies_removed=True)
+    """The batch ingest job: validate every landed body, quarantine refusals
+    with their reason, publish accepted messages (stamped with their receive
+    time) to the topic without a key, and return the ingest log."""
+    outputs = _outputs(spark, "ingest", publish=True)
+    outputs(ingest.ingest_outcomes(_uploads(spark, data_dir), copies_removed=True), 0)
+    return read_outcomes(spark, outputs.outcome_path)
 
 
 def raw_relay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +87,12 @@ def raw_relay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def relay_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bodies posted to the pass-through endpoint, accepted when JSON."""
-    return ingest.relay_uploads(_uploads(spark, data_dir), copies_removed=True)
+    """The pass-through job: publish every JSON body posted to the relay
+    endpoint to the topic unchanged in meaning, refuse the rest."""
+    outputs = _outputs(spark, "relay", publish=True)
+    outputs(ingest.relay_outcomes(_uploads(spark, data_dir), copies_removed=True), 0)
+    log = read_outcomes(spark, outputs.outcome_path)
+    return log.select("upload_id", F.col("reject_reason").isNull().alias("accepted"), "value")
 
 
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,20 +101,13 @@ def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def uploads_to_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """End to end in batch: ingest, then 10-second window means.
-
-    Accepted messages are read exactly as the metric job reads topic values,
-    so this equals the window means over a topic holding those messages.
-    """
-    accepted = ingest.ingest_uploads(_uploads(spark, data_dir), copies_removed=True).where(F.col("value").isNotNull())
-    as_records = accepted.select(
-        F.lit(readings.MESSAGE_TOPIC).alias("topic"),
-        F.lit(0).alias("partition"),
-        F.col("upload_id").alias("offset"),
-        F.current_timestamp().alias("timestamp"),
-        F.encode("value", "UTF-8").alias("value"),
-    )
-    return metrics.windowed_sensor_avg(readings.readings(as_records))
+    """End to end in batch: ingest the landed uploads (quarantining refusals
+    and publishing accepted messages to a topic), then compute 10-second
+    window means from that topic exactly as the metric job reads it."""
+    outputs = _outputs(spark, "uploads-to-metrics", publish=True)
+    outputs(ingest.ingest_outcomes(_uploads(spark, data_dir), copies_removed=True), 0)
+    records = topic.file_topic_source(spark, outputs.topic_path)
+    return metrics.windowed_sensor_avg(readings.readings(records))
 
 
 # Reference SQL (DuckDB) for the receive time text of each upload.

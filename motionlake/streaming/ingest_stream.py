@@ -15,54 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from motionlake.functions.json_text import serialize
 from motionlake.operators import ingest
-from motionlake.sources import topic as topic_io
-from motionlake.sources.tables import claim_table
-
-
-class IngestSink:
-    """``foreachBatch`` writer for ingest results.
-
-    The ingest log and the quarantine are written under the micro-batch id
-    with dynamic partition overwrite, so re-running a batch replaces its own
-    files. Publishing to the topic is at-least-once, as any topic producer
-    is: a batch re-run after a failure can publish a message again, which
-    the duplicate-delivery views detect.
-    """
-
-    def __init__(self, spark: SparkSession, outcome_path: str, quarantine_path: str, topic_path: str | None = None,
-                 kafka_servers: str | None = None, topic: str = "logs") -> None:
-        self.spark = spark
-        self.outcome_path = outcome_path
-        self.quarantine_path = quarantine_path
-        self.topic_path = topic_path
-        self.kafka_servers = kafka_servers
-        self.topic = topic
-
-    def _write(self, rows: DataFrame, path: str, batch_id: int) -> None:
-        claim_table(self.spark, path)
-        (
-            rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(path)
-        )
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            self._write(batch.select("upload_id", "reject_reason", "value"), self.outcome_path, batch_id)
-            refused = batch.where(F.col("reject_reason").isNotNull()).select("upload_id", "reject_reason", "body")
-            self._write(refused, self.quarantine_path, batch_id)
-            accepted = batch.where(F.col("reject_reason").isNull()).select("value")
-            if self.kafka_servers:
-                topic_io.publish_to_kafka(accepted, self.kafka_servers, self.topic)
-            elif self.topic_path:
-                topic_io.publish_to_folder(self.spark, accepted, self.topic_path, self.topic)
-        finally:
-            batch.unpersist()
+from motionlake.sources.ingest_outputs import IngestSink
 
 
 def ingest_updates(
@@ -82,12 +36,7 @@ def ingest_updates(
         source = source.withWatermark("received_at", copy_window).dropDuplicatesWithinWatermark(["upload_id"])
     else:
         source = source.dropDuplicates(["upload_id"])
-    parsed = ingest.parse_uploads(source)
-    value = F.when(
-        F.col("reject_reason").isNull(),
-        serialize(ingest.normalized_message(F.col("v"), F.col("received_at"), F.col("items"))),
-    )
-    return parsed.select("upload_id", "reject_reason", value.alias("value"), "body")
+    return ingest.ingest_outcomes(source, endpoint, copies_removed=True)
 
 
 def start_ingest_stream(landed: DataFrame, sink: IngestSink, checkpoint: str, available_now: bool = False,
@@ -104,7 +53,3 @@ def start_ingest_stream(landed: DataFrame, sink: IngestSink, checkpoint: str, av
         writer = writer.trigger(processingTime=processing_time)
     return writer.start()
 
-
-def read_outcomes(spark: SparkSession, path: str) -> DataFrame:
-    """The ingest log written by :class:`IngestSink`."""
-    return spark.read.parquet(path).select("upload_id", "reject_reason", "value")

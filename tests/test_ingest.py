@@ -187,3 +187,32 @@ def test_normalize_envelope(spark, sf001, uploads):
             assert json.loads(getattr(g, k)) == v.get(k)
         assert g.timestamp == _iso(u["received_at"])
         assert g.reading_count == len(v.get("payload") or [])
+
+
+def test_batch_ingest_quarantines_refusals_and_publishes_accepted(spark, uploads):
+    from motionlake.sources import topic
+    from motionlake.sources.ingest_outputs import IngestSink, read_outcomes
+    from motionlake import session as ml_session
+
+    rows = [(i, dt.datetime(2026, 3, 2, tzinfo=UTC), "/logs", b) for i, (b, _) in enumerate(BODIES)]
+    df = spark.createDataFrame(rows, "upload_id long, received_at timestamp, endpoint string, body string")
+    sink = IngestSink(
+        spark,
+        ml_session.new_work_dir(spark, "t-log"),
+        ml_session.new_work_dir(spark, "t-quarantine"),
+        topic_path=ml_session.new_work_dir(spark, "t-topic"),
+    )
+    sink(ingest.ingest_outcomes(df), 0)
+    sink(ingest.ingest_outcomes(df), 0)
+    log = read_outcomes(spark, sink.outcome_path).collect()
+    assert len(log) == len(BODIES)
+    quarantined = spark.read.parquet(sink.quarantine_path).collect()
+    assert {(r.upload_id, r.reject_reason) for r in quarantined} == {
+        (i, reason) for i, (_, reason) in enumerate(BODIES) if reason is not None
+    }
+    assert all(r.body == BODIES[r.upload_id][0] for r in quarantined)
+    published = topic.file_topic_source(spark, sink.topic_path).collect()
+    accepted = sum(1 for _, reason in BODIES if reason is None)
+    # Publishing is at-least-once: the repeated call for batch 0 published again.
+    assert len(published) == 2 * accepted
+    assert len({(r.partition, r.offset) for r in published}) == len(published)
