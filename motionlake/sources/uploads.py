@@ -58,23 +58,23 @@ def drop_landed_copies(landed: DataFrame) -> DataFrame:
     """Landed rows with every repeated copy of an ``upload_id`` removed.
 
     Copies are identical rows, so any one may stay; the first by landing
-    position (file, row) is kept. Only ``(upload_id, file, row)`` triples are
-    shuffled to find the repeats, never the bodies. The repeat list (rows
-    after the first of their id, about one in a hundred) is removed with an
-    anti join, which adaptive execution broadcasts when its measured size is
-    small and runs as a sort-merge join otherwise.
+    position (file, row) is kept. The full shuffle carries only the 8-byte
+    ids, to find the ids landed more than once (about one in a hundred);
+    positions are looked up for those ids alone, and the repeat rows are
+    removed with an anti join. Both joins have a small side that adaptive
+    execution broadcasts once it has measured it, and they fall back to
+    sort-merge joins otherwise; bodies are never shuffled.
 
     ``landed`` must be a file scan (its ``_metadata`` column names each row's
     file and position).
     """
-    position = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
-    ids = landed.select("upload_id", position.alias("pos"))
-    first = (
-        ids.groupBy("upload_id")
-        .agg(F.min("pos").alias("first"), F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") > 1)
+    repeated_ids = (
+        landed.groupBy("upload_id").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1).select("upload_id")
     )
-    repeats = ids.join(first, "upload_id").where(F.col("pos") != F.col("first")).select(
+    position = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    candidates = landed.select("upload_id", position.alias("pos")).join(repeated_ids, "upload_id", "left_semi")
+    first = candidates.groupBy("upload_id").agg(F.min("pos").alias("first"))
+    repeats = candidates.join(first, "upload_id").where(F.col("pos") != F.col("first")).select(
         F.col("pos.file").alias("_file"), F.col("pos.row").alias("_row")
     )
     tagged = landed.withColumn("_file", F.col("_metadata.file_path")).withColumn("_row", F.col("_metadata.row_index"))
