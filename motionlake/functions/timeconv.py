@@ -50,12 +50,29 @@ def utc_day(ts: Column | str) -> Column:
 def iso_receive_time(ts: Column | str) -> Column:
     """Receive time as ISO text without a zone, ``yyyy-MM-ddTHH:mm:ss.ffffff``.
 
-    The fraction and its dot are left out when the microseconds are zero, as
-    Python's ``datetime.isoformat`` writes it. Needs the UTC session zone set
-    by :func:`motionlake.session.prepare`.
+    The text is the UTC wall-clock time, built with integer arithmetic so it
+    does not depend on the session time zone. The fraction and its dot are
+    left out when the microseconds are zero, as Python's
+    ``datetime.isoformat`` writes it.
     """
-    t = _col(ts)
-    whole = F.pmod(F.unix_micros(t), F.lit(1_000_000)) == 0
-    return F.when(whole, F.date_format(t, "yyyy-MM-dd'T'HH:mm:ss")).otherwise(
-        F.date_format(t, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    us = F.unix_micros(_col(ts))
+    day = floor_div(us, _US_PER_DAY)
+    of_day = us - day * _US_PER_DAY
+
+    def two(x: Column) -> Column:
+        return F.lpad(x.cast("string"), 2, "0")
+
+    hours = F.call_function("div", of_day, F.lit(3_600_000_000))
+    minutes = F.pmod(F.call_function("div", of_day, F.lit(60_000_000)), F.lit(60))
+    seconds = F.pmod(F.call_function("div", of_day, F.lit(1_000_000)), F.lit(60))
+    fraction = F.pmod(of_day, F.lit(1_000_000))
+    return F.concat(
+        F.date_from_unix_date(day.cast("int")).cast("string"),
+        F.lit("T"),
+        two(hours),
+        F.lit(":"),
+        two(minutes),
+        F.lit(":"),
+        two(seconds),
+        F.when(fraction != 0, F.concat(F.lit("."), F.lpad(fraction.cast("string"), 6, "0"))).otherwise(F.lit("")),
     )
