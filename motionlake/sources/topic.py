@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionlake.schema import TOPIC_RECORD_SCHEMA
-from motionlake.sources.tables import stream_path
+from motionlake.sources.tables import claim_table, has_data, mark_table, stream_path
 
 def kafka_source(
     spark: SparkSession,
@@ -87,6 +87,9 @@ def publish_to_kafka(values: DataFrame, servers: str, topic: str = "logs") -> No
     ).save()
 
 
+_NEXT_OFFSETS = "_next_offsets"
+
+
 def publish_to_folder(
     spark: SparkSession, values: DataFrame, path: str, topic: str = "logs", partitions: int = 8
 ) -> None:
@@ -95,26 +98,42 @@ def publish_to_folder(
     Each write task publishes to topic partition ``task % partitions``.
     Offsets continue after the records already in that partition and never
     repeat: within a write they are the task's own row ids (disjoint between
-    tasks), so they rise but need not be dense. The start offsets are one
-    small row per topic partition.
+    tasks), so they rise but need not be dense. The next free offset of each
+    topic partition is kept in a small table inside the topic folder (one row
+    per topic partition, hidden from readers of the records), so a publish
+    never re-reads the records already on the topic.
     """
-    recs = as_records(values, topic).withColumn(
-        "partition", F.pmod(F.spark_partition_id(), F.lit(partitions))
-    ).withColumn("_index", F.monotonically_increasing_id())
-    try:
-        existing = spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(path).where(F.col("topic") == F.lit(topic))
-        bases = existing.groupBy("partition").agg((F.max("offset") + 1).alias("_base"))
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        bases = spark.createDataFrame([], "partition int, _base long")
-    out = recs.join(F.broadcast(bases), "partition", "left").select(
-        "key",
-        "value",
-        "topic",
-        "partition",
-        (F.coalesce(F.col("_base"), F.lit(0)) + F.col("_index")).alias("offset"),
-        F.current_timestamp().alias("timestamp"),
-        F.lit(0).alias("timestampType"),
+    offsets_path = f"{path.rstrip('/')}/{_NEXT_OFFSETS}"
+    known = {r.partition: r.next_offset for r in spark.read.parquet(offsets_path).collect()} if has_data(
+        spark, offsets_path
+    ) else {}
+    # One row per topic partition: a bounded table, safe to broadcast.
+    bases = spark.createDataFrame(sorted(known.items()), "partition int, _base long")
+    recs = (
+        as_records(values, topic)
+        .withColumn("partition", F.pmod(F.spark_partition_id(), F.lit(partitions)))
+        .withColumn("_index", F.monotonically_increasing_id())
+        .join(F.broadcast(bases), "partition", "left")
+        .withColumn("offset", F.coalesce(F.col("_base"), F.lit(0)) + F.col("_index"))
+        .persist()
     )
-    out.write.mode("append").parquet(path)
+    try:
+        recs.select(
+            "key",
+            "value",
+            "topic",
+            "partition",
+            "offset",
+            F.current_timestamp().alias("timestamp"),
+            F.lit(0).alias("timestampType"),
+        ).write.mode("append").parquet(path)
+        written = recs.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset")).collect()
+    finally:
+        recs.unpersist()
+    for r in written:
+        known[r.partition] = max(known.get(r.partition, 0), r.next_offset)
+    claim_table(spark, offsets_path)
+    spark.createDataFrame(sorted(known.items()), "partition int, next_offset long").coalesce(1).write.mode(
+        "overwrite"
+    ).parquet(offsets_path)
+    mark_table(spark, offsets_path)
