@@ -53,7 +53,7 @@ def metric_stream_command(spark: SparkSession, args: argparse.Namespace) -> None
         store = metric_store.ParquetChangelog(args.store)
     query = metric_stream.start_metric_stream(
         _records(spark, args, streaming=True),
-        metric_stream.MicrobatchSink(store),
+        metric_stream.MicrobatchSink(store, current_path=args.current),
         checkpoint=args.checkpoint,
         watermark=args.watermark,
         available_now=args.once,
@@ -105,6 +105,7 @@ def parser() -> argparse.ArgumentParser:
     m.add_argument("--store", help="Parquet changelog folder")
     m.add_argument("--jdbc-url")
     m.add_argument("--jdbc-table", default="sensor_metrics")
+    m.add_argument("--current", help="also keep the keyed current-metrics table here")
     m.add_argument("--checkpoint", required=True)
     m.add_argument("--watermark", default=None)
     m.add_argument("--trigger", default=None, help="processing-time trigger such as '10 seconds'")
