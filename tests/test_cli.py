@@ -24,3 +24,18 @@ def test_recompute_stream_and_dashboard_commands(spark, sf001):
     board = ml_session.new_work_dir(spark, "cli-board")
     cli.main(["dashboard", "--store", store, "--out", board])
     assert 0 < spark.read.parquet(board).count() <= 190
+
+
+def test_ingest_stream_command(spark, sf001):
+    from motionlake.plans import upload_queries as uq
+    from motionlake.sources.ingest_outputs import read_outcomes
+
+    outcomes = ml_session.new_work_dir(spark, "cli-outcomes")
+    cli.main([
+        "ingest-stream", "--landing", os.path.join(sf001, "raw_uploads.parquet"), "--once",
+        "--outcomes", outcomes, "--quarantine", ml_session.new_work_dir(spark, "cli-quarantine"),
+        "--topic-dir", ml_session.new_work_dir(spark, "cli-topic"),
+        "--checkpoint", ml_session.new_work_dir(spark, "cli-ingest-checkpoint"),
+    ])
+    got = {r.upload_id: r.reject_reason for r in read_outcomes(spark, outcomes).collect()}
+    assert got == {r.upload_id: r.reject_reason for r in uq.ingest_uploads(spark, sf001).collect()}

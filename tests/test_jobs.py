@@ -101,3 +101,18 @@ def test_sources_read_the_same_rows_as_a_stream(spark, sf001):
     topic_path = os.path.join(sf001, "topic_records.parquet")
     records = _drain(spark, topic.file_topic_source(spark, topic_path, streaming=True), "records")
     assert records.count() == tq.topic_source(spark, sf001).count()
+
+
+def test_text_landing_keeps_bodies_exactly(spark, tmp_path):
+    from motionlake.sources import uploads
+
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    # Made-up bodies, one per line, with odd spacing and Unicode kept as is.
+    lines = ['{"messageId": 1, "payload": []}', '  {"messageId": 2}  ', "not json", '{"name": "gyroscope é"}']
+    (folder / "logs-0001.txt").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    batch = uploads.raw_message_source(spark, str(folder), fmt="text").collect()
+    assert sorted(r.value for r in batch) == sorted(lines)
+    assert all(r.endpoint == "logs-0001.txt" and r.received_at is not None for r in batch)
+    streamed = _drain(spark, uploads.raw_message_source(spark, str(folder), streaming=True, fmt="text"), "text")
+    assert sorted(r.value for r in streamed.collect()) == sorted(lines)
