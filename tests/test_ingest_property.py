@@ -56,3 +56,27 @@ def test_validation_matches_the_service_rules(spark, generated):
     df = spark.createDataFrame(rows, "upload_id long, received_at timestamp, endpoint string, body string")
     got = {r.upload_id: r.reject_reason for r in ingest.validate_messages(df).collect()}
     assert got == {i: brute.reject_reason(b) for i, b in enumerate(generated)}
+
+
+readings_ = st.lists(
+    st.dictionaries(st.sampled_from(["name", "time", "values", "accuracy", "junk"]), values, max_size=4),
+    max_size=4,
+)
+accepted = st.builds(
+    lambda ids, rs: {**ids, "payload": rs},
+    st.dictionaries(st.sampled_from(["messageId", "sessionId", "deviceId", "other"]), values, max_size=4),
+    readings_,
+)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(accepted, min_size=10, max_size=40), spacing)
+def test_normalised_messages_match_the_service_rules(spark, docs, indent):
+    received = dt.datetime(2026, 3, 2, 4, 5, 6, 789000, tzinfo=dt.timezone.utc)
+    generated = [json.dumps(d, indent=indent) for d in docs]
+    rows = [(i, received, "/logs", b) for i, b in enumerate(generated)]
+    df = spark.createDataFrame(rows, "upload_id long, received_at timestamp, endpoint string, body string")
+    got = {r.upload_id: r for r in ingest.ingest_uploads(df).collect()}
+    for i, body in enumerate(generated):
+        assert got[i].reject_reason is None
+        assert json.loads(got[i].value) == brute.normalized(body, "2026-03-02T04:05:06.789000")
