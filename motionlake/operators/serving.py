@@ -53,14 +53,17 @@ def latest_rows_per_sensor(
 def latest_revisions(metrics: DataFrame) -> DataFrame:
     """The newest revision of each (window start, sensor name).
 
-    ``max_by`` is a partial aggregate, so a window revised by many batches is
-    reduced inside each task before the shuffle. Exact copies collapse.
+    Each column is taken with ``max_by`` on ``batch_id``: with primitive
+    values these are hash aggregates with partial aggregation, so a window
+    revised by many batches is reduced inside each task before the shuffle
+    and nothing is sorted. Rows of one key and batch are exact copies, so the
+    columns always come from one row.
     """
-    others = [c for c in REVISION_COLUMNS if c not in ("startdate", "sensor_name")]
+    others = [c for c in REVISION_COLUMNS if c not in ("startdate", "sensor_name", "batch_id")]
     newest = metrics.groupBy("startdate", "sensor_name").agg(
-        F.max_by(F.struct(*others), "batch_id").alias("r")
+        *[F.max_by(c, "batch_id").alias(c) for c in others], F.max("batch_id").alias("batch_id")
     )
-    return newest.select(*[F.col(c) if c in ("startdate", "sensor_name") else F.col("r")[c].alias(c) for c in REVISION_COLUMNS])
+    return newest.select(*REVISION_COLUMNS)
 
 
 def latest_windows_per_sensor(
