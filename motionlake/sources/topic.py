@@ -16,6 +16,27 @@ from pyspark.sql import functions as F
 from motionlake.schema import TOPIC_RECORD_SCHEMA
 from motionlake.sources.tables import claim_table, has_data, mark_table, stream_path
 
+def kafka_source_options(
+    servers: str,
+    topic: str = "logs",
+    streaming: bool = True,
+    starting_offsets: str = "earliest",
+    min_partitions: int | None = None,
+    max_offsets_per_trigger: int | None = None,
+    options: dict[str, str] | None = None,
+) -> dict[str, str]:
+    """Options for ``format("kafka")`` subscribing to ``topic`` from
+    ``starting_offsets``. ``min_partitions`` splits large topic partitions
+    across more tasks; ``max_offsets_per_trigger`` caps a micro-batch."""
+    opts = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": starting_offsets}
+    if min_partitions:
+        opts["minPartitions"] = str(min_partitions)
+    if max_offsets_per_trigger and streaming:
+        opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    opts.update(options or {})
+    return opts
+
+
 def kafka_source(
     spark: SparkSession,
     servers: str,
@@ -27,22 +48,12 @@ def kafka_source(
     options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Subscribe to ``topic`` from ``starting_offsets``; records keep the
-    connector's seven columns. ``min_partitions`` splits large topic
-    partitions across more tasks."""
+    connector's seven columns (see :func:`kafka_source_options`)."""
     reader = spark.readStream if streaming else spark.read
-    reader = (
-        reader.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("subscribe", topic)
-        .option("startingOffsets", starting_offsets)
+    opts = kafka_source_options(
+        servers, topic, streaming, starting_offsets, min_partitions, max_offsets_per_trigger, options
     )
-    if min_partitions:
-        reader = reader.option("minPartitions", str(min_partitions))
-    if max_offsets_per_trigger and streaming:
-        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
-    for k, v in (options or {}).items():
-        reader = reader.option(k, v)
-    return reader.load()
+    return reader.format("kafka").options(**opts).load()
 
 
 def kafka_sink_options(servers: str, topic: str = "logs") -> dict[str, str]:

@@ -68,6 +68,13 @@ def test_connection_options_are_passed_through():
     assert opts["dbtable"] == "sensor_metrics" and opts["batchsize"] == "500" and opts["numPartitions"] == "4"
     assert opts["createTableColumnTypes"] == "sensor_name VARCHAR(64)" and opts["user"] == "u"
     assert topic.kafka_sink_options("broker:9092") == {"kafka.bootstrap.servers": "broker:9092", "topic": "logs"}
+    assert topic.kafka_source_options("broker:9092", min_partitions=64, max_offsets_per_trigger=10_000) == {
+        "kafka.bootstrap.servers": "broker:9092",
+        "subscribe": "logs",
+        "startingOffsets": "earliest",
+        "minPartitions": "64",
+        "maxOffsetsPerTrigger": "10000",
+    }
     ranged = metric_store.JdbcMetricTable("jdbc:postgresql://db:5432/metrics", partition_column="batch_id",
                                           lower_bound=0, upper_bound=1000, num_partitions=16).read_options()
     assert (ranged["partitionColumn"], ranged["lowerBound"], ranged["upperBound"], ranged["numPartitions"]) == (
