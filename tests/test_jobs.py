@@ -123,3 +123,18 @@ def test_text_landing_keeps_bodies_exactly(spark, tmp_path):
     assert all(r.endpoint == "logs-0001.txt" and r.received_at is not None for r in batch)
     streamed = _drain(spark, uploads.raw_message_source(spark, str(folder), streaming=True, fmt="text"), "text")
     assert sorted(r.value for r in streamed.collect()) == sorted(lines)
+
+
+def test_watermarked_windows_are_written_once_with_batch_means(spark, sf001):
+    emitted = sq.watermarked_sensor_avg(spark, sf001).collect()
+    keys = [(r.startdate, r.sensor_name) for r in emitted]
+    assert len(keys) == len(set(keys))
+    batch = {(r.startdate, r.sensor_name): r for r in tq.windowed_sensor_avg(spark, sf001).collect()}
+    # The whole table arrives in one micro-batch, so no reading is late and
+    # every window the watermark has closed carries the batch means.
+    for r in emitted:
+        b = batch[(r.startdate, r.sensor_name)]
+        for c in ("avg_x_value", "avg_yaw", "avg_qz"):
+            assert (r[c] is None and b[c] is None) or r[c] == b[c] or math.isclose(r[c], b[c], rel_tol=1e-9) or (
+                math.isnan(r[c]) and math.isnan(b[c])
+            )
