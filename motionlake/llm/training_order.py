@@ -26,6 +26,7 @@ VOCABULARY = "word_bpe_49k.json"
 SEQUENCE_LENGTH = 2048
 END_ID = 1
 SHARD_SEQUENCES = 4096
+TABLE_SCHEMA = "slot long, doc_id long, piece int, n_tokens int, tokens binary, shard long"
 ROUNDS = 4
 
 
@@ -110,7 +111,7 @@ def write_training_order(
                 [pa.array(slots), *batch.columns[2:], pa.array(slots // shard_sequences)], names=["slot", *batch.schema.names[2:], "shard"]
             )
 
-    placed = sequences.mapInArrow(give_slots, "slot long, doc_id long, piece int, n_tokens int, tokens binary, shard long")
+    placed = sequences.mapInArrow(give_slots, TABLE_SCHEMA)
     shards = max(1, -(-total // shard_sequences))
     placed = placed.repartition(shards, "shard").sortWithinPartitions("shard", "slot")
     placed.write.option("compression", "zstd").partitionBy("shard").parquet(path)
@@ -118,7 +119,7 @@ def write_training_order(
 
 def read_training_order(spark: SparkSession, path: str, from_slot: int = 0, shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
     """Sequences from ``from_slot`` on; earlier shards are not opened."""
-    return spark.read.parquet(path).where((F.col("shard") >= from_slot // shard_sequences) & (F.col("slot") >= from_slot))
+    return spark.read.schema(TABLE_SCHEMA).parquet(path).where((F.col("shard") >= from_slot // shard_sequences) & (F.col("slot") >= from_slot))
 
 
 def training_order(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
