@@ -48,9 +48,9 @@ def repeated_passages(docs: DataFrame, width: int = WIDTH) -> DataFrame:
         .where("first_doc < last_doc")
         .select("anchor", "branches")
     )
-    shared = written(pieces.join(shared, "anchor"), "shared-passages")
+    shared = written(pieces.join(written(shared, "shared-anchors"), "anchor"), "shared-passages")
     paths = shared.groupBy("anchor", "content").agg(F.min("doc_id").alias("source"))
-    traced = shared.join(paths, ["anchor", "content"])
+    traced = shared.join(written(paths, "paths"), ["anchor", "content"])
     copied = traced.where("doc_id > source").select("doc_id", "start", "windows")
     edges = written(window_table(with_pieces(docs, traced.where("branches AND doc_id = source")), _word_symbols, width), "passage-edges")
     opened = repeated_windows(edges, F.min("doc_id").alias("source"), F.col("source") < F.col("doc_id"))

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from motionlake.llm.scratch import written
 from motionlake.llm.text_arrays import RunHash, Texts, signed, text_slices
 
 PIECE_SCHEMA = "doc_id long, start long, windows int, anchor long, content long"
@@ -139,5 +140,5 @@ def window_table(located: DataFrame, symbols_of: Callable[[Texts], tuple[np.ndar
 
 def repeated_windows(windows: DataFrame, summary: Column, condition: Column) -> DataFrame:
     """Windows whose content, over all places where it occurs, meets ``condition``."""
-    groups = windows.groupBy("anchor", "window").agg(summary)
-    return windows.join(groups, ["anchor", "window"]).where(condition).select("doc_id", "start", F.lit(1).alias("windows"))
+    groups = windows.groupBy("anchor", "window").agg(F.count("*").alias("_places"), summary).where("_places > 1").drop("_places")
+    return windows.join(written(groups, "repeated-windows"), ["anchor", "window"]).where(condition).select("doc_id", "start", F.lit(1).alias("windows"))

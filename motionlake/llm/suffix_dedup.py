@@ -124,14 +124,16 @@ def repeated_strings(docs: DataFrame, width: int = WIDTH) -> DataFrame:
         .where("places > 1")
         .select("anchor", "differ")
     )
-    shared = written(pieces.join(common, "anchor"), "shared-strings")
+    shared = written(pieces.join(written(common, "shared-anchors"), "anchor"), "shared-strings")
     contents = shared.groupBy("anchor", "content", "differ").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "windows")).alias("source")
     )
+    contents = written(contents, "piece-contents")
     whole = shared.join(contents.where("copies > 1").select("anchor", "content"), ["anchor", "content"])
     # One copy of every piece goes to the index, under anchors where pieces differ.
     kinds = contents.where("differ").groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("copies").alias("fewest"))
-    sources = contents.where("differ").join(kinds.where("fewest = 1"), "anchor").select("source.*", "anchor", "kinds")
+    kinds = written(kinds.where("fewest = 1"), "piece-kinds")
+    sources = contents.where("differ").join(kinds, "anchor").select("source.*", "anchor", "kinds")
     sources = written(sources, "string-sources")
     few = _piece_texts(with_pieces(docs, sources.where(f"kinds <= {BLOCK_PIECES}")), width)
     indexed = few.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_index_blocks(width), "doc_id long, start long, windows int")
