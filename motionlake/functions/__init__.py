@@ -6,7 +6,6 @@ from motionlake.functions.json_text import (
     json_text,
     parse_json_variant,
     parse_message,
-    readable_sensors,
     serialize,
 )
 from motionlake.functions.timeconv import (
@@ -26,7 +25,6 @@ __all__ = [
     "json_text",
     "parse_json_variant",
     "parse_message",
-    "readable_sensors",
     "serialize",
     "utc_day",
     "utc_hour",

@@ -7,8 +7,11 @@ becomes NULL.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from motionlake.schema import MESSAGE_SCHEMA
 
@@ -24,33 +27,43 @@ def decode_value(value: Column | str) -> Column:
     return F.when(F.is_valid_utf8(text), text).otherwise(F.make_valid_utf8(text))
 
 
-def parse_message(text: Column | str) -> Column:
-    """Parse message text against the fixed normalised-message schema.
+# Only JSON quotes count; the reader would otherwise take text in single quotes.
+_STRICT = {"allowSingleQuotes": "false"}
 
-    Parsing is permissive: text that is not JSON or not an object gives a
-    struct of NULLs, and a field whose value does not fit its type is NULL
-    while its siblings survive. Ids are text, a number keeping its literal.
-    """
-    return F.from_json(text, MESSAGE_SCHEMA)
 
+def _checked(parsed: Column, complete: Callable[[Column], Column], value: Callable[[Column], Column]) -> Column:
+    """``value`` of a parsed wrapper if it is ``complete``; the parse runs once."""
+    return F.element_at(F.transform(F.array(parsed), lambda w: F.when(complete(w), value(w))), 1)
 
-def readable_sensors(sensors: Column) -> Column:
-    """The parsed ``sensors`` array, or NULL when any element is not an object.
 
-    An array holding a scalar is already NULL after parsing; a JSON ``null``
-    element survives parsing, so it is checked here.
+def parse_message(text: Column) -> Column:
+    """Parse message text against the fixed normalised-message schema.
+
+    Parsing is permissive: text that is not JSON or not an object gives NULL,
+    and a field whose value does not fit its type is NULL while its siblings
+    survive. Ids are text, a number keeping its literal. The text is read
+    inside a wrapper with an end mark, since the reader ignores what follows
+    a first complete value.
     """
-    return F.when(F.exists(sensors, lambda s: s.isNull()), F.lit(None)).otherwise(sensors)
+    wrapper = T.StructType([T.StructField("m", MESSAGE_SCHEMA), T.StructField("end", T.IntegerType())])
+    wrapped = F.from_json(F.concat(F.lit('{"m":'), text, F.lit(',"end":1}')), wrapper, _STRICT)
+    return _checked(wrapped, lambda w: w["end"] == 1, lambda w: w["m"])
 
 
-def parse_json_variant(text: Column | str) -> Column:
+def parse_json_variant(text: Column) -> Column:
     """Parse any JSON text into a ``VARIANT``; NULL when it is not JSON.
 
     This reader accepts surrounding white space, bare ``NaN`` and ``Infinity``,
     and keeps the last value of a repeated key (with the session setting
-    applied by :func:`motionlake.session.prepare`).
+    applied by :func:`motionlake.session.prepare`). Text after the value makes
+    it unreadable: it is parsed as an array that must end in a mark after it.
     """
-    return F.from_json(text, "variant")
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(',"~end"]')), "variant", _STRICT)
+    return _checked(
+        wrapped,
+        lambda w: (F.try_variant_get(w, "$[1]", "string") == "~end") & F.try_variant_get(w, "$[2]", "variant").isNull(),
+        lambda w: F.variant_get(w, "$[0]", "variant"),
+    )
 
 
 def json_text(variant: Column) -> Column:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motionlake.functions.json_text import decode_value, expand_once, parse_message, readable_sensors
+from motionlake.functions.json_text import decode_value, expand_once, parse_message
 from motionlake.functions.timeconv import event_time
 from motionlake.schema import CHANNELS
 
@@ -41,7 +41,8 @@ def parsed_records(records: DataFrame, topic: str = MESSAGE_TOPIC) -> DataFrame:
 
     Columns: ``partition, offset, arrival`` (the record timestamp),
     ``messageId, sessionId, deviceId, timestamp`` and ``sensors`` (NULL when
-    missing, null, not an array, or holding a non-object element).
+    missing, null, not an array, or holding an element that is neither an
+    object nor null; a null element is a reading without fields).
     """
     decoded = topic_records(records, topic).select(
         "partition", "offset", F.col("timestamp").alias("arrival"), decode_value("value").alias("json")
@@ -53,7 +54,7 @@ def parsed_records(records: DataFrame, topic: str = MESSAGE_TOPIC) -> DataFrame:
         "arrival",
         *_ID_COLUMNS,
         "timestamp",
-        readable_sensors(F.col("sensors")).alias("sensors"),
+        "sensors",
     )
 
 
@@ -99,12 +100,14 @@ def project_readings(exploded: DataFrame) -> DataFrame:
     NULL when any entry is not a number), ``channel_count`` and
     ``sensor_accuracy``; drops the struct.
     """
+    values = F.col("sensor.values")
+    values = F.when(~F.exists(F.map_values(values), lambda value: value.isNull()), values)
     return exploded.select(
         *[c for c in exploded.columns if c != "sensor"],
         F.col("sensor.name").alias("sensor_name"),
         F.col("sensor.time").alias("sensor_time"),
-        F.col("sensor.values").alias("sensor_values"),
-        F.when(F.col("sensor.values").isNotNull(), F.size("sensor.values")).alias("channel_count"),
+        values.alias("sensor_values"),
+        F.when(values.isNotNull(), F.size(values)).alias("channel_count"),
         F.col("sensor.accuracy").alias("sensor_accuracy"),
     )
 

@@ -10,19 +10,19 @@ from motionlake.operators import ingest, metrics, readings
 from motionlake.sources import topic
 from motionlake.sources import uploads as upload_source
 from motionlake.sources.ingest_outputs import IngestSink, read_outcomes
-from motionlake.sources.tables import RAW_UPLOADS, read_table, spread_thin_input
+from motionlake.sources.tables import RAW_UPLOADS, read_table
 
 
 def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed row, copies included."""
     session.prepare(spark)
-    return spread_thin_input(read_table(spark, data_dir, RAW_UPLOADS))
+    return read_table(spark, data_dir, RAW_UPLOADS)
 
 
 def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload once: landed copies are removed before any body is parsed."""
     session.prepare(spark)
-    return spread_thin_input(upload_source.drop_landed_copies(read_table(spark, data_dir, RAW_UPLOADS)))
+    return upload_source.drop_landed_copies(read_table(spark, data_dir, RAW_UPLOADS))
 
 
 def raw_message_source(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from motionlake.sources import topic as topic_io
 from motionlake.sources.tables import claim_table
 
+OUTCOME_SCHEMA = "upload_id long, reject_reason string, value string, batch_id long"
+
 
 class IngestSink:
     """Writer for one batch of ingest outcomes: a batch job calls it once, a
@@ -64,5 +66,9 @@ class IngestSink:
 
 
 def read_outcomes(spark: SparkSession, path: str) -> DataFrame:
-    """The ingest log written by :class:`IngestSink`, without the batch id."""
-    return spark.read.parquet(path).drop("batch_id")
+    """The ingest log written by :class:`IngestSink`, without the batch id.
+
+    ``value`` is NULL throughout where nothing was published. A log without
+    rows gives an empty table.
+    """
+    return spark.read.schema(OUTCOME_SCHEMA).parquet(path).drop("batch_id")

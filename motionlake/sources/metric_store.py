@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from motionlake.functions.timeconv import utc_day
 from motionlake.operators.serving import latest_revisions
@@ -151,6 +152,10 @@ def replace_table(rows: DataFrame, path: str) -> None:
     mark_table(rows.sparkSession, path)
 
 
+def _read_days(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(StructType([*REVISION_SCHEMA.fields, StructField("day", DateType())])).parquet(path)
+
+
 def merge_revisions(spark: SparkSession, batch: DataFrame, path: str) -> None:
     """Upsert changelog rows into the keyed current-metrics table at ``path``.
 
@@ -163,8 +168,9 @@ def merge_revisions(spark: SparkSession, batch: DataFrame, path: str) -> None:
     claim_table(spark, path)
     incoming = batch.select(*REVISION_COLUMNS).withColumn("day", utc_day("startdate"))
     if has_data(spark, path):
-        days = incoming.select("day").distinct()
-        current = spark.read.parquet(path).join(days, "day", "left_semi")
+        # One value per calendar day in the batch; the scan then opens those partitions alone.
+        days = [row["day"] for row in incoming.select("day").distinct().collect()]
+        current = _read_days(spark, path).where(F.col("day").isin(days))
         merged_input = current.select(*REVISION_COLUMNS).unionByName(incoming.drop("day"))
     else:
         merged_input = incoming.drop("day")
@@ -174,4 +180,4 @@ def merge_revisions(spark: SparkSession, batch: DataFrame, path: str) -> None:
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
     """The keyed current-metrics table, one row per window and sensor."""
-    return spark.read.parquet(path).select(*REVISION_COLUMNS)
+    return _read_days(spark, path).select(*REVISION_COLUMNS)

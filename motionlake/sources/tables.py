@@ -27,27 +27,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread_thin_input(df: DataFrame, max_splits: int = 16) -> DataFrame:
-    """Spread a small scan over every core before the expensive parse.
-
-    A table landed as one small file scans as one task, and the JSON parse
-    after it would run on a single core. When the scan has at most
-    ``max_splits`` partitions and fewer than the cluster has cores, rows are
-    spread round-robin first. The shuffle this adds is bounded: at most
-    ``max_splits`` input splits (2 GB at the default split size) ever go
-    through it. Larger inputs are left exactly as scanned; their splits
-    already keep the cores busy.
-    """
-    try:
-        splits = df.rdd.getNumPartitions()
-        cores = df.sparkSession.sparkContext.defaultParallelism
-    except Exception:
-        return df
-    if splits <= max_splits and splits < cores:
-        return df.repartition(cores)
-    return df
-
-
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path a streaming file source can watch.
 

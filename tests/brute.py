@@ -50,10 +50,10 @@ def parse(text: str | None) -> dict:
         return empty
     out = {k: _text(obj.get(k)) for k in ("messageId", "sessionId", "deviceId", "timestamp")}
     sensors = obj.get("sensors")
-    if not isinstance(sensors, list) or any(not isinstance(e, dict) for e in sensors):
+    if not isinstance(sensors, list) or any(not isinstance(e, dict | None) for e in sensors):
         out["sensors"] = None
     else:
-        out["sensors"] = [_reading(e) for e in sensors]
+        out["sensors"] = [_reading(e or {}) for e in sensors]
     return out
 
 
