@@ -61,9 +61,8 @@ def drop_landed_copies(landed: DataFrame) -> DataFrame:
     position (file, row) is kept. The full shuffle carries only the 8-byte
     ids, to find the ids landed more than once (about one in a hundred);
     positions are looked up for those ids alone, and the repeat rows are
-    removed with an anti join. Both joins have a small side that adaptive
-    execution broadcasts once it has measured it, and they fall back to
-    sort-merge joins otherwise; bodies are never shuffled.
+    removed with an anti join. Where the planner cannot tell beforehand that
+    the list of repeats is small, that last join shuffles the bodies once.
 
     ``landed`` must be a file scan (its ``_metadata`` column names each row's
     file and position).
