@@ -41,12 +41,10 @@ def _records(spark: SparkSession, args: argparse.Namespace, streaming: bool):
             min_partitions=args.min_partitions,
             max_offsets_per_trigger=args.max_offsets_per_trigger,
         )
-    return topic.file_topic_source(spark, args.topic_dir, topic=None, streaming=streaming)
+    return topic.file_topic_source(spark, args.topic_dir, topic=None, streaming=streaming, max_files_per_trigger=args.max_files_per_trigger)
 
 
 def metric_stream_command(spark: SparkSession, args: argparse.Namespace) -> None:
-    if args.rocksdb:
-        metric_stream.use_rocksdb_state(spark)
     if args.jdbc_url:
         store = metric_store.JdbcMetricTable(args.jdbc_url, args.jdbc_table)
     else:
@@ -64,7 +62,10 @@ def metric_stream_command(spark: SparkSession, args: argparse.Namespace) -> None
 
 
 def ingest_stream_command(spark: SparkSession, args: argparse.Namespace) -> None:
-    landed = spark.readStream.schema(RAW_UPLOAD_SCHEMA).parquet(stream_path(spark, args.landing))
+    reader = spark.readStream.schema(RAW_UPLOAD_SCHEMA)
+    if args.max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", args.max_files_per_trigger)
+    landed = reader.parquet(stream_path(spark, args.landing))
     sink = ingest_outputs.IngestSink(
         spark, args.outcomes, args.quarantine, topic_path=args.topic_dir, kafka_servers=args.kafka, topic=args.topic
     )
@@ -99,6 +100,7 @@ def parser() -> argparse.ArgumentParser:
         sp.add_argument(
             "--max-offsets-per-trigger", type=int, default=None, help="cap on records per micro-batch"
         )
+        sp.add_argument("--max-files-per-trigger", type=int, default=None, help="cap on topic files per micro-batch")
 
     m = sub.add_parser("metric-stream", help="window means as an append-only changelog")
     source_args(m)
@@ -110,7 +112,6 @@ def parser() -> argparse.ArgumentParser:
     m.add_argument("--watermark", default=None)
     m.add_argument("--trigger", default=None, help="processing-time trigger such as '10 seconds'")
     m.add_argument("--once", action="store_true", help="drain what is available, then stop")
-    m.add_argument("--rocksdb", action="store_true", help="keep window state in RocksDB")
     m.set_defaults(run=metric_stream_command)
 
     i = sub.add_parser("ingest-stream", help="validate, normalise and publish landed uploads")
@@ -122,6 +123,7 @@ def parser() -> argparse.ArgumentParser:
     i.add_argument("--topic", default="logs")
     i.add_argument("--checkpoint", required=True)
     i.add_argument("--copy-window", default=None)
+    i.add_argument("--max-files-per-trigger", type=int, default=None, help="cap on landed files per micro-batch")
     i.add_argument("--trigger", default=None)
     i.add_argument("--once", action="store_true")
     i.set_defaults(run=ingest_stream_command)

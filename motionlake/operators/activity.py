@@ -86,17 +86,30 @@ def top_devices(parsed: DataFrame, k: int = 10) -> DataFrame:
 
 
 def session_summary(flat: DataFrame) -> DataFrame:
-    """Devices, messages, readings, sensors and time spans per session."""
-    return flat.groupBy("sessionId").agg(
-        F.count_distinct("deviceId").alias("devices"),
-        F.count_distinct("partition", "offset").alias("messages"),
+    """Devices, messages, readings, sensors and time spans per session.
+
+    Readings are first summed per session, device and sensor name, so that
+    distinct devices and sensors are counted over few rows. A record is
+    counted by its first reading.
+    """
+    parts = flat.groupBy("sessionId", "deviceId", "sensor_name").agg(
         F.count(F.lit(1)).alias("readings"),
-        F.count_distinct("sensor_name").alias("sensors"),
+        F.count_if(F.col("position") == 0).alias("messages"),
         F.min("sensor_timestamp").alias("first_event"),
         F.max("sensor_timestamp").alias("last_event"),
         F.min("arrival").alias("first_arrival"),
         F.max("arrival").alias("last_arrival"),
     )
+    return parts.groupBy("sessionId").agg(
+        F.count_distinct("deviceId").alias("devices"),
+        F.sum("messages").alias("messages"),
+        F.sum("readings").alias("readings"),
+        F.count_distinct("sensor_name").alias("sensors"),
+        F.min("first_event").alias("first_event"),
+        F.max("last_event").alias("last_event"),
+        F.min("first_arrival").alias("first_arrival"),
+        F.max("last_arrival").alias("last_arrival"),
+    )
 
 
 def session_gaps(flat: DataFrame, gap_seconds: float = 5.0, bucket_seconds: int = 60) -> DataFrame:

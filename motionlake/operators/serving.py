@@ -69,10 +69,13 @@ def latest_revisions(metrics: DataFrame) -> DataFrame:
 def latest_windows_per_sensor(
     metrics: DataFrame, names: Sequence[str] = CHARTED_SENSORS, n: int = 10
 ) -> DataFrame:
-    """The ``n`` newest windows of each charted sensor, final means only."""
-    final = latest_revisions(metrics.where(F.col("sensor_name").isin(*names)))
+    """The ``n`` newest windows of each charted sensor, final means only.
+
+    The windows are chosen first, so only their revisions are reduced.
+    """
     w = Window.partitionBy("sensor_name").orderBy(F.col("startdate").desc())
-    return final.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= n).drop("_rank")
+    ranked = metrics.where(F.col("sensor_name").isin(*names)).withColumn("_rank", F.dense_rank().over(w))
+    return latest_revisions(ranked.where(F.col("_rank") <= n))
 
 
 def chart_series(metrics: DataFrame, keep_batch_id: bool = True) -> DataFrame:

@@ -50,11 +50,12 @@ def watermarked_sensor_avg(spark: SparkSession, data_dir: str, watermark: str =
     return store.scan(spark).select(*METRIC_COLUMNS)
 
 
-def recompute_sensor_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def recompute_sensor_metrics(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Recompute the window means over the whole topic in one batch run and
-    replace the stored metric table with them."""
+    replace the stored metric table at ``out`` (by default a new one) with
+    them."""
     session.prepare(spark)
-    path = session.new_work_dir(spark, "sensor-metrics-recomputed")
+    path = out or session.new_work_dir(spark, "sensor-metrics-recomputed")
     recomputed = metrics.windowed_sensor_avg(readings.readings(read_table(spark, data_dir, TOPIC_RECORDS)))
     metric_store.replace_table(recomputed, path)
     return spark.read.parquet(path).select(*METRIC_COLUMNS)
@@ -95,27 +96,38 @@ def jdbc_scan(spark: SparkSession, data_dir: str, sensor_name: str | None = None
     return metric_store.ParquetChangelog(table_path(data_dir, METRIC_REVISIONS)).scan(spark, sensor_name)
 
 
+def _micro_batches(changelog: DataFrame) -> list[DataFrame]:
+    """The rows of each micro-batch of a changelog, in rising order."""
+    ids = changelog.select("batch_id").distinct().orderBy("batch_id").collect()
+    return [changelog.where(F.col("batch_id") == row.batch_id) for row in ids]
+
+
 def jdbc_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the metric rows to a table that does not exist yet and read the
-    table back."""
+    """Append the metric rows, one micro-batch after the other, to a table
+    that does not exist yet and read the table back."""
     session.prepare(spark)
     store = metric_store.ParquetChangelog(session.new_work_dir(spark, "metric-append"))
-    store.append(read_table(spark, data_dir, METRIC_REVISIONS))
+    for rows in _micro_batches(read_table(spark, data_dir, METRIC_REVISIONS)):
+        store.append(rows)
     return store.scan(spark)
 
 
 def store_metric_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the changelog partitioned by micro-batch; a retried batch
-    replaces its own partition."""
+    """Keep the changelog partitioned by micro-batch. The last batch is written
+    once more, as after a restart, and replaces its own partition."""
     session.prepare(spark)
     store = metric_store.ParquetChangelog(session.new_work_dir(spark, "metric-changelog"))
-    store.write_batches(read_table(spark, data_dir, METRIC_REVISIONS))
+    batches = _micro_batches(read_table(spark, data_dir, METRIC_REVISIONS))
+    for rows in batches + batches[-1:]:
+        store.write_batches(rows)
     return store.scan(spark)
 
 
 def merge_metric_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the changelog into a keyed current-metrics table."""
+    """Upsert the changelog, one micro-batch after the other, into a keyed
+    current-metrics table."""
     session.prepare(spark)
     path = session.new_work_dir(spark, "metric-current")
-    metric_store.merge_revisions(spark, read_table(spark, data_dir, METRIC_REVISIONS), path)
+    for rows in _micro_batches(read_table(spark, data_dir, METRIC_REVISIONS)):
+        metric_store.merge_revisions(spark, rows, path)
     return metric_store.read_current(spark, path)

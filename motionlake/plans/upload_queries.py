@@ -53,7 +53,7 @@ def validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids, receive time and reading count of each accepted upload."""
-    return ingest.normalize_envelope(_uploads(spark, data_dir), copies_removed=True)
+    return ingest.normalize_envelope(_landed(spark, data_dir))
 
 
 def normalize_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def normalize_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def receive_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The receive time of each upload as zone-less ISO text."""
-    return ingest.receive_timestamp(_uploads(spark, data_dir), copies_removed=True)
+    return ingest.receive_timestamp(_landed(spark, data_dir))
 
 
 def serialize_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +97,7 @@ def relay_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct uploads per endpoint and validation outcome."""
-    return ingest.reject_reason_counts(_uploads(spark, data_dir), copies_removed=True)
+    return ingest.reject_reason_counts(_landed(spark, data_dir))
 
 
 def uploads_to_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

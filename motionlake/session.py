@@ -15,11 +15,14 @@ def prepare(spark: SparkSession) -> SparkSession:
       are all defined in UTC whatever the cluster's default zone is.
     * JSON read into ``VARIANT`` keeps the last value of a repeated key, as the
       upload service's JSON reader does.
+    * Aggregates that keep a sketch per group hold up to 1,024 groups in memory
+      before a task sorts its rows instead.
     * Adaptive execution re-plans joins and shuffles from runtime sizes.
     """
     conf = spark.conf
     conf.set("spark.sql.session.timeZone", "UTC")
     conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    conf.set("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", "1024")
     conf.set("spark.sql.adaptive.enabled", "true")
     conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     return spark

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from motionlake.sources import topic as topic_io
 from motionlake.sources.tables import claim_table
 
-OUTCOME_SCHEMA = "upload_id long, reject_reason string, value string, batch_id long"
+OUTCOME_SCHEMA = "upload_id long, reject_reason string, value string, body string, batch_id long"
 
 
 class IngestSink:
@@ -47,28 +47,27 @@ class IngestSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         """Write one batch of outcomes (``upload_id``, ``reject_reason``,
-        ``body``, and ``value`` when there is a message to publish)."""
-        batch = batch.persist()
-        try:
-            self._write(batch.drop("body"), self.outcome_path, batch_id)
-            refused = batch.where(F.col("reject_reason").isNotNull()).select("upload_id", "reject_reason", "body")
-            self._write(refused, self.quarantine_path, batch_id)
-            if "value" in batch.columns and (self.kafka_servers or self.topic_path):
-                accepted = batch.where(F.col("reject_reason").isNull() & F.col("value").isNotNull()).select("value")
-                if self.kafka_servers:
-                    topic_io.publish_to_kafka(accepted, self.kafka_servers, self.topic)
-                else:
-                    topic_io.publish_to_folder(self.spark, accepted, self.topic_path, self.topic)
-        finally:
-            batch.unpersist()
-
-
+        ``body``, and ``value`` when there is a message to publish).
+
+        The batch is computed once, for the log, which keeps the body of
+        refused uploads. Quarantine and topic are then filled from the log.
+        """
+        refused = F.col("reject_reason").isNotNull()
+        self._write(batch.withColumn("body", F.when(refused, F.col("body"))), self.outcome_path, batch_id)
+        logged = self.spark.read.schema(OUTCOME_SCHEMA).parquet(self.outcome_path).where(F.col("batch_id") == batch_id)
+        self._write(logged.where(refused).select("upload_id", "reject_reason", "body"), self.quarantine_path, batch_id)
+        if "value" in batch.columns and (self.kafka_servers or self.topic_path):
+            accepted = logged.where(~refused & F.col("value").isNotNull()).select("value")
+            if self.kafka_servers:
+                topic_io.publish_to_kafka(accepted, self.kafka_servers, self.topic)
+            else:
+                topic_io.publish_to_folder(self.spark, accepted, self.topic_path, self.topic)
 
 
 def read_outcomes(spark: SparkSession, path: str) -> DataFrame:
-    """The ingest log written by :class:`IngestSink`, without the batch id.
+    """The ingest log written by :class:`IngestSink`, without batch ids and bodies.
 
     ``value`` is NULL throughout where nothing was published. A log without
     rows gives an empty table.
     """
-    return spark.read.schema(OUTCOME_SCHEMA).parquet(path).drop("batch_id")
+    return spark.read.schema(OUTCOME_SCHEMA).parquet(path).drop("batch_id", "body")

@@ -116,7 +116,7 @@ class ParquetChangelog:
         others stay. A batch's own rows never repeat, so exact copies (from
         retries) collapse. Writing a batch again changes nothing."""
         claim_table(rows.sparkSession, self.path)
-        self._writer(rows.dropDuplicates()).mode("overwrite").parquet(self.path)
+        self._writer(rows.dropDuplicates().hint("rebalance", "batch_id")).mode("overwrite").parquet(self.path)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Write one micro-batch under ``batch_id``, replacing any earlier
@@ -174,7 +174,7 @@ def merge_revisions(spark: SparkSession, batch: DataFrame, path: str) -> None:
         merged_input = current.select(*REVISION_COLUMNS).unionByName(incoming.drop("day"))
     else:
         merged_input = incoming.drop("day")
-    merged = latest_revisions(merged_input).withColumn("day", utc_day("startdate")).checkpoint()
+    merged = latest_revisions(merged_input).withColumn("day", utc_day("startdate")).hint("rebalance", "day").checkpoint()
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from motionlake.session import new_work_dir
+
 TOPIC_RECORDS = "topic_records"
 RAW_UPLOADS = "raw_uploads"
 METRIC_REVISIONS = "metric_revisions"
@@ -78,3 +80,33 @@ def has_data(spark: SparkSession, path: str) -> bool:
     if not fs.exists(folder):
         return False
     return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(folder))
+
+
+def read_number(spark: SparkSession, path: str) -> int | None:
+    """The number kept in a file, or None when it is missing or cut short."""
+    fs, file = _fs(spark, path)
+    if not fs.exists(file) or fs.getFileStatus(file).getLen() != 8:
+        return None
+    stream = fs.open(file)
+    try:
+        return stream.readLong()
+    finally:
+        stream.close()
+
+
+def write_number(spark: SparkSession, path: str, number: int) -> None:
+    """Keep one number in a file, in place of an earlier one."""
+    fs, file = _fs(spark, path)
+    stream = fs.create(file, True)
+    try:
+        stream.writeLong(number)
+    finally:
+        stream.close()
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write rows to a new table in the shared folder and read them back, so
+    that the planner knows their size before it plans a join with them."""
+    path = new_work_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

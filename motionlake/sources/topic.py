@@ -10,11 +10,12 @@ unchanged on either.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from motionlake.schema import TOPIC_RECORD_SCHEMA
-from motionlake.sources.tables import claim_table, has_data, mark_table, stream_path
+from motionlake.sources.tables import has_data, read_number, stream_path, write_number
+
 
 def kafka_source_options(
     servers: str,
@@ -98,7 +99,25 @@ def publish_to_kafka(values: DataFrame, servers: str, topic: str = "logs") -> No
     ).save()
 
 
-_NEXT_OFFSETS = "_next_offsets"
+_NEXT_OFFSET = "_next_offset"
+_PUBLISHING = -1
+# Bits of an offset that hold the write task; the row's place in its task is above them.
+_TASK_BITS = 21
+
+
+def _next_offset(spark: SparkSession, path: str) -> int:
+    """The first offset above all that the topic holds.
+
+    A publish that did not finish leaves no number behind; the offsets on the
+    topic are then read instead.
+    """
+    known = read_number(spark, f"{path}/{_NEXT_OFFSET}")
+    if known is not None and known != _PUBLISHING:
+        return known
+    if not has_data(spark, path):
+        return 0
+    highest = spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(path).agg(F.max("offset")).first()[0]
+    return 0 if highest is None else highest + 1
 
 
 def publish_to_folder(
@@ -107,44 +126,26 @@ def publish_to_folder(
     """Append unkeyed records to a file-backed topic, without a shuffle.
 
     Each write task publishes to topic partition ``task % partitions``.
-    Offsets continue after the records already in that partition and never
-    repeat: within a write they are the task's own row ids (disjoint between
-    tasks), so they rise but need not be dense. The next free offset of each
-    topic partition is kept in a small table inside the topic folder (one row
-    per topic partition, hidden from readers of the records), so a publish
-    never re-reads the records already on the topic.
+    Offsets start above all earlier ones and never repeat: within a write
+    they are made of the row's place in its task and the task, so they rise
+    but need not be dense. The next free offset is kept in a small file inside
+    the topic folder, hidden from readers of the records. It is marked as
+    unknown before any record is written, so a publish that follows a crash
+    looks up which offsets were used.
     """
-    offsets_path = f"{path.rstrip('/')}/{_NEXT_OFFSETS}"
-    known = {r.partition: r.next_offset for r in spark.read.parquet(offsets_path).collect()} if has_data(
-        spark, offsets_path
-    ) else {}
-    # One row per topic partition: a bounded table, safe to broadcast.
-    bases = spark.createDataFrame(sorted(known.items()), "partition int, _base long")
-    recs = (
-        as_records(values, topic)
-        .withColumn("partition", F.pmod(F.spark_partition_id(), F.lit(partitions)))
-        .withColumn("_index", F.monotonically_increasing_id())
-        .join(F.broadcast(bases), "partition", "left")
-        .withColumn("offset", F.coalesce(F.col("_base"), F.lit(0)) + F.col("_index"))
-        .persist()
-    )
-    try:
-        recs.select(
-            "key",
-            "value",
-            "topic",
-            "partition",
-            "offset",
-            F.current_timestamp().alias("timestamp"),
-            F.lit(0).alias("timestampType"),
-        ).write.mode("append").parquet(path)
-        written = recs.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset")).collect()
-    finally:
-        recs.unpersist()
-    for r in written:
-        known[r.partition] = max(known.get(r.partition, 0), r.next_offset)
-    claim_table(spark, offsets_path)
-    spark.createDataFrame(sorted(known.items()), "partition int, next_offset long").coalesce(1).write.mode(
-        "overwrite"
-    ).parquet(offsets_path)
-    mark_table(spark, offsets_path)
+    path = path.rstrip("/")
+    first = _next_offset(spark, path)
+    write_number(spark, f"{path}/{_NEXT_OFFSET}", _PUBLISHING)
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    published = Observation()
+    as_records(values, topic).select(
+        "key",
+        "value",
+        "topic",
+        F.pmod(F.spark_partition_id(), F.lit(partitions)).alias("partition"),
+        (F.lit(first).cast("long") + F.shiftleft(place, _TASK_BITS) + F.spark_partition_id()).alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    ).observe(published, F.max("offset").alias("highest")).write.mode("append").parquet(path)
+    highest = published.get["highest"]
+    write_number(spark, f"{path}/{_NEXT_OFFSET}", first if highest is None else highest + 1)

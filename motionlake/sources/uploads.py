@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionlake.schema import RAW_UPLOAD_SCHEMA
-from motionlake.sources.tables import RAW_UPLOADS, stream_path, table_path
+from motionlake.sources.tables import RAW_UPLOADS, stored, stream_path, table_path
 
 
 def landed_path(data_dir: str) -> str:
@@ -60,9 +60,9 @@ def drop_landed_copies(landed: DataFrame) -> DataFrame:
     Copies are identical rows, so any one may stay; the first by landing
     position (file, row) is kept. The full shuffle carries only the 8-byte
     ids, to find the ids landed more than once (about one in a hundred);
-    positions are looked up for those ids alone, and the repeat rows are
-    removed with an anti join. Where the planner cannot tell beforehand that
-    the list of repeats is small, that last join shuffles the bodies once.
+    positions are looked up for those ids alone. The list of repeats is written
+    to the shared folder first: while it is small, the rows on it are removed
+    without shuffling any body; a list too long to broadcast costs one shuffle.
 
     ``landed`` must be a file scan (its ``_metadata`` column names each row's
     file and position).
@@ -77,4 +77,4 @@ def drop_landed_copies(landed: DataFrame) -> DataFrame:
         F.col("pos.file").alias("_file"), F.col("pos.row").alias("_row")
     )
     tagged = landed.withColumn("_file", F.col("_metadata.file_path")).withColumn("_row", F.col("_metadata.row_index"))
-    return tagged.join(repeats, ["_file", "_row"], "left_anti").drop("_file", "_row")
+    return tagged.join(stored(repeats, "landed-repeats"), ["_file", "_row"], "left_anti").drop("_file", "_row")

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from motionlake.operators import ingest
 from motionlake.sources.ingest_outputs import IngestSink
+from motionlake.streaming.state import use_rocksdb_state
 
 
 def ingest_updates(
@@ -42,6 +43,7 @@ def ingest_updates(
 def start_ingest_stream(landed: DataFrame, sink: IngestSink, checkpoint: str, available_now: bool = False,
                         processing_time: str | None = None, copy_window: str | None = None) -> StreamingQuery:
     """Start the ingest stream over streaming landed uploads."""
+    use_rocksdb_state(landed.sparkSession)
     writer = (
         ingest_updates(landed, copy_window=copy_window)
         .writeStream.foreachBatch(sink)
