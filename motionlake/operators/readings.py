@@ -12,11 +12,11 @@ parsed fields, by a query or by the optimizer, parses a record again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from motionlake.functions.json_text import decode_value, expand_once, parse_message
-from motionlake.functions.timeconv import event_time
+from motionlake.functions.timeconv import event_time, floor_div
 from motionlake.schema import CHANNELS
 
 MESSAGE_TOPIC = "logs"
@@ -139,3 +139,53 @@ def readings(records: DataFrame, topic: str = MESSAGE_TOPIC) -> DataFrame:
     channels, ``sensor_accuracy`` and ``sensor_timestamp``.
     """
     return with_event_time(flatten_channels(project_readings(explode_readings(parsed_records(records, topic)))))
+
+
+# Sensors matched to each accelerometer reading, with the channels copied.
+_MATCHED = {
+    "gyroscope": ("x_value", "y_value", "z_value"),
+    "gravity": ("x_value", "y_value", "z_value"),
+    "magnetometer": ("x_value", "y_value", "z_value"),
+    "orientation": ("qw", "qx", "qy", "qz"),
+}
+_SECOND = 1_000_000_000
+
+
+def align_session_sensors(flat: DataFrame) -> DataFrame:
+    """Each accelerometer reading with its session's latest other readings.
+
+    A match is the newest reading of the same session that is not later and
+    at most one second older; of several at that time, the one last on the
+    topic. Its channels are copied, NULLs included. Readings without a session
+    or a time match nothing.
+
+    Sessions are cut into seconds, and every reading that may be matched is
+    also put into the second after its own. All matches then lie within one
+    second of one session, so a long session is spread over many tasks.
+    """
+    place = ("sensor_time", "partition", "offset", "position")
+    own = [F.col(f"{axis}_value").alias(f"accelerometer_{axis}") for axis in "xyz"]
+    channels = sorted({c for names in _MATCHED.values() for c in names})
+    rows = flat.where(F.col("sensor_name").isin("accelerometer", *_MATCHED)).select(*place, "sessionId", "sensor_name", *channels)
+    placed = F.col("sessionId").isNotNull() & F.col("sensor_time").isNotNull()
+    is_own = F.col("sensor_name") == "accelerometer"
+    second = floor_div(F.col("sensor_time"), _SECOND)
+    spread = rows.where(placed).withColumn(
+        "second", F.explode(F.when(is_own, F.array(second)).otherwise(F.array(second, second + 1)))
+    )
+    # Readings at the same time belong to the frame, whatever their order.
+    until_now = Window.partitionBy("sessionId", "second").orderBy("sensor_time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    latest = {
+        name: F.max(F.when(F.col("sensor_name") == name, F.struct(*place, *names))).over(until_now) for name, names in _MATCHED.items()
+    }
+    matched = spread.select("*", *(value.alias(f"_{name}") for name, value in latest.items())).where(is_own)
+    copied, missing = [], []
+    for name, names in _MATCHED.items():
+        match = F.col(f"_{name}")
+        recent = F.col("sensor_time") - match["sensor_time"] <= _SECOND
+        for channel in names:
+            title = f"{name}_{channel.removesuffix('_value')}"
+            copied.append(F.when(recent, match[channel]).alias(title))
+            missing.append(F.lit(None).cast("float").alias(title))
+    keys = ("partition", "offset", "position", "sessionId", "sensor_time")
+    return matched.select(*keys, *own, *copied).unionByName(rows.where(is_own & ~placed).select(*keys, *own, *missing))

@@ -13,10 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from motionlake.schema import CHART_CATALOGUE, CHARTED_SENSORS, REVISION_COLUMNS
+from motionlake.schema import AVG_COLUMNS, CHART_CATALOGUE, CHARTED_SENSORS, REVISION_COLUMNS
 
 
 
@@ -129,3 +129,43 @@ def changelog_retry_duplicates(metrics: DataFrame) -> DataFrame:
         .where(F.col("copies") >= 2)
         .select("startdate", "sensor_name", "batch_id", "copies")
     )
+
+
+def audit_stored_metrics(stored: DataFrame, expected: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Compare the final means of a stored changelog with ``expected`` means.
+
+    One row per (window start, sensor name) of either side: ``missing`` when
+    it is not stored, ``surplus`` when it is not expected, ``differs`` when at
+    least one of the ten means disagrees, else ``same``. ``differing`` counts
+    these means. Finite means agree within ``tolerance``, relative to the larger
+    one or to 1; NULL, NaN and infinite means agree with their like.
+    """
+
+    def agree(column: str) -> Column:
+        a, b = F.col("found")[column], F.col("wanted")[column]
+        finite = (F.abs(a) < float("inf")) & (F.abs(b) < float("inf"))
+        close = finite & (F.abs(a - b) <= tolerance * F.greatest(F.lit(1.0), F.abs(a), F.abs(b)))
+        return a.eqNullSafe(b) | F.coalesce(close, F.lit(False))
+
+    found = latest_revisions(stored).select("startdate", "sensor_name", "batch_id", F.struct(*AVG_COLUMNS).alias("found"))
+    wanted = expected.select(
+        F.col("startdate").alias("_start"), F.col("sensor_name").alias("_name"), F.struct(*AVG_COLUMNS).alias("wanted")
+    )
+    both = found.join(
+        wanted, (F.col("startdate") == F.col("_start")) & F.col("sensor_name").eqNullSafe(F.col("_name")), "full"
+    )
+    in_both = F.col("found").isNotNull() & F.col("wanted").isNotNull()
+    differing = F.when(in_both, sum((~agree(c)).cast("int") for c in AVG_COLUMNS))
+    status = (
+        F.when(F.col("found").isNull(), "missing")
+        .when(F.col("wanted").isNull(), "surplus")
+        .when(F.col("differing") > 0, "differs")
+        .otherwise("same")
+    )
+    return both.withColumn("differing", differing).select(
+        F.coalesce("startdate", "_start").alias("startdate"),
+        F.coalesce("sensor_name", "_name").alias("sensor_name"),
+        status.alias("status"),
+        "differing",
+        "batch_id",
+    )

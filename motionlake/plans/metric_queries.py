@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from motionlake import session
 from motionlake.operators import serving
-from motionlake.sources.tables import METRIC_REVISIONS, read_table
+from motionlake.operators.metrics import windowed_sensor_avg
+from motionlake.operators.readings import readings
+from motionlake.sources.tables import METRIC_REVISIONS, TOPIC_RECORDS, read_table
 
 
 def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +67,13 @@ def changelog_retry_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.changelog_retry_duplicates(_metrics(spark, data_dir))
 
 
+def audit_stored_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored windows that are missing, surplus or wrong against means
+    recomputed from the topic."""
+    expected = windowed_sensor_avg(readings(read_table(spark, data_dir, TOPIC_RECORDS)))
+    return serving.audit_stored_metrics(_metrics(spark, data_dir), expected)
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) that
 # states what the queries above return; the tests compare each query with it.
 

@@ -235,3 +235,9 @@ def quaternion_norms(spark: SparkSession, data_dir: str) -> DataFrame:
 def accuracy_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings and devices per sensor name and reported accuracy."""
     return quality.accuracy_levels(_flat(spark, data_dir))
+
+
+def align_session_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each accelerometer reading beside its session's latest gyroscope,
+    gravity, magnetometer and orientation readings."""
+    return readings.align_session_sensors(_flat(spark, data_dir))
