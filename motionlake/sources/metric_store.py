@@ -25,7 +25,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from motionlake.functions.timeconv import utc_day
 from motionlake.operators.serving import latest_revisions
 from motionlake.schema import REVISION_COLUMNS, REVISION_SCHEMA
-from motionlake.sources.tables import claim_table, has_data, mark_table
+from motionlake.sources.tables import claim_table, has_data, mark_table, stored
 
 
 class JdbcMetricTable:
@@ -162,7 +162,7 @@ def merge_revisions(spark: SparkSession, batch: DataFrame, path: str) -> None:
     Per (window start, sensor) the row with the larger ``batch_id`` wins, so
     merging batches in any order, or a batch twice, gives the same table.
     Only the UTC days the batch touches are read and rewritten; the merged
-    days are checkpointed to the shared folder before the overwrite, so the
+    days are written to the shared folder before the overwrite, so the
     write never reads the files it replaces.
     """
     claim_table(spark, path)
@@ -174,7 +174,8 @@ def merge_revisions(spark: SparkSession, batch: DataFrame, path: str) -> None:
         merged_input = current.select(*REVISION_COLUMNS).unionByName(incoming.drop("day"))
     else:
         merged_input = incoming.drop("day")
-    merged = latest_revisions(merged_input).withColumn("day", utc_day("startdate")).hint("rebalance", "day").checkpoint()
+    by_day = latest_revisions(merged_input).withColumn("day", utc_day("startdate")).hint("rebalance", "day")
+    merged = stored(by_day, "merged-days")
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
 
 
