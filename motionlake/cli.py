@@ -81,8 +81,13 @@ def recompute_command(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def dashboard_command(spark: SparkSession, args: argparse.Namespace) -> None:
-    stored = metric_store.ParquetChangelog(args.store).scan(spark)
-    view = serving.chart_series_latest_windows(stored) if args.final else serving.dashboard_refresh(stored)
+    table = metric_store.JdbcMetricTable(args.jdbc_url, args.jdbc_table) if args.jdbc_url else metric_store.ParquetChangelog(args.store)
+    if args.final:
+        view = serving.chart_series_latest_windows(table.scan(spark))
+    elif args.jdbc_url:
+        view = serving.chart_series(table.latest_rows(spark))
+    else:
+        view = serving.dashboard_refresh(table.scan(spark))
     claim_table(spark, args.out)
     view.write.mode("overwrite").parquet(args.out)
     mark_table(spark, args.out)
@@ -134,7 +139,9 @@ def parser() -> argparse.ArgumentParser:
     r.set_defaults(run=recompute_command)
 
     d = sub.add_parser("dashboard", help="write the newest chart series")
-    d.add_argument("--store", required=True)
+    d.add_argument("--store", help="Parquet changelog folder")
+    d.add_argument("--jdbc-url", help="read the newest rows from a relational table instead")
+    d.add_argument("--jdbc-table", default="sensor_metrics")
     d.add_argument("--out", required=True)
     d.add_argument("--final", action="store_true", help="ten newest windows with final means")
     d.set_defaults(run=dashboard_command)

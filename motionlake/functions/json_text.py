@@ -36,8 +36,9 @@ def _checked(parsed: Column, complete: Callable[[Column], Column], value: Callab
     return F.element_at(F.transform(F.array(parsed), lambda w: F.when(complete(w), value(w))), 1)
 
 
-def parse_message(text: Column) -> Column:
-    """Parse message text against the fixed normalised-message schema.
+def parse_message(text: Column, schema: T.StructType = MESSAGE_SCHEMA) -> Column:
+    """Parse message text against the fixed normalised-message schema, or
+    against another choice of its fields.
 
     Parsing is permissive: text that is not JSON or not an object gives NULL,
     and a field whose value does not fit its type is NULL while its siblings
@@ -45,7 +46,7 @@ def parse_message(text: Column) -> Column:
     inside a wrapper with an end mark, since the reader ignores what follows
     a first complete value.
     """
-    wrapper = T.StructType([T.StructField("m", MESSAGE_SCHEMA), T.StructField("end", T.IntegerType())])
+    wrapper = T.StructType([T.StructField("m", schema), T.StructField("end", T.IntegerType())])
     wrapped = F.from_json(F.concat(F.lit('{"m":'), text, F.lit(',"end":1}')), wrapper, _STRICT)
     return _checked(wrapped, lambda w: w["end"] == 1, lambda w: w["m"])
 

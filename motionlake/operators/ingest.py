@@ -11,11 +11,18 @@ reason code rather than dropped, so they can be quarantined.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from motionlake.functions.json_text import expand_once, json_text, parse_json_variant, serialize
+from motionlake.functions.json_text import expand_once, json_text, parse_json_variant, parse_message, serialize
 from motionlake.functions.timeconv import iso_receive_time
+from motionlake.operators.readings import MESSAGE_TOPIC, decode_records
+from motionlake.schema import MESSAGE_SCHEMA
+from motionlake.sources.tables import stored
 
 LOGS_ENDPOINT = "/logs"
 RELAY_ENDPOINT = "/sensor_data"
@@ -239,6 +246,30 @@ def relay_uploads(uploads: DataFrame, endpoint: str = RELAY_ENDPOINT, copies_rem
     return out.select("upload_id", F.col("reject_reason").isNull().alias("accepted"), "value")
 
 
+# What identifies a message on the topic: its ids and its receive time.
+_IDENTITY = StructType([field for field in MESSAGE_SCHEMA.fields if field.name != "sensors"])
+
+
+def lost_messages(
+    uploads: DataFrame, records: DataFrame, endpoint: str = LOGS_ENDPOINT, topic: str = MESSAGE_TOPIC
+) -> DataFrame:
+    """``upload_id, received_at, value`` of accepted uploads missing from the topic.
+
+    A message has arrived when a record of ``topic`` has the same ids and
+    receive time, NULL matching NULL. ``uploads`` holds each upload once. The
+    messages are written to the shared folder once; only their ids and times
+    are shuffled to find the lost ones.
+    """
+    parsed = parse_uploads(uploads.where(F.col("endpoint") == F.lit(endpoint))).where(F.col("reject_reason").isNull())
+    message = serialize(normalized_message(F.col("v"), F.col("received_at"), F.col("items")))
+    accepted = stored(parsed.select("upload_id", "received_at", message.alias("value")), "accepted-messages")
+    sent = expand_once(accepted, ["upload_id"], parse_message(F.col("value"), _IDENTITY))
+    arrived = expand_once(decode_records(records, topic), [], parse_message(F.col("json"), _IDENTITY)).distinct()
+    same = reduce(and_, (sent[name].eqNullSafe(arrived[name]) for name in _IDENTITY.names))
+    lost = stored(sent.join(arrived, same, "left_anti").select("upload_id"), "lost-upload-ids")
+    return accepted.join(lost, "upload_id", "left_semi")
+
+
 def reject_reason_counts(uploads: DataFrame, copies_removed: bool = False) -> DataFrame:
     """Distinct uploads per endpoint and validation outcome (NULL = accepted)."""
     return validate_messages(uploads, copies_removed).groupBy("endpoint", "reject_reason").agg(

@@ -68,6 +68,21 @@ def windowed_sensor_avg(flat: DataFrame, duration: str = WINDOW_DURATION, slide:
     return window_bounds(agg)
 
 
+def backfilled_sensor_avg(flat: DataFrame, duration: str = WINDOW_DURATION) -> DataFrame:
+    """Means of the windows that readings of relayed messages belong to.
+
+    ``flat`` holds ordinary and relayed readings
+    (:func:`motionlake.operators.readings.readings_with_relayed`). The means
+    are over both; ``recovered`` counts the relayed ones.
+    """
+    agg = (
+        timed(flat)
+        .groupBy(F.window("sensor_timestamp", duration).alias("window"), "sensor_name")
+        .agg(F.count_if("relayed").alias("recovered"), *channel_means())
+    )
+    return window_bounds(agg.where(F.col("recovered") > 0), ("recovered",))
+
+
 def windowed_sensor_avg_counted(flat: DataFrame, duration: str = WINDOW_DURATION, by: tuple[str, ...] = ()) -> DataFrame:
     """Window means with the reading count behind each row.
 

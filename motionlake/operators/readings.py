@@ -14,10 +14,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from motionlake.functions.json_text import decode_value, expand_once, parse_message
+from motionlake.functions.json_text import decode_value, expand_once, parse_json_variant, parse_message
 from motionlake.functions.timeconv import event_time, floor_div
-from motionlake.schema import CHANNELS
+from motionlake.schema import CHANNELS, MESSAGE_SCHEMA
 
 MESSAGE_TOPIC = "logs"
 
@@ -58,6 +59,25 @@ def parsed_records(records: DataFrame, topic: str = MESSAGE_TOPIC) -> DataFrame:
     )
 
 
+def parsed_with_relayed(records: DataFrame, topic: str = MESSAGE_TOPIC) -> DataFrame:
+    """:func:`parsed_records`, with the readings of relayed messages.
+
+    A message relayed as it was uploaded names its readings ``payload``. When
+    its ``sensors`` are missing or null, they are taken from there and
+    ``relayed`` is true. Only such messages are parsed a second time, to tell
+    missing ``sensors`` from unreadable ones.
+    """
+    schema = StructType([*MESSAGE_SCHEMA.fields, StructField("payload", MESSAGE_SCHEMA["sensors"].dataType)])
+    decoded = topic_records(records, topic).select(
+        "partition", "offset", F.col("timestamp").alias("arrival"), decode_value("value").alias("json")
+    )
+    parsed = expand_once(decoded, ["partition", "offset", "arrival", "json"], parse_message(F.col("json"), schema))
+    untyped = F.try_variant_get(parse_json_variant(F.col("json")), "$.sensors", "variant")
+    relayed = F.when(F.col("sensors").isNull() & F.col("payload").isNotNull(), untyped.isNull() | F.is_variant_null(untyped))
+    marked = expand_once(parsed, [c for c in parsed.columns if c != "json"], F.struct(F.coalesce(relayed, F.lit(False)).alias("relayed")))
+    return marked.withColumn("sensors", F.when(F.col("relayed"), F.col("payload")).otherwise(F.col("sensors"))).drop("payload")
+
+
 def parse_messages(records: DataFrame, topic: str = MESSAGE_TOPIC) -> DataFrame:
     """One row per record: the message ids, receive time and reading count.
 
@@ -82,10 +102,7 @@ def explode_readings(parsed: DataFrame) -> DataFrame:
     """
     return (
         parsed.select(
-            "partition",
-            "offset",
-            "arrival",
-            *_ID_COLUMNS,
+            *[c for c in parsed.columns if c not in ("timestamp", "sensors")],
             F.col("timestamp").alias("recording_timestamp"),
             F.posexplode_outer("sensors").alias("position", "sensor"),
         )
@@ -138,7 +155,16 @@ def readings(records: DataFrame, topic: str = MESSAGE_TOPIC) -> DataFrame:
     recording_timestamp, position, sensor_name, sensor_time``, the ten
     channels, ``sensor_accuracy`` and ``sensor_timestamp``.
     """
-    return with_event_time(flatten_channels(project_readings(explode_readings(parsed_records(records, topic)))))
+    return _flat(parsed_records(records, topic))
+
+
+def readings_with_relayed(records: DataFrame, topic: str = MESSAGE_TOPIC) -> DataFrame:
+    """:func:`readings` and those of relayed messages, told apart by ``relayed``."""
+    return _flat(parsed_with_relayed(records, topic))
+
+
+def _flat(parsed: DataFrame) -> DataFrame:
+    return with_event_time(flatten_channels(project_readings(explode_readings(parsed))))
 
 
 # Sensors matched to each accelerometer reading, with the channels copied.

@@ -12,7 +12,7 @@ from motionlake import session
 from motionlake.operators import ingest, metrics, readings
 from motionlake.schema import METRIC_COLUMNS, RAW_UPLOAD_SCHEMA
 from motionlake.sources import ingest_outputs, metric_store, topic, uploads
-from motionlake.sources.tables import METRIC_REVISIONS, RAW_UPLOADS, TOPIC_RECORDS, read_table, stream_path, table_path
+from motionlake.sources.tables import METRIC_REVISIONS, RAW_UPLOADS, TOPIC_RECORDS, read_table, stored, stream_path, table_path
 from motionlake.streaming import ingest_stream, metric_stream
 
 
@@ -61,6 +61,25 @@ def recompute_sensor_metrics(spark: SparkSession, data_dir: str, out: str | None
     return spark.read.parquet(path).select(*METRIC_COLUMNS)
 
 
+def backfill_relayed_readings(spark: SparkSession, data_dir: str, changelog: str | None = None) -> DataFrame:
+    """Correct the windows whose readings were relayed in a form that the
+    metric job cannot read, and list them with their corrected means.
+
+    The corrections go to the metric changelog at ``changelog`` under a batch
+    id of their own, above those of all micro-batches, so they are the newest
+    revision of their windows; a rerun replaces them. Without a changelog
+    there, one is first filled with the means of the ordinary readings.
+    """
+    session.prepare(spark)
+    records = read_table(spark, data_dir, TOPIC_RECORDS)
+    corrected = stored(metrics.backfilled_sensor_avg(readings.readings_with_relayed(records)), "backfilled-windows")
+    store = metric_store.ParquetChangelog(changelog or session.new_work_dir(spark, "sensor-metrics-backfilled"))
+    if not store.exists(spark):
+        store.write_batch(metrics.windowed_sensor_avg(readings.readings(records)), 0)
+    store.write_batch(corrected, metric_store.CORRECTIONS_BATCH)
+    return corrected
+
+
 def stream_ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ingest stream over the landing folder until drained; return
     the ingest log (one row per upload id)."""

@@ -10,7 +10,7 @@ from motionlake.operators import ingest, metrics, readings
 from motionlake.sources import topic
 from motionlake.sources import uploads as upload_source
 from motionlake.sources.ingest_outputs import IngestSink, read_outcomes
-from motionlake.sources.tables import RAW_UPLOADS, read_table
+from motionlake.sources.tables import RAW_UPLOADS, TOPIC_RECORDS, has_data, read_table, stored
 
 
 def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +110,22 @@ def uploads_to_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.windowed_sensor_avg(readings.readings(records))
 
 
+def republish_lost_uploads(spark: SparkSession, data_dir: str, republished: str | None = None) -> DataFrame:
+    """Publish accepted uploads that never reached the topic, and list them.
+
+    They go to the file-backed topic at ``republished`` (by default a new
+    one). What an earlier run published there counts as arrived, so a rerun
+    publishes nothing again.
+    """
+    path = republished or session.new_work_dir(spark, "republished")
+    records = read_table(spark, data_dir, TOPIC_RECORDS)
+    if has_data(spark, path):
+        records = records.unionByName(topic.file_topic_source(spark, path))
+    lost = stored(ingest.lost_messages(_uploads(spark, data_dir), records), "lost-uploads")
+    topic.publish_to_folder(spark, lost.select("value"), path)
+    return lost
+
+
 # Reference SQL (DuckDB) for the receive time text of each upload.
 RECEIVE_TIMESTAMP_SQL = """
 SELECT DISTINCT upload_id,

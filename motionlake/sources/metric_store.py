@@ -18,15 +18,21 @@ days a batch touched.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from motionlake.functions.timeconv import utc_day
 from motionlake.operators.serving import latest_revisions
-from motionlake.schema import REVISION_COLUMNS, REVISION_SCHEMA
+from motionlake.schema import CHARTED_SENSORS, REVISION_COLUMNS, REVISION_SCHEMA
 from motionlake.sources.tables import claim_table, has_data, mark_table, stored
 
+# Batch id of corrections to the changelog; no stream counts this far.
+CORRECTIONS_BATCH = 1 << 62
+
 
 class JdbcMetricTable:
     """A relational metric table reached over JDBC.
@@ -91,6 +97,19 @@ class JdbcMetricTable:
         df = spark.read.format("jdbc").options(**self.read_options()).load()
         return df if sensor_name is None else df.where(F.col("sensor_name") == F.lit(sensor_name))
 
+    def latest_rows_query(self, sensor_name: str, n: int = 10) -> str:
+        """SQL for the newest ``n`` rows of one sensor, sorted and cut by the database."""
+        name = sensor_name.replace("'", "''")
+        return (
+            f"SELECT {', '.join(REVISION_COLUMNS)} FROM {self.table} WHERE sensor_name = '{name}' "
+            f"ORDER BY enddate DESC, batch_id DESC LIMIT {n:d}"
+        )
+
+    def latest_rows(self, spark: SparkSession, names: Sequence[str] = CHARTED_SENSORS, n: int = 10) -> DataFrame:
+        """The newest ``n`` rows of each sensor; no other row leaves the database."""
+        reader = spark.read.format("jdbc").options(**{**self.properties, "url": self.url})
+        return reduce(DataFrame.unionByName, (reader.option("query", self.latest_rows_query(name, n)).load() for name in names))
+
 
 class ParquetChangelog:
     """The metric changelog as Parquet partitioned by ``batch_id``."""
