@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionlake import session
-from motionlake.operators import ingest, metrics, readings
+from motionlake.operators import erasure, ingest, metrics, readings
 from motionlake.schema import METRIC_COLUMNS, RAW_UPLOAD_SCHEMA
 from motionlake.sources import ingest_outputs, metric_store, topic, uploads
 from motionlake.sources.tables import METRIC_REVISIONS, RAW_UPLOADS, TOPIC_RECORDS, read_table, stored, stream_path, table_path
@@ -80,6 +80,24 @@ def backfill_relayed_readings(spark: SparkSession, data_dir: str, changelog: str
     return corrected
 
 
+def erase_device_data(
+    spark: SparkSession, data_dir: str, device: str = "d1c0ffee-7a11-4e5b-9c2d-00000000a11c", out: str | None = None
+) -> DataFrame:
+    """Write the landed uploads and the topic without the rows of one device,
+    and list the rows left out.
+
+    Both tables go to the data folder ``out`` (by default a new one), under
+    their own names; a rerun on that folder erases nothing.
+    """
+    session.prepare(spark)
+    landed, records = read_table(spark, data_dir, RAW_UPLOADS), read_table(spark, data_dir, TOPIC_RECORDS)
+    erased = stored(erasure.device_rows(landed, records, device), "erased-rows")
+    out = out or session.new_work_dir(spark, "erased")
+    for rows, name, key in ((landed, RAW_UPLOADS, erasure.UPLOAD_KEY), (records, TOPIC_RECORDS, erasure.RECORD_KEY)):
+        metric_store.replace_table(erasure.without_rows(rows, erased, name, key), table_path(out, name))
+    return erased
+
+
 def stream_ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ingest stream over the landing folder until drained; return
     the ingest log (one row per upload id)."""

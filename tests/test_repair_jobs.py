@@ -83,6 +83,29 @@ def test_relayed_readings_correct_their_windows(spark, sf001):
         store_queries.backfill_relayed_readings(spark, sf001, path)
 
 
+DEVICE = "d1c0ffee-7a11-4e5b-9c2d-00000000a11c"
+
+
+def test_erasing_a_device_leaves_all_other_rows(spark, sf001):
+    uploads, records = _rows(sf001, "raw_uploads"), _rows(sf001, "topic_records")
+    rows = [(("raw_uploads", u["upload_id"], None, None, None), u["body"]) for u in uploads]
+    rows += [(("topic_records", None, r["topic"], r["partition"], r["offset"]), brute.decode(r["value"])) for r in records]
+    owners = [(key, text or "", brute.parse(text)) for key, text in rows]
+    sessions = {m["sessionId"] for _, _, m in owners if (m["deviceId"] or "").lower() == DEVICE} - {None}
+    expected = {key for key, text, m in owners if DEVICE in text.lower() or (m["deviceId"] is None and m["sessionId"] in sessions)}
+    out = ml_session.new_work_dir(spark, "erase-test")
+    got = [tuple(row) for row in store_queries.erase_device_data(spark, sf001, DEVICE, out).collect()]
+    assert sorted(map(str, got)) == sorted(map(str, expected))
+    assert expected
+    kept = spark.read.parquet(os.path.join(out, "raw_uploads.parquet"))
+    assert sorted(r.upload_id for r in kept.collect()) == sorted(key[1] for key, _ in rows if key[1] is not None and key not in expected)
+    kept = spark.read.parquet(os.path.join(out, "topic_records.parquet"))
+    assert sorted((r.topic, r.partition, r.offset) for r in kept.collect()) == sorted(
+        key[2:] for key, _ in rows if key[0] == "topic_records" and key not in expected
+    )
+    assert store_queries.erase_device_data(spark, out, DEVICE).count() == 0
+
+
 def test_only_missing_sensors_are_taken_from_the_payload(spark):
     # Made up for the test.
     payload = '"payload":[{"name":"a","time":1,"values":{"x":%d}}]'
