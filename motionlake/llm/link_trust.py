@@ -20,8 +20,9 @@ RULES = (
     ("block", "net", "/es/"),
     ("block", "net", "/fr/"),
 )
-STEPS = 5
 DAMPING = 0.85
+# Scores are final when a step adds less than this to each of them.
+TOLERANCE = 1e-6
 # A host is blocked when its distrust exceeds its trust and this share of one seed's start value.
 LEAST_DISTRUST = 0.1
 
@@ -44,19 +45,23 @@ def matched_rule(host: Column, path: Column, rules: tuple = RULES) -> tuple[Colu
     return name, verdict
 
 
-def _spread(edges: DataFrame, seeds: DataFrame, steps: int, damping: float) -> DataFrame:
-    """Personalised PageRank from ``seeds`` (host, start) along ``edges`` (source, target, share)."""
-    score = seeds.select("host", F.col("start").alias("score"))
-    for _ in range(steps):
-        passed = edges.join(score, edges["source"] == score["host"]).select(
-            F.col("target").alias("host"), (F.col("share") * F.col("score") * damping).alias("score")
-        )
-        restart = seeds.select("host", (F.col("start") * (1 - damping)).alias("score"))
-        score = written(passed.unionByName(restart).groupBy("host").agg(F.sum("score").alias("score")), "host-scores")
-    return score
+def _spread(edges: DataFrame, seeds: DataFrame, tolerance: float, damping: float) -> DataFrame:
+    """Personalised PageRank from ``seeds`` (host, start) along ``edges`` (source, target, share).
 
-
-def judge_urls(pages: DataFrame, rules: tuple = RULES, steps: int = STEPS, damping: float = DAMPING, least: float = LEAST_DISTRUST) -> DataFrame:
+    Each step passes on what the one before it added, until that is below ``tolerance`` for every host.
+    """
+    start = F.col("start") * (1 - damping)
+    scores = seeds.select("host", start.alias("score"), start.alias("added"))
+    while True:
+        moved = F.col("share") * F.col("added") * damping
+        passed = edges.join(scores.where("added > 0"), F.col("source") == F.col("host")).select(F.col("target").alias("host"), moved.alias("score"), moved.alias("added"))
+        known = scores.select("host", "score", F.lit(0.0).alias("added"))
+        scores = written(passed.unionByName(known).groupBy("host").agg(F.sum("score").alias("score"), F.sum("added").alias("added")), "host-scores")
+        if (scores.agg(F.max("added")).first()[0] or 0.0) < tolerance:
+            return scores.select("host", "score")
+
+
+def judge_urls(pages: DataFrame, rules: tuple = RULES, tolerance: float = TOLERANCE, damping: float = DAMPING, least: float = LEAST_DISTRUST) -> DataFrame:
     """Judge every page by the longest rule for its URL, else by its host's links.
 
     ``pages`` needs a unique ``page_id``, a ``url`` and its ``html``. Returns
@@ -83,7 +88,7 @@ def judge_urls(pages: DataFrame, rules: tuple = RULES, steps: int = STEPS, dampi
     shares = [F.avg(F.when(F.col("rule_verdict") == kind, 1.0).otherwise(0.0)).alias(kind) for kind in ("allow", "block")]
     hosts = written(judged.where("host <> ''").groupBy("host").agg(*shares), "host-seeds")
     trust, distrust = (
-        _spread(written(edges, "host-edges"), hosts.where(F.col(kind) > 0).select("host", F.col(kind).alias("start")), steps, damping)
+        _spread(written(edges, "host-edges"), hosts.where(F.col(kind) > 0).select("host", F.col(kind).alias("start")), tolerance, damping)
         for edges, kind in ((forward, "allow"), (backward, "block"))
     )
     scores = hosts.select("host").join(trust.withColumnRenamed("score", "trust"), "host", "left").join(
