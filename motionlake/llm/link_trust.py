@@ -26,7 +26,7 @@ TOLERANCE = 1e-6
 # A host is blocked when its distrust exceeds its trust and this share of one seed's start value.
 LEAST_DISTRUST = 0.1
 
-_LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?([a-z][a-z0-9+.-]*://[^"'\s>]+)"""
+_LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?((?:[a-z][a-z0-9+.-]*:)?//[^"'\s>]+)"""
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -78,6 +78,8 @@ def judge_urls(pages: DataFrame, rules: tuple = RULES, tolerance: float = TOLERA
     judged = placed.select("page_id", "host", "path", rule.alias("rule"), verdict.alias("rule_verdict"))
 
     links = placed.select("host", F.explode(F.array_distinct(F.regexp_extract_all("html", F.lit(_LINK), F.lit(1)))).alias("_url"))
+    # A link that starts with // takes its page's scheme.
+    links = links.select("host", F.regexp_replace("_url", "^//", "http://").alias("_url"))
     links = links.select(F.col("host").alias("source"), host_and_path(F.col("_url"))[0].alias("target"))
     links = written(links.where("source <> target AND source <> '' AND target <> ''").groupBy("source", "target").agg(F.count("*").alias("n")), "host-links")
     out_links = links.groupBy("source").agg(F.sum("n").alias("total"))
