@@ -37,6 +37,14 @@ IMPLIED_ENDS = {
     "tr": (_ROWS, ("table",)),
     **{name: ((*_ROWS, "thead", "tbody", "tfoot", "caption", "colgroup"), ("table",)) for name in ("thead", "tbody", "tfoot")},
 }
+# Where in a table its parts belong; what else is open there ends.
+TABLE_PLACES = {
+    **{name: ("tr", "thead", "tbody", "tfoot", "table") for name in ("td", "th")},
+    "tr": ("thead", "tbody", "tfoot", "table"),
+    **{name: ("table",) for name in ("thead", "tbody", "tfoot", "caption", "colgroup")},
+}
+# Parts that hold only other parts: further text in them is shown before the table.
+FRAMES = frozenset("table thead tbody tfoot tr colgroup".split())
 # Elements that an open paragraph ends at.
 ENDS_PARAGRAPH = BLOCK - {"body", "html", "tr", "option", "caption", "legend", "summary"}
 
@@ -80,10 +88,30 @@ def parse(page: str) -> Element:
                 counts[element.name] -= 1
             del open_[found:]
 
+    def cut(at: int) -> None:
+        for element in open_[at:]:
+            counts[element.name] -= 1
+        del open_[at:]
+
+    # The part that the last text or element moved out of a table stood in.
+    moved_from = None
+
+    def add(node: str | Element) -> None:
+        """Put a node into the open element, or before the table if it is no part of one."""
+        nonlocal moved_from
+        inside = open_[-1]
+        if inside.name in FRAMES and counts.get("table") and not (isinstance(node, Element) and (node.name in TABLE_PLACES or node.name == "col")):
+            if isinstance(node, Element) or node.strip() or inside is moved_from:
+                table = next(i for i in range(len(open_) - 1, 0, -1) if open_[i].name == "table")
+                open_[table - 1].children[-1:-1] = [node] if inside is moved_from else [" ", node]
+                moved_from = inside
+                return
+        inside.children.append(node)
+
     at = 0
     while match := _MARKUP.search(page, at):
         if match.start() > at:
-            open_[-1].children.append(html.unescape(page[at : match.start()]))
+            add(html.unescape(page[at : match.start()]))
         at = match.end()
         if not match[2]:
             continue
@@ -97,7 +125,7 @@ def parse(page: str) -> Element:
                         counts[element.name] -= 1
                     del open_[last:]
             elif name in ("p", "br"):
-                open_[-1].children.append(Element(name, {}))
+                add(Element(name, {}))
             continue
         if name in ("html", "body"):
             if name == "body" and counts.get("head"):
@@ -110,8 +138,21 @@ def parse(page: str) -> Element:
             close(("p",), ("td", "th", "table", "button", "object"))
         if name in IMPLIED_ENDS:
             close(*IMPLIED_ENDS[name])
+        if counts.get("table"):
+            if name in TABLE_PLACES:
+                cut(next(i for i in range(len(open_) - 1, 0, -1) if open_[i].name in TABLE_PLACES[name]) + 1)
+                if name in ("td", "th") and open_[-1].name != "tr":
+                    row = Element("tr", {})
+                    open_[-1].children.append(row)
+                    open_.append(row)
+                    counts["tr"] = counts.get("tr", 0) + 1
+            elif open_[-1].name in FRAMES:
+                if name == "form":
+                    continue
+                if name == "table":
+                    cut(next(i for i in range(len(open_) - 1, 0, -1) if open_[i].name == "table"))
         element = Element(name, _attributes(match[3]) if match[3] else {})
-        open_[-1].children.append(element)
+        add(element)
         if name in RAW:
             end = re.compile(rf"</{name}(?=[\s/>])[^>]*>?", re.I).search(page, at)
             text = page[at : end.start() if end else len(page)]
@@ -121,7 +162,7 @@ def parse(page: str) -> Element:
             open_.append(element)
             counts[name] = counts.get(name, 0) + 1
     if at < len(page):
-        open_[-1].children.append(html.unescape(page[at:]))
+        add(html.unescape(page[at:]))
     return root
 
 
