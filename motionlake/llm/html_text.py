@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is text up to their own end tag.
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
-HIDDEN = frozenset("head script style template noembed noframes iframe object audio video canvas datalist svg math title".split())
+HIDDEN = frozenset("head script style template noembed noframes iframe object audio video canvas datalist title".split())
+# Parts of drawings and formulas that are not shown.
+UNSEEN = frozenset("annotation annotation-xml defs desc metadata".split())
 BLOCK = frozenset(
     "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre section summary table tr ul caption".split()
@@ -153,6 +155,11 @@ def parse(page: str) -> Element:
                     cut(next(i for i in range(len(open_) - 1, 0, -1) if open_[i].name == "table"))
         element = Element(name, _attributes(match[3]) if match[3] else {})
         add(element)
+        if name in ("svg", "math") or counts.get("svg") or counts.get("math"):
+            if name in UNSEEN:
+                element.attributes["hidden"] = ""
+            if match[3].endswith("/"):
+                continue
         if name in RAW:
             end = re.compile(rf"</{name}(?=[\s/>])[^>]*>?", re.I).search(page, at)
             text = page[at : end.start() if end else len(page)]
@@ -292,6 +299,10 @@ def render(root: Element) -> str:
             todo.append(lambda indent=indent: setattr(out, "indent", indent))
         elif name in ("td", "th"):
             out.space = True
+        elif name == "text" or name == "tspan" and "x" in node.attributes:
+            # Labels of a drawing stand apart.
+            out.space = True
+            todo.append(lambda: setattr(out, "space", True))
         keep_space = keep_space or name in ("pre", "textarea", "xmp")
         todo.extend((child, keep_space, lists) for child in reversed(node.children))
     return out.result()
