@@ -1,7 +1,7 @@
-"""Corpus jobs over the landed ``documents`` and ``pages`` tables of a folder.
+"""Corpus jobs over the landed ``documents``, ``pages`` and ``embeddings`` tables of a folder.
 
 Each function takes (spark, data_dir), works on the whole table and returns
-one row per document, page, piece or sequence.
+one row per document, page, vector, piece or sequence.
 """
 
 from __future__ import annotations
@@ -13,12 +13,14 @@ from motionlake.llm import (
     exact_dedup,
     html_text,
     link_trust,
+    mixing,
     order_minhash,
     packing,
     passage_dedup,
     repetition_rules,
     suffix_dedup,
     training_order,
+    vector_codes,
 )
 from motionlake.sources.tables import read_table
 
@@ -72,3 +74,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that are equal but for white space."""
     return exact_dedup.exact_groups(read_table(spark, data_dir, "documents"))
+
+
+def vector_compression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A short code for every embedding vector."""
+    return vector_codes.compress_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document a weighted mixture of all sources takes."""
+    return mixing.mix_sources(read_table(spark, data_dir, "documents"))
