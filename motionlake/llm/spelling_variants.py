@@ -5,14 +5,11 @@ of variable length. Grams that begin at many places of the vocabulary make up
 a dictionary; a word is decomposed into its shortest grams that are not in it,
 so common beginnings and endings give longer grams, and no list of the index is
 long. Whether a gram is one of a word depends on the gram's letters alone, so
-an edit affects just the grams that span it. Taking the worst place for an edit
-gives each word the number of grams that a neighbour must share with it. Only
-its rarest grams are then indexed, as many as make sure that one is shared, and
-words that meet in a list are compared.
-
-A word whose grams can all be affected by one edit may share none with a
-neighbour. Such words are decomposed again into shorter grams, until each is
-sure to keep one.
+an edit affects just the grams that span it. The number of affected grams is
+bounded for each word by keeping its grams to half its length: two of them then
+lie side by side, and an edit affects at most one. Each word thus merges the
+lists of its two rarest grams that do not overlap, and words that meet there
+are compared.
 """
 
 from __future__ import annotations
@@ -23,7 +20,7 @@ from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motionlake.llm.scratch import written
@@ -34,8 +31,8 @@ SHORTEST_WORD = 5
 FEWEST_USES = 3
 # How many times as often as a word its right form is used at least.
 FORM_RATIO = 2
-# Longest grams at each decomposition. With three letters and five-letter words, one edit leaves a gram.
-GRAM_LENGTHS = (7, 4, 3)
+# Letters of the longest grams, even if they are common.
+LONGEST_GRAM = 6
 # A gram is common if it begins at this share of all places in the vocabulary, and at this many at least.
 # The share bounds the dictionary to as many grams of each length as it has parts.
 COMMON_SHARE = 1 / 100_000
@@ -66,10 +63,6 @@ def _counts(found: Counter[str], shortest: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array([found[word] for word in words], pa.int64())], names=["word", "n"])
 
 
-def _framed(word: str) -> str:
-    return f"^{word}$"
-
-
 def common_grams(words: DataFrame, longest: int) -> dict[str, int]:
     """Grams of 2 to ``longest`` letters that begin at many places of the vocabulary, with how many."""
     framed = F.concat(F.lit("^"), "word", F.lit("$"))
@@ -99,65 +92,76 @@ def variable_grams(word: str, common: dict[str, int], longest: int) -> list[tupl
     return found
 
 
-def kept_grams(word: str, grams: list[tuple[int, int]]) -> int:
-    """The least number of different grams that an edit of one letter leaves, wherever it falls."""
-    return min(len({word[begin:end] for begin, end in grams if not begin <= at < end}) for at in range(1, len(word) - 1))
+def gram_limit(length: int) -> int:
+    """Letters of the longest grams of a word: half of it, with the marks at both ends."""
+    return min(LONGEST_GRAM, (length + 2) // 2)
 
 
-POSTING_SCHEMA = "gram string, left int, right int, word string, n long, kept int"
+def merged_grams(word: str, grams: list[tuple[int, int]], common: dict[str, int]) -> list[tuple[int, int]]:
+    """The two grams with the shortest lists that do not overlap, so that an edit of one letter leaves one of them."""
 
+    def places(gram: str) -> int:
+        return common.get(gram) or min(common.get(gram[:-1], COMMON_PLACES), common.get(gram[1:], COMMON_PLACES))
 
-def index_entries(words: DataFrame, common: dict[str, int], longest: int) -> DataFrame:
-    """The rarest grams of each word, as many as a neighbour is sure to share one of.
+    sizes = [places(word[begin:end]) for begin, end in grams]
+    best, left, before = None, 0, 0
+    for i, (begin, _) in enumerate(grams):
+        while grams[before][1] <= begin:
+            left = min(left, before, key=sizes.__getitem__)
+            before += 1
+        if before and (best is None or sizes[left] + sizes[i] < best[0]):
+            best = sizes[left] + sizes[i], grams[left], grams[i]
+    return list(best[1:])
 
-    ``left`` and ``right`` are the gram's distances from both ends of the word,
-    and ``kept`` is the number of grams that any neighbour shares.
-    """
 
-    def rarity(gram: str) -> tuple[int, str]:
-        return min(common.get(gram[:-1], 0), common.get(gram[1:], 0)), gram
+ENTRY_SCHEMA = "merges boolean, longest int, gram string, left int, length int, word string, n long"
+
+
+def index_entries(words: DataFrame, common: dict[str, int]) -> DataFrame:
+    """Where the grams of each word lie, and which lists it merges.
+
+    An entry is found by its gram, the gram's distance from the word's start,
+    the word's length and the limit of gram lengths. A word is listed under its
+    own limit and that of words one letter shorter. It merges (``merges``) the
+    lists of words of its own length and of those one letter longer, where the
+    new letter stands behind the gram or before it.
+    """
 
     def decompose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for word, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                text = _framed(word)
-                grams = variable_grams(text, common, longest)
-                kept = kept_grams(text, grams)
-                different = sorted({text[begin:end] for begin, end in grams}, key=rarity)
-                indexed = set(different[: len(different) - max(kept, 1) + 1])
-                rows += [(text[b:e], b, len(text) - e, word, n, kept) for b, e in grams if text[b:e] in indexed]
-                if not grams:
-                    rows.append((None, 0, 0, word, n, 0))
-            columns = zip(*rows) if rows else [[]] * 6
-            types = (pa.string(), pa.int32(), pa.int32(), pa.string(), pa.int64(), pa.int32())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["gram", "left", "right", "word", "n", "kept"])
-
-    return words.select("word", "n").mapInArrow(decompose, POSTING_SCHEMA)
+                text, length = f"^{word}$", len(word)
+                own = gram_limit(length)
+                for longest in {own, gram_limit(length - 1)}:
+                    grams = variable_grams(text, common, longest)
+                    rows += [(False, longest, text[begin:end], begin, length, word, n) for begin, end in grams]
+                    if longest == own:
+                        for begin, end in merged_grams(text, grams, common):
+                            for moved, longer in ((0, 0), (0, 1), (1, 1)):
+                                rows.append((True, longest, text[begin:end], begin + moved, length + longer, word, n))
+            columns = zip(*rows) if rows else [[]] * 7
+            types = (pa.bool_(), pa.int32(), pa.string(), pa.int32(), pa.int32(), pa.string(), pa.int64())
+            names = ["merges", "longest", "gram", "left", "length", "word", "n"]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
+
+    return words.select("word", "n").mapInArrow(decompose, ENTRY_SCHEMA)
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """Pairs of different words that one inserted, deleted or replaced letter turns into each other.
 
     ``words`` has different words of five letters or more, and n. Returns each
-    pair once: a, a_n, b and b_n, with a before b.
+    pair once: a, a_n, b and b_n.
     """
-    common = common_grams(words, max(GRAM_LENGTHS) - 1)
-    pairs = []
-    for longest in GRAM_LENGTHS:
-        entries = written(index_entries(words, common, longest), "gram-index")
-        a, b = entries.alias("a"), entries.alias("b")
-        # An edit lies on one side of a shared gram, so its distance from the other end is the same.
-        met = (
-            (F.col("a.gram") == F.col("b.gram"))
-            & (F.col("a.word") < F.col("b.word"))
-            & ((F.col("a.left") == F.col("b.left")) | (F.col("a.right") == F.col("b.right")))
-            & (F.abs(F.length("a.word") - F.length("b.word")) <= 1)
-            & (F.levenshtein("a.word", "b.word", 1) == 1)
-        )
-        pairs.append(a.join(b, met).select(F.col("a.word").alias("a"), F.col("a.n").alias("a_n"), F.col("b.word").alias("b"), F.col("b.n").alias("b_n")))
-        words = entries.where("kept = 0").select("word", "n").distinct()
-    return reduce(DataFrame.unionByName, pairs).distinct()
+    entries = written(index_entries(words, common_grams(words, LONGEST_GRAM)), "gram-index")
+    key = ["longest", "gram", "left", "length"]
+    merging = entries.where("merges").select(*key, F.col("word").alias("a"), F.col("n").alias("a_n"))
+    listed = entries.where("NOT merges").select(*key, F.col("word").alias("b"), F.col("n").alias("b_n"))
+    # Words of equal length find each other from both sides; one is enough.
+    once = (F.length("a") < F.length("b")) | (F.col("a") < F.col("b"))
+    met = reduce(Column.__and__, (merging[name] == listed[name] for name in key)) & once & (F.levenshtein("a", "b", 1) == 1)
+    return merging.join(listed, met).select("a", "a_n", "b", "b_n").distinct()
 
 
 def _roots(forms: DataFrame) -> DataFrame:
