@@ -22,17 +22,12 @@ from pyspark.sql import functions as F
 
 from motionlake.llm.scratch import written
 from motionlake.llm.shared_pieces import covered, list_column, piece_table, repeated_windows, window_table, with_pieces, with_spans
-from motionlake.llm.text_arrays import Texts, Words, text_slices, words
+from motionlake.llm.text_arrays import Texts, Words, text_slices, word_symbols, words
 
 WIDTH = 50
 GRAM = 20
 
 
-def _word_symbols(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    found = words(texts)
-    return found.hashes, found.first
-
-
 def repeated_passages(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """Windows of ``width`` words that also start in a document with a smaller ``doc_id``.
 
@@ -41,7 +36,7 @@ def repeated_passages(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     other columns are ignored. Null and short texts have no windows.
     """
     gram = max(1, min(GRAM, width // 2))
-    pieces = written(piece_table(docs, _word_symbols, width, gram), "passage-pieces")
+    pieces = written(piece_table(docs, word_symbols, width, gram), "passage-pieces")
     shared = (
         pieces.groupBy("anchor")
         .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), (F.min("content") != F.max("content")).alias("branches"))
@@ -52,7 +47,7 @@ def repeated_passages(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     paths = shared.groupBy("anchor", "content").agg(F.min("doc_id").alias("source"))
     traced = shared.join(written(paths, "paths"), ["anchor", "content"])
     copied = traced.where("doc_id > source").select("doc_id", "start", "windows")
-    edges = written(window_table(with_pieces(docs, traced.where("branches AND doc_id = source")), _word_symbols, width), "passage-edges")
+    edges = written(window_table(with_pieces(docs, traced.where("branches AND doc_id = source")), word_symbols, width), "passage-edges")
     opened = repeated_windows(edges, F.min("doc_id").alias("source"), F.col("source") < F.col("doc_id"))
     return copied.unionByName(opened)
 

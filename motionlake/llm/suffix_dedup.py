@@ -1,4 +1,4 @@
-"""Removal of every byte that lies in a long string found more than once.
+"""Removal of long strings found more than once, and of passages that an earlier text has.
 
 Texts are cut into pieces whose equal windows share an anchor. Pieces found
 whole in several places are combined first. Where different pieces share an
@@ -6,7 +6,8 @@ anchor, they are indexed together, block by block: suffixes are sorted, and
 from their Burrows-Wheeler transform common prefixes are derived breadth
 first. Intervals of suffixes with a common prefix are extended backwards one
 symbol a round, so prefix lengths come out in rising order, and the search
-ends at the length that counts as a repeat.
+ends at the length that counts as a repeat. Strings are counted in bytes,
+passages in words.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from motionlake.llm.scratch import written
 from motionlake.llm.shared_pieces import covered, list_column, piece_table, repeated_windows, window_table, with_pieces, with_spans
 from motionlake.llm.suffix_order import split_groups, unsettled
-from motionlake.llm.text_arrays import Texts, byte_symbols, text_slices
+from motionlake.llm.text_arrays import Texts, byte_symbols, text_slices, word_symbols, words
 
 WIDTH = 400
 # Bytes indexed at once, and the number of different pieces under one anchor
@@ -36,18 +37,20 @@ def _byte_symbols(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return byte_symbols(texts), texts.offsets
 
 
-def repeated_starts(data: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
-    """Positions whose next ``length`` bytes occur at another position too.
+def repeated_starts(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions whose next ``length`` symbols occur at another position too.
 
-    ``ends`` holds where each piece in ``data`` ends; strings never cross an
-    end. The transform's symbols are the longest strings of up to 8 bytes that
-    divide ``length``, so that few rounds reach it. At most 2**21 bytes.
+    Returns them in rising order, each with a number that equal strings share.
+    ``data`` holds bytes, or other symbols as numbers from 0 on. ``ends`` holds
+    where each piece in it ends; strings never cross an end. The transform's
+    symbols are the longest strings of up to 8 bytes that divide ``length``, so
+    that few rounds reach it. At most 2**21 symbols.
     """
     # A spare place after each piece ends every suffix within its own piece.
     data, ends = np.insert(data, ends, 0), ends + np.arange(len(ends))
     sizes = np.diff(np.r_[-1, ends])
     n = len(data)
-    step = next(s for s in (8, 7, 6, 5, 4, 3, 2, 1) if length % s == 0)
+    step = next(s for s in (8, 7, 6, 5, 4, 3, 2, 1) if length % s == 0) if data.dtype == np.uint8 else 1
     rounds = length // step
     here = np.arange(n)
     end = np.repeat(ends, sizes)
@@ -98,9 +101,11 @@ def repeated_starts(data: np.ndarray, ends: np.ndarray, length: int) -> np.ndarr
         first, last = first[fresh], last[fresh]
         shared[last + 1] = prefix
     alike = shared == rounds
-    found = order[alike[:-1] | alike[1:]]
-    found = np.sort(found[found + length <= end[found]])
-    return found - np.searchsorted(ends, found)
+    repeated = np.flatnonzero(alike[:-1] | alike[1:])
+    found, same = order[repeated], np.cumsum(~alike[:-1])[repeated]
+    rising = np.argsort(found)
+    rising = rising[(found + length <= end[found])[rising]]
+    return found[rising] - np.searchsorted(ends, found[rising]), same[rising]
 
 
 def _runs(rows: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -109,15 +114,18 @@ def _runs(rows: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, np.diff(np.r_[first, len(at)])
 
 
-def repeated_strings(docs: DataFrame, width: int = WIDTH) -> DataFrame:
+def repeated_strings(docs: DataFrame, width: int = WIDTH, passages: bool = False) -> DataFrame:
     """Strings of ``width`` bytes that start in more than one place, in any document.
 
-    Returns doc_id, start (byte position) and windows (how many consecutive
-    strings from there). ``docs`` needs a unique ``doc_id`` and a ``text``;
-    other columns are ignored. Null and short texts hold no such string.
+    With ``passages``, strings are of ``width`` words instead, and only those
+    count that also start in a document with a smaller ``doc_id``. Returns
+    doc_id, start (position of the first byte or word) and windows (how many
+    consecutive strings from there). ``docs`` needs a unique ``doc_id`` and a
+    ``text``; other columns are ignored. Null and short texts hold no such string.
     """
     gram = max(1, width // 2)
-    pieces = written(piece_table(docs, _byte_symbols, width, gram), "string-pieces")
+    symbols_of = word_symbols if passages else _byte_symbols
+    pieces = written(piece_table(docs, symbols_of, width, gram), "string-pieces")
     common = (
         pieces.groupBy("anchor")
         .agg(F.count("*").alias("places"), (F.min("content") != F.max("content")).alias("differ"))
@@ -129,34 +137,41 @@ def repeated_strings(docs: DataFrame, width: int = WIDTH) -> DataFrame:
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "windows")).alias("source")
     )
     contents = written(contents, "piece-contents")
-    whole = shared.join(contents.where("copies > 1").select("anchor", "content"), ["anchor", "content"])
+    copied = contents.where("copies > 1").select("anchor", "content", F.col("source.doc_id").alias("first_doc"))
+    whole = shared.join(copied, ["anchor", "content"]).where("doc_id > first_doc" if passages else "true")
     # One copy of every piece goes to the index, under anchors where pieces differ.
     kinds = contents.where("differ").groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("copies").alias("fewest"))
-    kinds = written(kinds.where("fewest = 1"), "piece-kinds")
+    kinds = written(kinds.where("kinds > 1" if passages else "fewest = 1"), "piece-kinds")
     sources = contents.where("differ").join(kinds, "anchor").select("source.*", "anchor", "kinds")
     sources = written(sources, "string-sources")
-    few = _piece_texts(with_pieces(docs, sources.where(f"kinds <= {BLOCK_PIECES}")), width)
-    indexed = few.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_index_blocks(width), "doc_id long, start long, windows int")
-    many = written(window_table(with_pieces(docs, sources.where(f"kinds > {BLOCK_PIECES}")), _byte_symbols, width), "string-windows")
-    counted = repeated_windows(many, F.count("*").alias("places"), F.col("places") > 1)
+    few = _piece_texts(with_pieces(docs, sources.where(f"kinds <= {BLOCK_PIECES}")), width, passages)
+    indexed = few.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_index_blocks(width, passages), "doc_id long, start long, windows int")
+    many = written(window_table(with_pieces(docs, sources.where(f"kinds > {BLOCK_PIECES}")), symbols_of, width), "string-windows")
+    if passages:
+        counted = repeated_windows(many, F.min("doc_id").alias("first_doc"), F.col("doc_id") > F.col("first_doc"))
+    else:
+        counted = repeated_windows(many, F.count("*").alias("places"), F.col("places") > 1)
     return whole.select("doc_id", "start", "windows").unionByName(indexed).unionByName(counted)
 
 
-def _piece_texts(located: DataFrame, width: int) -> DataFrame:
+def _piece_texts(located: DataFrame, width: int, passages: bool) -> DataFrame:
+    """The bytes of each piece, or the 64-bit hashes of its words."""
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             row, start, windows, anchor = list_column(batch.column(2), "start", "windows", "anchor")
             for texts in text_slices(batch.column(1)):
                 lo, hi = np.searchsorted(row, [texts.first_row, texts.first_row + len(texts)])
-                begin = texts.offsets[row[lo:hi] - texts.first_row] + start[lo:hi]
-                data = texts.data.tobytes()
+                symbols, first = word_symbols(texts) if passages else (texts.data, texts.offsets)
+                size, data = symbols.itemsize, symbols.tobytes()
+                begin = first[row[lo:hi] - texts.first_row] + start[lo:hi]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(anchor[lo:hi], pa.int64()),
                         pa.array(ids[row[lo:hi]], pa.int64()),
                         pa.array(start[lo:hi], pa.int64()),
-                        pa.array([data[a:b] for a, b in zip(begin, begin + windows[lo:hi] - 1 + width)], pa.binary()),
+                        pa.array([data[a:b] for a, b in zip(size * begin, size * (begin + windows[lo:hi] - 1 + width))], pa.binary()),
                     ],
                     names=["anchor", "doc_id", "start", "piece"],
                 )
@@ -164,19 +179,27 @@ def _piece_texts(located: DataFrame, width: int) -> DataFrame:
     return located.mapInArrow(cut, "anchor long, doc_id long, start long, piece binary")
 
 
-def _index_blocks(width: int):
+def _index_blocks(width: int, passages: bool):
     """Index sorted pieces in blocks that hold all pieces of their anchors."""
 
     def index(table: pa.Table) -> pa.RecordBatch:
         column = table["piece"].combine_chunks().cast(pa.large_binary())
         texts = next(text_slices(column, 2**62))
-        at = repeated_starts(texts.data, texts.offsets[1:], width)
-        row = np.searchsorted(texts.offsets, at, "right") - 1
+        symbols, offsets, docs = texts.data, texts.offsets, table["doc_id"].to_numpy()
+        if passages:
+            symbols, offsets = np.unique(symbols.view(np.int64), return_inverse=True)[1], offsets // 8
+        at, same = repeated_starts(symbols, offsets[1:], width)
+        row = np.searchsorted(offsets, at, "right") - 1
+        if passages and len(at):
+            first_doc = np.full(same.max() + 1, np.iinfo(np.int64).max)
+            np.minimum.at(first_doc, same, docs[row])
+            later = docs[row] > first_doc[same]
+            at, row = at[later], row[later]
         first, count = _runs(row, at)
         row, at = row[first], at[first]
-        start = table["start"].to_numpy()[row] + at - texts.offsets[row]
+        start = table["start"].to_numpy()[row] + at - offsets[row]
         return pa.RecordBatch.from_arrays(
-            [pa.array(table["doc_id"].to_numpy()[row]), pa.array(start), pa.array(count, pa.int32())], names=["doc_id", "start", "windows"]
+            [pa.array(docs[row]), pa.array(start), pa.array(count, pa.int32())], names=["doc_id", "start", "windows"]
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -248,3 +271,44 @@ def remove_repeated_strings(docs: DataFrame, width: int = WIDTH) -> DataFrame:
                 )
 
     return rows.mapInArrow(take, schema)
+
+
+PASSAGE_WORDS = 50
+
+
+def cut_repeated_passages(docs: DataFrame, width: int = PASSAGE_WORDS) -> DataFrame:
+    """Take passages of ``width`` words or more out of all documents but the first that has them.
+
+    Returns one row per document: doc_id, kept_text and the other columns of
+    ``docs`` in a struct ``others``. Everything from a passage's first word to
+    its last goes; all other words, line breaks and white space stay as they
+    are. The first document is the one of smallest ``doc_id``; passages that
+    repeat only within one document stay. A null text stays null.
+    """
+    rows = with_spans(docs, repeated_strings(docs, width, passages=True))
+    schema = StructType([StructField("doc_id", LongType()), StructField("kept_text", StringType()), StructField("others", rows.schema["others"].dataType)])
+
+    def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, start, windows = list_column(batch.column(2), "start", "windows")
+            missing = batch.column(1).is_null().to_numpy(zero_copy_only=False)
+            for texts in text_slices(batch.column(1)):
+                found = words(texts)
+                lo, hi = np.searchsorted(row, [texts.first_row, texts.first_row + len(texts)])
+                first, last = found.first[row[lo:hi] - texts.first_row] + start[lo:hi], windows[lo:hi] + width - 2
+                depth = np.zeros(len(texts.data) + 1, np.int32)
+                np.add.at(depth, found.start[first], 1)
+                np.add.at(depth, found.end[first + last], -1)
+                removed = np.cumsum(depth[:-1]) > 0
+                data, offsets = texts.data[~removed].tobytes(), texts.offsets - np.r_[0, np.cumsum(removed)][texts.offsets]
+                parts = [None if none else data[a:b] for a, b, none in zip(offsets[:-1], offsets[1:], missing[texts.first_row :])]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column(0).slice(texts.first_row, len(texts)),
+                        pa.array([None if part is None else part.decode("utf-8", "replace") for part in parts], pa.string()),
+                        batch.column(3).slice(texts.first_row, len(texts)),
+                    ],
+                    names=schema.names,
+                )
+
+    return rows.mapInArrow(take, schema)

@@ -133,6 +133,12 @@ def words(texts: Texts) -> Words:
     return Words(start, end, RunHash(byte_symbols(texts)).runs(start, end), np.searchsorted(start, texts.offsets))
 
 
+def word_symbols(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word, and where each text's words begin."""
+    found = words(texts)
+    return found.hashes, found.first
+
+
 def signed(hashes: np.ndarray) -> np.ndarray:
     """Hashes as Spark's signed longs."""
     return hashes.view(np.int64)
