@@ -15,7 +15,7 @@ from motionlake.llm.order_minhash import near_duplicates
 from motionlake.llm.packing import pack_texts
 from motionlake.llm.repetition_rules import judge_repetition
 from motionlake.llm.scratch import written
-from motionlake.llm.suffix_dedup import remove_repeated_strings
+from motionlake.llm.suffix_dedup import cut_repeated_passages
 from motionlake.sources.tables import read_table
 
 
@@ -39,9 +39,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     return _without(docs, near_duplicates(docs).where("doc_id <> class_id"))
 
 
-def cut_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take strings of 400 bytes that occur more than once out of the texts."""
-    cleaned = remove_repeated_strings(docs)
+def cut_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Take passages of 50 words or more out of all texts but the first that has them."""
+    cleaned = cut_repeated_passages(docs)
     values = {"doc_id": F.col("doc_id"), "text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}
     return cleaned.select(*(values.get(name, F.col("others")[name]).alias(name) for name in docs.columns))
 
@@ -55,7 +55,7 @@ STAGES = [
     ("quality rules", drop_repetitive),
     ("exact dedup", drop_exact_copies),
     ("near dedup", drop_near_copies),
-    ("repeated strings", cut_repeated_strings),
+    ("repeated passages", cut_passages),
     ("packing", pack),
 ]
 
