@@ -21,7 +21,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from motionlake import session
 from motionlake.operators import metrics, readings, serving
@@ -29,6 +29,7 @@ from motionlake.schema import RAW_UPLOAD_SCHEMA
 from motionlake.sources import ingest_outputs, metric_store, topic
 from motionlake.sources.tables import claim_table, mark_table, stream_path
 from motionlake.streaming import ingest_stream, metric_stream
+from motionlake.streaming.live_dashboard import LiveDashboard
 
 
 def _records(spark: SparkSession, args: argparse.Namespace, streaming: bool):
@@ -51,7 +52,7 @@ def metric_stream_command(spark: SparkSession, args: argparse.Namespace) -> None
         store = metric_store.ParquetChangelog(args.store)
     query = metric_stream.start_metric_stream(
         _records(spark, args, streaming=True),
-        metric_stream.MicrobatchSink(store, current_path=args.current),
+        metric_stream.MicrobatchSink(store, args.current, LiveDashboard(args.live) if args.live else None),
         checkpoint=args.checkpoint,
         watermark=args.watermark,
         available_now=args.once,
@@ -81,6 +82,9 @@ def recompute_command(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def dashboard_command(spark: SparkSession, args: argparse.Namespace) -> None:
+    if args.live:
+        _write_view(spark, LiveDashboard(args.live).series(spark), args.out)
+        return
     table = metric_store.JdbcMetricTable(args.jdbc_url, args.jdbc_table) if args.jdbc_url else metric_store.ParquetChangelog(args.store)
     if args.final:
         view = serving.chart_series_latest_windows(table.scan(spark))
@@ -88,9 +92,13 @@ def dashboard_command(spark: SparkSession, args: argparse.Namespace) -> None:
         view = serving.chart_series(table.latest_rows(spark))
     else:
         view = serving.dashboard_refresh(table.scan(spark))
-    claim_table(spark, args.out)
-    view.write.mode("overwrite").parquet(args.out)
-    mark_table(spark, args.out)
+    _write_view(spark, view, args.out)
+
+
+def _write_view(spark: SparkSession, view: DataFrame, out: str) -> None:
+    claim_table(spark, out)
+    view.write.mode("overwrite").parquet(out)
+    mark_table(spark, out)
 
 
 def parser() -> argparse.ArgumentParser:
@@ -113,6 +121,7 @@ def parser() -> argparse.ArgumentParser:
     m.add_argument("--jdbc-url")
     m.add_argument("--jdbc-table", default="sensor_metrics")
     m.add_argument("--current", help="also keep the keyed current-metrics table here")
+    m.add_argument("--live", help="also keep the small table of newest rows here, for the dashboard command")
     m.add_argument("--checkpoint", required=True)
     m.add_argument("--watermark", default=None)
     m.add_argument("--trigger", default=None, help="processing-time trigger such as '10 seconds'")
@@ -142,6 +151,7 @@ def parser() -> argparse.ArgumentParser:
     d.add_argument("--store", help="Parquet changelog folder")
     d.add_argument("--jdbc-url", help="read the newest rows from a relational table instead")
     d.add_argument("--jdbc-table", default="sensor_metrics")
+    d.add_argument("--live", help="read the newest rows that the metric stream keeps here, instead of the changelog")
     d.add_argument("--out", required=True)
     d.add_argument("--final", action="store_true", help="ten newest windows with final means")
     d.set_defaults(run=dashboard_command)

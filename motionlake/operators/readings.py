@@ -78,6 +78,16 @@ def parsed_with_relayed(records: DataFrame, topic: str = MESSAGE_TOPIC) -> DataF
     return marked.withColumn("sensors", F.when(F.col("relayed"), F.col("payload")).otherwise(F.col("sensors"))).drop("payload")
 
 
+def repaired_messages(records: DataFrame, topic: str = MESSAGE_TOPIC) -> DataFrame:
+    """Relayed messages written anew, with their readings named as the metric job reads them.
+
+    Returns ``from_partition`` and ``from_offset`` of the record and the message's ``value``.
+    """
+    relayed = parsed_with_relayed(records, topic).where("relayed")
+    message = F.to_json(F.struct(*_ID_COLUMNS, "timestamp", "sensors"), {"ignoreNullFields": "false"})
+    return relayed.select(F.col("partition").alias("from_partition"), F.col("offset").alias("from_offset"), message.alias("value"))
+
+
 def parse_messages(records: DataFrame, topic: str = MESSAGE_TOPIC) -> DataFrame:
     """One row per record: the message ids, receive time and reading count.
 

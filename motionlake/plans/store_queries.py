@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from motionlake import session
 from motionlake.operators import erasure, ingest, metrics, readings
-from motionlake.schema import METRIC_COLUMNS, RAW_UPLOAD_SCHEMA
+from motionlake.schema import METRIC_COLUMNS, RAW_UPLOAD_SCHEMA, REVISION_SCHEMA
 from motionlake.sources import ingest_outputs, metric_store, topic, uploads
 from motionlake.sources.tables import METRIC_REVISIONS, RAW_UPLOADS, TOPIC_RECORDS, read_table, stored, stream_path, table_path
-from motionlake.streaming import ingest_stream, metric_stream
+from motionlake.streaming import backlog, ingest_stream, live_dashboard, metric_stream
 
 
 def stream_sensor_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,25 +61,51 @@ def recompute_sensor_metrics(spark: SparkSession, data_dir: str, out: str | None
     return spark.read.parquet(path).select(*METRIC_COLUMNS)
 
 
-def backfill_relayed_readings(spark: SparkSession, data_dir: str, changelog: str | None = None) -> DataFrame:
-    """Correct the windows whose readings were relayed in a form that the
-    metric job cannot read, and list them with their corrected means.
-
-    The corrections go to the metric changelog at ``changelog`` under a batch
-    id of their own, above those of all micro-batches, so they are the newest
-    revision of their windows; a rerun replaces them. Without a changelog
-    there, one is first filled with the means of the ordinary readings.
+def correct_relayed_windows(
+    spark: SparkSession, records: DataFrame, store: metric_store.ParquetChangelog, topic_path: str | None = None
+) -> DataFrame:
+    """Correct the windows in ``store`` whose readings were relayed in a form
+    that the metric job cannot read, and list them with their corrected means.
+
+    The corrections are newer than all revisions stored so far, and older than
+    those that a stream writes later; a rerun replaces them. A stream keeps its
+    own running means, which lack the recovered readings. With ``topic_path``,
+    the file-backed topic that it reads, their messages are therefore put there
+    once more in the right form: the stream takes them in when it goes on.
     """
-    session.prepare(spark)
-    records = read_table(spark, data_dir, TOPIC_RECORDS)
+    if topic_path:
+        repairs = topic.published_batches(spark, topic_path, "repaired-")
+        if repairs:
+            # The last repair may have stopped before all its messages were published.
+            topic.publish_once(spark, readings.repaired_messages(records), topic_path, repairs[-1])
+        repaired = topic.published_from(spark, topic_path, "from_partition int, from_offset long", "repaired-")
+        done = repaired.select(F.col("from_partition").alias("partition"), F.col("from_offset").alias("offset"))
+        records = records.join(stored(done, "repaired-records"), ["partition", "offset"], "left_anti")
     corrected = stored(metrics.backfilled_sensor_avg(readings.readings_with_relayed(records)), "backfilled-windows")
-    store = metric_store.ParquetChangelog(changelog or session.new_work_dir(spark, "sensor-metrics-backfilled"))
     if not store.exists(spark):
         store.write_batch(metrics.windowed_sensor_avg(readings.readings(records)), 0)
-    store.write_batch(corrected, metric_store.CORRECTIONS_BATCH)
+    if topic_path:
+        messages = stored(readings.repaired_messages(records), "repaired-messages")
+        if not messages.isEmpty():
+            store.write_corrections(corrected)
+            topic.publish_once(spark, messages, topic_path, f"repaired-{len(repairs):09d}")
+    else:
+        store.write_corrections(corrected)
     return corrected
 
 
+def backfill_relayed_readings(spark: SparkSession, data_dir: str, changelog: str | None = None) -> DataFrame:
+    """Correct the windows of relayed readings in the metric changelog at
+    ``changelog`` and list them with their corrected means.
+
+    Without a changelog there, one is first filled with the means of the
+    ordinary readings.
+    """
+    session.prepare(spark)
+    store = metric_store.ParquetChangelog(changelog or session.new_work_dir(spark, "sensor-metrics-backfilled"))
+    return correct_relayed_windows(spark, read_table(spark, data_dir, TOPIC_RECORDS), store)
+
+
 def erase_device_data(
     spark: SparkSession, data_dir: str, device: str = "d1c0ffee-7a11-4e5b-9c2d-00000000a11c", out: str | None = None
 ) -> DataFrame:
@@ -168,3 +194,28 @@ def merge_metric_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     for rows in _micro_batches(read_table(spark, data_dir, METRIC_REVISIONS)):
         metric_store.merge_revisions(spark, rows, path)
     return metric_store.read_current(spark, path)
+
+
+def keep_live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a small table of the newest metric rows from a stream of the
+    changelog, and answer a dashboard refresh from that table alone."""
+    session.prepare(spark)
+    revisions = spark.readStream.schema(REVISION_SCHEMA).parquet(stream_path(spark, table_path(data_dir, METRIC_REVISIONS)))
+    dashboard = live_dashboard.LiveDashboard(session.new_work_dir(spark, "live-dashboard"))
+    checkpoint = session.new_work_dir(spark, "live-dashboard-checkpoint")
+    live_dashboard.start_live_dashboard(revisions, dashboard, checkpoint, available_now=True).awaitTermination()
+    return dashboard.series(spark)
+
+
+def drain_topic_backlog(spark: SparkSession, data_dir: str, max_records: int = 5000, changelog: str | None = None) -> DataFrame:
+    """Run the metric stream over the whole topic in micro-batches of at most
+    ``max_records``, and return which records each one took."""
+    session.prepare(spark)
+    records = readings.topic_records(topic.file_topic_source(spark, table_path(data_dir, TOPIC_RECORDS), topic=None))
+    sink = metric_stream.MicrobatchSink(metric_store.ParquetChangelog(changelog or session.new_work_dir(spark, "backlog-metrics")))
+    checkpoint = session.new_work_dir(spark, "backlog-checkpoint")
+
+    def start(stream: DataFrame):
+        return metric_stream.start_metric_stream(stream, sink, checkpoint, available_now=True)
+
+    return backlog.drain_backlog(spark, records, session.new_work_dir(spark, "backlog"), start, max_records)

@@ -21,9 +21,10 @@ class IngestSink:
 
     The ingest log and the quarantine are written under the micro-batch id
     with dynamic partition overwrite, so re-running a batch replaces its own
-    files. Publishing to the topic is at-least-once, as any topic producer
-    is: a batch re-run after a failure can publish a message again, which
-    the duplicate-delivery views detect.
+    files. A file-backed topic takes each message of a batch once, however
+    often the batch is run, so different batches need different ids. Publishing
+    to Kafka is at-least-once, as any producer is: a batch re-run after a
+    failure can publish a message again, which the duplicate-delivery views detect.
     """
 
     def __init__(self, spark: SparkSession, outcome_path: str, quarantine_path: str, topic_path: str | None = None,
@@ -57,11 +58,11 @@ class IngestSink:
         logged = self.spark.read.schema(OUTCOME_SCHEMA).parquet(self.outcome_path).where(F.col("batch_id") == batch_id)
         self._write(logged.where(refused).select("upload_id", "reject_reason", "body"), self.quarantine_path, batch_id)
         if "value" in batch.columns and (self.kafka_servers or self.topic_path):
-            accepted = logged.where(~refused & F.col("value").isNotNull()).select("value")
+            accepted = logged.where(~refused & F.col("value").isNotNull()).select("upload_id", "value")
             if self.kafka_servers:
-                topic_io.publish_to_kafka(accepted, self.kafka_servers, self.topic)
+                topic_io.publish_to_kafka(accepted.select("value"), self.kafka_servers, self.topic)
             else:
-                topic_io.publish_to_folder(self.spark, accepted, self.topic_path, self.topic)
+                topic_io.publish_once(self.spark, accepted, self.topic_path, f"batch-{batch_id:019d}", self.topic)
 
 
 def read_outcomes(spark: SparkSession, path: str) -> DataFrame:
@@ -71,3 +72,10 @@ def read_outcomes(spark: SparkSession, path: str) -> DataFrame:
     rows gives an empty table.
     """
     return spark.read.schema(OUTCOME_SCHEMA).parquet(path).drop("batch_id", "body")
+
+
+def published_uploads(spark: SparkSession, topic_path: str) -> DataFrame:
+    """The records that ingest put on a file-backed topic, with the upload each one comes from."""
+    records = topic_io.file_topic_source(spark, topic_path, topic=None).select("partition", "offset", F.col("value").cast("string").alias("value"))
+    uploads = topic_io.published_from(spark, topic_path, "upload_id long", "batch-")
+    return records.join(uploads, ["partition", "offset"]).select("upload_id", "partition", "offset", "value")

@@ -12,8 +12,8 @@ micro-batch. Two layouts are offered:
   and readers of one batch prune to one folder.
 
 :func:`merge_revisions` keeps a keyed current-metrics table with one row per
-(window start, sensor), partitioned by UTC day so a merge rewrites only the
-days a batch touched.
+(window start, sensor), as a few runs of merged micro-batches, so that a merge
+costs what its batch does.
 """
 
 from __future__ import annotations
@@ -23,15 +23,15 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
 
-from motionlake.functions.timeconv import utc_day
 from motionlake.operators.serving import latest_revisions
 from motionlake.schema import CHARTED_SENSORS, REVISION_COLUMNS, REVISION_SCHEMA
-from motionlake.sources.tables import claim_table, has_data, mark_table, stored
+from motionlake.sources.tables import claim_table, folder_exists, folder_names, has_data, mark_table, publish_folder, read_number, write_number
 
-# Batch id of corrections to the changelog; no stream counts this far.
-CORRECTIONS_BATCH = 1 << 62
+# Revisions are numbered by micro-batch, and above that by rounds of corrections:
+# the upper part of a stored batch id counts the rounds before it.
+ROUND_BITS = 40
+_CORRECTION_ROUND = "_correction_round"
 
 
 class JdbcMetricTable:
@@ -145,6 +145,28 @@ class ParquetChangelog:
         claim_table(rows.sparkSession, self.path)
         self._writer(tagged).mode("overwrite").parquet(self.path)
 
+    def write_stream_batch(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Write a stream's micro-batch as newer than all corrections so far,
+        and return its rows as stored."""
+        spark = rows.sparkSession
+        corrected = read_number(spark, f"{self.path}/{_CORRECTION_ROUND}")
+        revision = (corrected << ROUND_BITS) + batch_id + 1 if corrected else batch_id
+        self.write_batch(rows, revision)
+        folder = f"{self.path}/batch_id={revision}"
+        if not folder_exists(spark, folder):
+            return spark.createDataFrame([], REVISION_SCHEMA)
+        return spark.read.schema(REVISION_SCHEMA).option("basePath", self.path).parquet(folder).select(*REVISION_COLUMNS)
+
+    def write_corrections(self, rows: DataFrame) -> None:
+        """Write corrected rows as newer than all that is stored, but older
+        than what a stream writes later. Repeated at once, they replace themselves."""
+        spark = rows.sparkSession
+        newest = max((int(name[9:]) for name in folder_names(spark, self.path, "batch_id=") if name[9:].isdigit()), default=0)
+        repeated = newest and newest % (1 << ROUND_BITS) == 0
+        number = (newest >> ROUND_BITS) + (not repeated)
+        self.write_batch(rows, number << ROUND_BITS)
+        write_number(spark, f"{self.path}/{_CORRECTION_ROUND}", number)
+
     def exists(self, spark: SparkSession) -> bool:
         return has_data(spark, self.path)
 
@@ -171,33 +193,52 @@ def replace_table(rows: DataFrame, path: str) -> None:
     mark_table(rows.sparkSession, path)
 
 
-def _read_days(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(StructType([*REVISION_SCHEMA.fields, StructField("day", DateType())])).parquet(path)
+# So many merges are combined into one run, so many of these into a larger one, and so on.
+RUNS_COMBINED = 10
+
+
+def _run_path(path: str, first: int, last: int) -> str:
+    return f"{path}/run-{first}-{last}"
+
+
+def _runs(spark: SparkSession, path: str) -> list[tuple[int, int]]:
+    """First and last merge of the runs that make up the table, without those that a larger run replaces."""
+    found = [tuple(map(int, name.split("-")[1:])) for name in folder_names(spark, path, "run-")]
+    runs: list[tuple[int, int]] = []
+    for first, last in sorted(found, key=lambda run: (run[0], -run[1])):
+        if not runs or last > runs[-1][1]:
+            runs.append((first, last))
+    return runs
+
+
+def _read_runs(spark: SparkSession, path: str, runs: list[tuple[int, int]]) -> DataFrame:
+    return spark.read.schema(REVISION_SCHEMA).parquet(*(_run_path(path, *run) for run in runs))
 
 
 def merge_revisions(spark: SparkSession, batch: DataFrame, path: str) -> None:
     """Upsert changelog rows into the keyed current-metrics table at ``path``.
 
     Per (window start, sensor) the row with the larger ``batch_id`` wins, so
-    merging batches in any order, or a batch twice, gives the same table.
-    Only the UTC days the batch touches are read and rewritten; the merged
-    days are written to the shared folder before the overwrite, so the
-    write never reads the files it replaces.
+    merging batches in any order, or a batch twice, gives the same table. The
+    batch is added as a run of its own, whatever the table's size and however
+    old its windows are. Every tenth merge combines the last ten runs, every
+    hundredth the last hundred merges, so a row is rewritten a few times in all
+    and readers open a few runs. Replaced runs are not deleted, since a reader
+    may be on them. One job merges into a table at a time.
     """
     claim_table(spark, path)
-    incoming = batch.select(*REVISION_COLUMNS).withColumn("day", utc_day("startdate"))
-    if has_data(spark, path):
-        # One value per calendar day in the batch; the scan then opens those partitions alone.
-        days = [row["day"] for row in incoming.select("day").distinct().collect()]
-        current = _read_days(spark, path).where(F.col("day").isin(days))
-        merged_input = current.select(*REVISION_COLUMNS).unionByName(incoming.drop("day"))
-    else:
-        merged_input = incoming.drop("day")
-    by_day = latest_revisions(merged_input).withColumn("day", utc_day("startdate")).hint("rebalance", "day")
-    merged = stored(by_day, "merged-days")
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+    runs = _runs(spark, path)
+    number = runs[-1][1] + 1 if runs else 0
+    publish_folder(batch.select(*REVISION_COLUMNS), _run_path(path, number, number))
+    width = RUNS_COMBINED
+    while (number + 1) % width == 0:
+        first = number + 1 - width
+        replaced = [run for run in _runs(spark, path) if run[0] >= first]
+        publish_folder(latest_revisions(_read_runs(spark, path, replaced)), _run_path(path, first, number))
+        width *= RUNS_COMBINED
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
     """The keyed current-metrics table, one row per window and sensor."""
-    return _read_days(spark, path).select(*REVISION_COLUMNS)
+    runs = _runs(spark, path)
+    return latest_revisions(_read_runs(spark, path, runs) if runs else spark.createDataFrame([], REVISION_SCHEMA))

@@ -3,6 +3,8 @@ stream paths, the library's table mark and data detection."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from motionlake.session import new_work_dir
@@ -110,3 +112,37 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(rows.sparkSession, name)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def publish_folder(rows: DataFrame, path: str) -> None:
+    """Write rows to the new folder ``path``, which appears only when complete.
+
+    They are written beside it first, under a name that readers skip. A folder
+    that is already there stays as it is, so a repeated write changes nothing.
+    """
+    spark = rows.sparkSession
+    fs, folder = _fs(spark, path)
+    if fs.exists(folder):
+        return
+    fresh = f"{folder.getParent()}/_new-{uuid.uuid4().hex}"
+    rows.write.parquet(fresh)
+    if not fs.rename(_fs(spark, fresh)[1], folder):
+        raise OSError(f"could not publish {path}")
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    fs, folder = _fs(spark, path)
+    return fs.exists(folder)
+
+
+def folder_names(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names in ``path`` that start with ``prefix``, sorted; none if it does not exist."""
+    fs, folder = _fs(spark, path)
+    names = [st.getPath().getName() for st in fs.listStatus(folder)] if fs.exists(folder) else []
+    return sorted(name for name in names if name.startswith(prefix))
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself."""
+    fs, folder = _fs(spark, path)
+    fs.delete(folder, True)

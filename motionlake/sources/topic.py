@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from motionlake.schema import TOPIC_RECORD_SCHEMA
-from motionlake.sources.tables import has_data, read_number, stream_path, write_number
+from motionlake.sources.tables import folder_exists, folder_names, has_data, publish_folder, read_number, stored, stream_path, write_number
 
 
 def kafka_source_options(
@@ -109,14 +109,15 @@ def _next_offset(spark: SparkSession, path: str) -> int:
     """The first offset above all that the topic holds.
 
     A publish that did not finish leaves no number behind; the offsets on the
-    topic are then read instead.
+    topic, and those already given to its records, are then read instead.
     """
     known = read_number(spark, f"{path}/{_NEXT_OFFSET}")
     if known is not None and known != _PUBLISHING:
         return known
-    if not has_data(spark, path):
-        return 0
-    highest = spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(path).agg(F.max("offset")).first()[0]
+    used = published_from(spark, path, "value string").select("offset")
+    if has_data(spark, path):
+        used = used.union(spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(path).select("offset"))
+    highest = used.agg(F.max("offset")).first()[0]
     return 0 if highest is None else highest + 1
 
 
@@ -134,18 +135,77 @@ def publish_to_folder(
     looks up which offsets were used.
     """
     path = path.rstrip("/")
-    first = _next_offset(spark, path)
-    write_number(spark, f"{path}/{_NEXT_OFFSET}", _PUBLISHING)
+    _append(spark, _numbered(values, _next_offset(spark, path), partitions), path, topic)
+
+
+def _numbered(values: DataFrame, first: int, partitions: int) -> DataFrame:
+    """Add ``partition`` and ``offset``, from ``first`` on, by write task and place."""
     place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    published = Observation()
-    as_records(values, topic).select(
-        "key",
-        "value",
-        "topic",
+    return values.select(
+        "*",
         F.pmod(F.spark_partition_id(), F.lit(partitions)).alias("partition"),
         (F.lit(first).cast("long") + F.shiftleft(place, _TASK_BITS) + F.spark_partition_id()).alias("offset"),
+    )
+
+
+def _append(spark: SparkSession, numbered: DataFrame, path: str, topic: str) -> None:
+    write_number(spark, f"{path}/{_NEXT_OFFSET}", _PUBLISHING)
+    published = Observation()
+    records = numbered.select(
+        F.lit(None).cast("binary").alias("key"),
+        F.encode("value", "UTF-8").alias("value") if dict(numbered.dtypes)["value"] == "string" else "value",
+        F.lit(topic).alias("topic"),
+        "partition",
+        "offset",
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
-    ).observe(published, F.max("offset").alias("highest")).write.mode("append").parquet(path)
+    )
+    records.observe(published, F.max("offset").alias("highest")).write.mode("append").parquet(path)
     highest = published.get["highest"]
-    write_number(spark, f"{path}/{_NEXT_OFFSET}", first if highest is None else highest + 1)
+    # Without new records the offsets in use are looked up next time.
+    write_number(spark, f"{path}/{_NEXT_OFFSET}", _PUBLISHING if highest is None else highest + 1)
+
+
+# Which records each batch was given, inside the topic folder but hidden from its readers.
+_PUBLISHED = "_published"
+
+
+def publish_once(spark: SparkSession, values: DataFrame, path: str, batch: str, topic: str = "logs", partitions: int = 8) -> None:
+    """Append the records of one named batch to a file-backed topic exactly once.
+
+    ``values`` has a ``value`` and columns that tell where it comes from. Their
+    offsets are written down before anything is published. A batch that is
+    published again, after a failure at any point, keeps these, and only those
+    of its records that are not on the topic yet are appended. One job
+    publishes to a topic at a time.
+    """
+    path = path.rstrip("/")
+    log = f"{path}/{_PUBLISHED}/{batch}"
+    again = folder_exists(spark, log)
+    if not again:
+        first = _next_offset(spark, path)
+        write_number(spark, f"{path}/{_NEXT_OFFSET}", _PUBLISHING)
+        publish_folder(_numbered(values, first, partitions), log)
+    given = spark.read.schema(_numbered(values, 0, partitions).schema).parquet(log)
+    if again and has_data(spark, path):
+        span = given.agg(F.min("offset").alias("first"), F.max("offset").alias("last")).first()
+        there = spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(path).where(F.col("offset").between(span["first"], span["last"]))
+        given = stored(given.join(there.select("partition", "offset"), ["partition", "offset"], "left_anti"), "unpublished")
+        if given.isEmpty():
+            return
+    _append(spark, given, path, topic)
+
+
+def published_batches(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
+    """Names of the batches that :func:`publish_once` was given, in order."""
+    return folder_names(spark, f"{path.rstrip('/')}/{_PUBLISHED}", prefix)
+
+
+def published_from(spark: SparkSession, path: str, origin: str, prefix: str = "") -> DataFrame:
+    """Partition and offset of the records that :func:`publish_once` gave to
+    batches whose names start with ``prefix``, and where they come from:
+    ``origin`` declares the columns, such as ``upload_id long``."""
+    log = f"{path.rstrip('/')}/{_PUBLISHED}"
+    schema = f"{origin}, partition int, offset long"
+    batches = [f"{log}/{name}" for name in published_batches(spark, path, prefix)]
+    return spark.read.schema(schema).parquet(*batches) if batches else spark.createDataFrame([], schema)
