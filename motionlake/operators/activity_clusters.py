@@ -20,7 +20,7 @@ from motionlake.sources.tables import stored
 FEATURES = ("accel_mean", "accel_sd", "gyro_mean", "gyro_sd")
 GROUPS = 5
 # Share of windows that may lie nearer to the mean of another group than to their own.
-UNSETTLED_SHARE = 0.002
+UNSETTLED_SHARE = 0.005
 
 
 def motion_features(flat: DataFrame, duration: str = WINDOW_DURATION) -> DataFrame:
