@@ -21,6 +21,7 @@ from motionlake.llm.scratch import written
 from motionlake.llm.text_arrays import mix
 from motionlake.llm.token_ids import encoded, tokenizer_file, word_encoder
 from motionlake.session import new_work_dir
+from motionlake.sources.tables import read_number, write_number
 
 VOCABULARY = "word_bpe_49k.json"
 SEQUENCE_LENGTH = 2048
@@ -28,6 +29,8 @@ END_ID = 1
 SHARD_SEQUENCES = 4096
 TABLE_SCHEMA = "slot long, doc_id long, piece int, n_tokens int, tokens binary, shard long"
 ROUNDS = 4
+# A file in the table's folder that keeps the number of sequences in a shard.
+_SHARD_SEQUENCES = "_shard_sequences"
 
 
 def permute(numbers: np.ndarray, n: int, key: int) -> np.ndarray:
@@ -58,7 +61,10 @@ def token_sequences(docs: DataFrame, path: str, length: int, end_id: int) -> Dat
         for batch in batches:
             rows = []
             for doc_id, ids in zip(batch.column(0).to_pylist(), encoded(batch.column(1), encode)):
-                ids = np.frombuffer(ids, "<u4").astype("<u2").tobytes() + end
+                ids = np.frombuffer(ids, "<u4")
+                if len(ids) and ids.max() > 0xFFFF:
+                    raise ValueError("the vocabulary has ids that do not fit 16 bits")
+                ids = ids.astype("<u2").tobytes() + end
                 for piece, begin in enumerate(range(0, len(ids), 2 * length)):
                     part = ids[begin : begin + 2 * length]
                     rows.append((task, position, doc_id, piece, len(part) // 2, part + end * (length - len(part) // 2)))
@@ -94,7 +100,8 @@ def write_training_order(
     The table has one row per sequence: slot, doc_id, piece, n_tokens (without
     filling), tokens (``length`` little-endian unsigned 16-bit ids) and shard,
     its partition. Shard s holds slots s * shard_sequences onwards, in order.
-    A null text counts as empty and gives one sequence of end ids.
+    A null text counts as empty and gives one sequence of end ids. The
+    vocabulary must have at most 65,536 ids. Other columns are ignored.
     """
     sequences = written(token_sequences(docs, tokenizer_file(vocabulary, tokenizer_dir), length, end_id), "token-sequences")
     # One row per task that wrote sequences.
@@ -113,13 +120,22 @@ def write_training_order(
 
     placed = sequences.mapInArrow(give_slots, TABLE_SCHEMA)
     shards = max(1, -(-total // shard_sequences))
-    placed = placed.repartition(shards, "shard").sortWithinPartitions("shard", "slot")
+    # Each task writes one shard.
+    placed = placed.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("shard", "slot")
     placed.write.option("compression", "zstd").partitionBy("shard").parquet(path)
+    write_number(docs.sparkSession, f"{path}/{_SHARD_SEQUENCES}", shard_sequences)
 
 
-def read_training_order(spark: SparkSession, path: str, from_slot: int = 0, shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
-    """Sequences from ``from_slot`` on; earlier shards are not opened."""
-    return spark.read.schema(TABLE_SCHEMA).parquet(path).where((F.col("shard") >= from_slot // shard_sequences) & (F.col("slot") >= from_slot))
+def read_training_order(spark: SparkSession, path: str, from_slot: int = 0) -> DataFrame:
+    """Sequences from ``from_slot`` on; earlier shards are not opened.
+
+    Each shard is one file with its sequences in order. Sort by ``slot`` to
+    read several as one sequence.
+    """
+    size = read_number(spark, f"{path}/{_SHARD_SEQUENCES}")
+    if size is None:
+        raise ValueError(f"{path} holds no complete training order")
+    return spark.read.schema(TABLE_SCHEMA).parquet(path).where((F.col("shard") >= from_slot // size) & (F.col("slot") >= from_slot))
 
 
 def training_order(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
