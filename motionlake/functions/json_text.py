@@ -36,18 +36,30 @@ def _checked(parsed: Column, complete: Callable[[Column], Column], value: Callab
     return F.element_at(F.transform(F.array(parsed), lambda w: F.when(complete(w), value(w))), 1)
 
 
+# Text that the reader would take for a number, as an entry of a reading's values.
+_SPECIAL = r'("values"\s*:\s*\{[^{}]*:\s*")([+-]?(?:NaN|INF|Infinity)")'
+
+
+def _special_texts_kept(text: Column) -> Column:
+    """Change a quoted NaN or infinity among a reading's values, so that it is
+    read as the text it is. Few messages end any text that way; others are not searched."""
+    suspect = text.contains('NaN"') | text.contains('INF"') | text.contains('Infinity"')
+    return F.when(suspect, F.regexp_replace(text, _SPECIAL, "$1~$2")).otherwise(text)
+
+
 def parse_message(text: Column, schema: T.StructType = MESSAGE_SCHEMA) -> Column:
     """Parse message text against the fixed normalised-message schema, or
     against another choice of its fields.
 
     Parsing is permissive: text that is not JSON or not an object gives NULL,
     and a field whose value does not fit its type is NULL while its siblings
-    survive. Ids are text, a number keeping its literal. The text is read
+    survive. Ids are text; a number is written as the reader understands it
+    (``1.50`` becomes ``1.5``). The text is read
     inside a wrapper with an end mark, since the reader ignores what follows
     a first complete value.
     """
     wrapper = T.StructType([T.StructField("m", schema), T.StructField("end", T.IntegerType())])
-    wrapped = F.from_json(F.concat(F.lit('{"m":'), text, F.lit(',"end":1}')), wrapper, _STRICT)
+    wrapped = F.from_json(F.concat(F.lit('{"m":'), _special_texts_kept(text), F.lit(',"end":1}')), wrapper, _STRICT)
     return _checked(wrapped, lambda w: w["end"] == 1, lambda w: w["m"])
 
 

@@ -134,7 +134,7 @@ def project_readings(exploded: DataFrame) -> DataFrame:
         F.col("sensor.name").alias("sensor_name"),
         F.col("sensor.time").alias("sensor_time"),
         values.alias("sensor_values"),
-        F.when(values.isNotNull(), F.size(values)).alias("channel_count"),
+        F.when(values.isNotNull(), F.size(F.array_distinct(F.map_keys(values)))).alias("channel_count"),
         F.col("sensor.accuracy").alias("sensor_accuracy"),
     )
 

@@ -79,3 +79,20 @@ def test_merge_reads_only_touched_days(spark, tmp_path):
     rows = metric_store.read_current(spark, path).orderBy("startdate").collect()
     assert [(r.startdate.day, r.avg_x_value, r.batch_id) for r in rows] == [(2, 1.0, 1), (3, 2.0, 4)]
     assert metric_store.read_current(spark, path).columns == list(REVISION_COLUMNS)
+
+
+def test_values_hold_numbers_only_and_each_key_once(spark):
+    values = ['{"x":"NaN","y":1}', '{"y":1,"x": "-Infinity"}', '{"x":1,"x":2}', '{"x":NaN}', '{"x":1}']
+    texts = [f'{{"messageId":"NaN","sensors":[{{"name":"Infinity","time":1,"values":{v}}}]}}' for v in values]
+    parsed = readings.parsed_records(_records(spark, texts))
+    rows = readings.project_readings(readings.explode_readings(parsed)).orderBy("offset").collect()
+    assert [r.channel_count for r in rows] == [None, None, 1, 1, 1]
+    assert {(r.messageId, r.sensor_name) for r in rows} == {("NaN", "Infinity")}
+
+
+def test_texts_that_are_not_json_have_no_ids_and_no_keys(spark):
+    message = '{"messageId":"1","sessionId":"s","deviceId":"d","sensors":[{"name":"gravity","values":{"x":1}}]}'
+    texts = [message + " junk", message.replace('"', "'"), message]
+    records = _records(spark, texts * 2)
+    assert sorted(str(r.messageId) for r in quality.duplicate_deliveries(records).collect()) == ["1", "None", "None"]
+    assert [(r.channel_key, r.readings, r.numeric) for r in quality.channel_key_inventory(records).collect()] == [("x", 2, 2)]
