@@ -213,6 +213,6 @@ def test_batch_ingest_quarantines_refusals_and_publishes_accepted(spark, uploads
     assert all(r.body == BODIES[r.upload_id][0] for r in quarantined)
     published = topic.file_topic_source(spark, sink.topic_path).collect()
     accepted = sum(1 for _, reason in BODIES if reason is None)
-    # Publishing is at-least-once: the repeated call for batch 0 published again.
-    assert len(published) == 2 * accepted
+    # The repeated call for batch 0 published nothing again.
+    assert len(published) == accepted
     assert len({(r.partition, r.offset) for r in published}) == len(published)
