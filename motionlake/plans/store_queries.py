@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionlake import session
-from motionlake.operators import erasure, ingest, metrics, readings
+from motionlake.operators import erasure, event_repair, ingest, metrics, readings
 from motionlake.schema import METRIC_COLUMNS, RAW_UPLOAD_SCHEMA, REVISION_SCHEMA
 from motionlake.sources import ingest_outputs, metric_store, topic, uploads
 from motionlake.sources.tables import METRIC_REVISIONS, RAW_UPLOADS, TOPIC_RECORDS, read_table, stored, stream_path, table_path
@@ -61,6 +61,17 @@ def recompute_sensor_metrics(spark: SparkSession, data_dir: str, out: str | None
     return spark.read.parquet(path).select(*METRIC_COLUMNS)
 
 
+def repair_event_times(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Repair device times sent in a wrong unit or by a clock running ahead,
+    and replace the metric table at ``out`` (by default a new one) with the
+    window means of the repaired times."""
+    session.prepare(spark)
+    flat = readings.readings(read_table(spark, data_dir, TOPIC_RECORDS))
+    repaired = stored(event_repair.repair_event_times(flat), "repaired-readings")
+    metric_store.replace_table(metrics.windowed_sensor_avg(repaired), out or session.new_work_dir(spark, "sensor-metrics-repaired"))
+    return repaired.select("partition", "offset", "position", "unit", "seconds_ahead", "sensor_timestamp")
+
+
 def correct_relayed_windows(
     spark: SparkSession, records: DataFrame, store: metric_store.ParquetChangelog, topic_path: str | None = None
 ) -> DataFrame:

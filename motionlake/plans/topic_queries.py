@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from motionlake import session
-from motionlake.operators import activity, activity_clusters as clusters, metrics, quality, readings, sketches
+from motionlake.operators import activity, activity_clusters as clusters, metrics, quality, readings, resampling, sketches
 from motionlake.schema import CHANNEL_COLUMNS
 from motionlake.sources.tables import TOPIC_RECORDS, read_table
 
@@ -246,3 +246,8 @@ def align_session_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 def activity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windows of each session grouped by how the phone moves, calmest first."""
     return clusters.cluster_windows(clusters.motion_features(_flat(spark, data_dir)))
+
+
+def resample_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All sensors of each session at every half second."""
+    return resampling.resample_sessions(_flat(spark, data_dir))

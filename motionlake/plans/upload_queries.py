@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionlake import session
-from motionlake.operators import ingest, metrics, readings
+from motionlake.operators import ingest, lost_messages, metrics, readings
 from motionlake.sources import topic
 from motionlake.sources import uploads as upload_source
 from motionlake.sources.ingest_outputs import IngestSink, read_outcomes
@@ -126,6 +126,11 @@ def republish_lost_uploads(spark: SparkSession, data_dir: str, republished: str
     return lost
 
 
+def find_lost_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holes in each session's message numbers: messages that never landed."""
+    return lost_messages.find_lost_messages(_landed(spark, data_dir))
+
+
 # Reference SQL (DuckDB) for the receive time text of each upload.
 RECEIVE_TIMESTAMP_SQL = """
 SELECT DISTINCT upload_id,
