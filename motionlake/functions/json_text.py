@@ -59,7 +59,9 @@ def parse_message(text: Column, schema: T.StructType = MESSAGE_SCHEMA) -> Column
     a first complete value.
     """
     wrapper = T.StructType([T.StructField("m", schema), T.StructField("end", T.IntegerType())])
-    wrapped = F.from_json(F.concat(F.lit('{"m":'), _special_texts_kept(text), F.lit(',"end":1}')), wrapper, _STRICT)
+    # Values left untyped keep their texts without help.
+    kept = text if "variant" in schema.simpleString() else _special_texts_kept(text)
+    wrapped = F.from_json(F.concat(F.lit('{"m":'), kept, F.lit(',"end":1}')), wrapper, _STRICT)
     return _checked(wrapped, lambda w: w["end"] == 1, lambda w: w["m"])
 
 

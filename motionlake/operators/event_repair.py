@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from motionlake.functions.json_text import expand_once
 from motionlake.functions.timeconv import floor_div
 from motionlake.sources.tables import stored
 
 _UNITS = {"ns": 1, "us": 1_000, "ms": 1_000_000, "s": 1_000_000_000}
 _NS_PER_DAY = 86_400_000_000_000
+_LONG_MAX = 2**63 - 1
 # The median is looked for in ranges of 2^28 microseconds, then of 2^14, then one by one.
 _RANGE_BITS = (28, 14, 0)
 
@@ -21,16 +23,21 @@ def with_unit(flat: DataFrame, max_age_days: int = 30) -> DataFrame:
     arrival, and ``micros`` the time since 1970 read in it, cut down to whole
     microseconds. Both are NULL when every unit is more than ``max_age_days`` off.
     """
-    arrival = F.try_multiply(F.unix_micros("arrival"), F.lit(1000))
+    most_away = max_age_days * _NS_PER_DAY
+
+    def scaled(value: Column, factor: int, most: int) -> Column:
+        """``value * factor``, or NULL beyond ``most``; almost all times overflow in some unit."""
+        return F.when(value.between(-(most // factor), most // factor), value * F.lit(factor).cast("long"))
+
+    arrival = scaled(F.unix_micros("arrival"), 1000, _LONG_MAX - most_away)
 
     def read_as(unit: str, nanoseconds: int) -> Column:
-        time = F.try_multiply(F.col("sensor_time"), F.lit(nanoseconds))
-        away = F.try_subtract(time, arrival)
-        found = F.struct(F.abs(away).alias("away"), F.lit(unit).alias("unit"), floor_div(time, 1000).alias("micros"))
-        return F.when(away.between(-max_age_days * _NS_PER_DAY, max_age_days * _NS_PER_DAY), found)
+        time = scaled(F.col("sensor_time"), nanoseconds, _LONG_MAX)
+        found = F.struct(F.abs(time - arrival).alias("away"), F.lit(unit).alias("unit"), floor_div(time, 1000).alias("micros"))
+        return F.when(time.between(arrival - most_away, arrival + most_away), found)
 
-    nearest = flat.where("sensor_time IS NOT NULL").withColumn("_nearest", F.least(*(read_as(*unit) for unit in _UNITS.items())))
-    return nearest.select(*flat.columns, "_nearest.unit", "_nearest.micros")
+    nearest = expand_once(flat.where("sensor_time IS NOT NULL"), flat.columns, F.least(*(read_as(*unit) for unit in _UNITS.items())))
+    return nearest.drop("away")
 
 
 def clock_leads(timed: DataFrame) -> DataFrame:

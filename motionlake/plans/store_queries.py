@@ -13,7 +13,7 @@ from motionlake.operators import erasure, event_repair, ingest, metrics, reading
 from motionlake.schema import METRIC_COLUMNS, RAW_UPLOAD_SCHEMA, REVISION_SCHEMA
 from motionlake.sources import ingest_outputs, metric_store, topic, uploads
 from motionlake.sources.tables import METRIC_REVISIONS, RAW_UPLOADS, TOPIC_RECORDS, read_table, stored, stream_path, table_path
-from motionlake.streaming import backlog, ingest_stream, live_dashboard, metric_stream
+from motionlake.streaming import archive, backlog, ingest_stream, live_dashboard, metric_stream, presence
 
 
 def stream_sensor_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,3 +230,24 @@ def drain_topic_backlog(spark: SparkSession, data_dir: str, max_records: int = 5
         return metric_stream.start_metric_stream(stream, sink, checkpoint, available_now=True)
 
     return backlog.drain_backlog(spark, records, session.new_work_dir(spark, "backlog"), start, max_records)
+
+
+def archive_readings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Stream the topic into a lasting archive at ``out`` (by default a new
+    one), and return all its readings."""
+    session.prepare(spark)
+    records = topic.file_topic_source(spark, table_path(data_dir, TOPIC_RECORDS), topic=None, streaming=True)
+    kept = archive.ReadingArchive(out or session.new_work_dir(spark, "archive"))
+    archive.start_archive_stream(records, kept, session.new_work_dir(spark, "archive-checkpoint"), available_now=True).awaitTermination()
+    return kept.readings(spark)
+
+
+def track_online_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the topic as a stream and return each device's unbroken periods
+    of messages."""
+    session.prepare(spark)
+    records = topic.file_topic_source(spark, table_path(data_dir, TOPIC_RECORDS), topic=None, streaming=True)
+    online = presence.OnlinePeriods(session.new_work_dir(spark, "online-devices"))
+    checkpoint = session.new_work_dir(spark, "online-devices-checkpoint")
+    presence.start_presence_stream(records, online, checkpoint, available_now=True).awaitTermination()
+    return online.periods(spark)

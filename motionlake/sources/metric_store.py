@@ -18,11 +18,12 @@ costs what its batch does.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from motionlake.operators.serving import latest_revisions
 from motionlake.schema import CHARTED_SENSORS, REVISION_COLUMNS, REVISION_SCHEMA
@@ -211,34 +212,41 @@ def _runs(spark: SparkSession, path: str) -> list[tuple[int, int]]:
     return runs
 
 
-def _read_runs(spark: SparkSession, path: str, runs: list[tuple[int, int]]) -> DataFrame:
-    return spark.read.schema(REVISION_SCHEMA).parquet(*(_run_path(path, *run) for run in runs))
+def read_runs(spark: SparkSession, path: str, schema: StructType | str, since: int = 0) -> DataFrame:
+    """Rows of the runs that make up the table at ``path``, or of those from merge ``since`` on."""
+    runs = [_run_path(path, *run) for run in _runs(spark, path) if run[0] >= since]
+    return spark.read.schema(schema).parquet(*runs) if runs else spark.createDataFrame([], schema)
 
 
-def merge_revisions(spark: SparkSession, batch: DataFrame, path: str) -> None:
-    """Upsert changelog rows into the keyed current-metrics table at ``path``.
+def add_run(spark: SparkSession, rows: DataFrame, path: str, combine: Callable[[DataFrame], DataFrame], number: int) -> None:
+    """Add merge ``number`` to the table at ``path``, whatever the table's size.
 
-    Per (window start, sensor) the row with the larger ``batch_id`` wins, so
-    merging batches in any order, or a batch twice, gives the same table. The
-    batch is added as a run of its own, whatever the table's size and however
-    old its windows are. Every tenth merge combines the last ten runs, every
-    hundredth the last hundred merges, so a row is rewritten a few times in all
-    and readers open a few runs. Replaced runs are not deleted, since a reader
-    may be on them. One job merges into a table at a time.
+    Every tenth merge combines the last ten runs, every hundredth the last
+    hundred merges, so a row is rewritten a few times in all and readers open a
+    few runs. Replaced runs are not deleted, since a reader may be on them.
+    Merges are numbered from 0, and one that is there already stays as it is.
     """
     claim_table(spark, path)
-    runs = _runs(spark, path)
-    number = runs[-1][1] + 1 if runs else 0
-    publish_folder(batch.select(*REVISION_COLUMNS), _run_path(path, number, number))
+    publish_folder(rows, _run_path(path, number, number))
     width = RUNS_COMBINED
     while (number + 1) % width == 0:
         first = number + 1 - width
-        replaced = [run for run in _runs(spark, path) if run[0] >= first]
-        publish_folder(latest_revisions(_read_runs(spark, path, replaced)), _run_path(path, first, number))
+        publish_folder(combine(read_runs(spark, path, rows.schema, first)), _run_path(path, first, number))
         width *= RUNS_COMBINED
 
 
+def merge_revisions(spark: SparkSession, batch: DataFrame, path: str) -> None:
+    """Upsert changelog rows into the keyed current-metrics table at ``path``.
+
+    Per (window start, sensor) the row with the larger ``batch_id`` wins, so
+    merging batches in any order, or a batch twice, gives the same table. The
+    batch is added as a run of its own, however old its windows are. One job
+    merges into a table at a time.
+    """
+    runs = _runs(spark, path)
+    add_run(spark, batch.select(*REVISION_COLUMNS), path, latest_revisions, runs[-1][1] + 1 if runs else 0)
+
+
 def read_current(spark: SparkSession, path: str) -> DataFrame:
     """The keyed current-metrics table, one row per window and sensor."""
-    runs = _runs(spark, path)
-    return latest_revisions(_read_runs(spark, path, runs) if runs else spark.createDataFrame([], REVISION_SCHEMA))
+    return latest_revisions(read_runs(spark, path, REVISION_SCHEMA))
