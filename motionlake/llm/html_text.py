@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is text up to their own end tag.
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
-HIDDEN = frozenset("head script style template noembed noframes iframe object audio video canvas datalist title".split())
+HIDDEN = frozenset("head script style template noembed noframes noscript iframe object audio video canvas datalist title".split())
 # Parts of drawings and formulas that are not shown.
 UNSEEN = frozenset("annotation annotation-xml defs desc metadata".split())
 BLOCK = frozenset(
@@ -47,12 +47,15 @@ TABLE_PLACES = {
 }
 # Parts that hold only other parts: further text in them is shown before the table.
 FRAMES = frozenset("table thead tbody tfoot tr colgroup".split())
+# Inputs that show their value as a label.
+BUTTONS = frozenset("submit button reset".split())
+# Columns are as wide as their widest cell of at most WIDEST characters, and begin within SCREEN characters.
+WIDEST, SCREEN = 60, 200
 # Elements that an open paragraph ends at.
 ENDS_PARAGRAPH = BLOCK - {"body", "html", "tr", "option", "caption", "legend", "summary"}
 
-_MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S
-)
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)", re.S)
+_TAG_REST = re.compile(r"((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>")
 _ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 _SPACE = re.compile(r"[ \t\n\f\r]+")
@@ -111,12 +114,21 @@ def parse(page: str) -> Element:
         inside.children.append(node)
 
     at = 0
+    # After a quote that never ends, quotes say nothing about where tags end.
+    quotes = True
     while match := _MARKUP.search(page, at):
         if match.start() > at:
             add(html.unescape(page[at : match.start()]))
         at = match.end()
         if not match[2]:
             continue
+        rest = _TAG_REST.match(page, at) if quotes else None
+        end = rest.end() if rest else page.find(">", at) + 1
+        if not end:
+            # No tag ends any more: what follows is text.
+            at = match.start()
+            break
+        quotes, inside_tag, at = rest is not None, page[at : end - 1], end
         name = match[2].lower()
         if match[1]:
             if counts.get(name):
@@ -132,7 +144,7 @@ def parse(page: str) -> Element:
         if name in ("html", "body"):
             if name == "body" and counts.get("head"):
                 close(("head",), ())
-            root.attributes.update(_attributes(match[3]))
+            root.attributes.update(_attributes(inside_tag))
             continue
         if counts.get("head") and name not in ("base", "link", "meta", "noscript", "script", "style", "template", "title"):
             close(("head",), ())
@@ -153,12 +165,12 @@ def parse(page: str) -> Element:
                     continue
                 if name == "table":
                     cut(next(i for i in range(len(open_) - 1, 0, -1) if open_[i].name == "table"))
-        element = Element(name, _attributes(match[3]) if match[3] else {})
+        element = Element(name, _attributes(inside_tag) if inside_tag else {})
         add(element)
         if name in ("svg", "math") or counts.get("svg") or counts.get("math"):
             if name in UNSEEN:
                 element.attributes["hidden"] = ""
-            if match[3].endswith("/"):
+            if inside_tag.endswith("/"):
                 continue
         if name in RAW:
             end = re.compile(rf"</{name}(?=[\s/>])[^>]*>?", re.I).search(page, at)
@@ -176,7 +188,7 @@ def parse(page: str) -> Element:
 def visible(element: Element) -> bool:
     if element.name in HIDDEN or "hidden" in element.attributes:
         return False
-    if element.name == "input" or "style" in element.attributes and _HIDING_STYLE.search(element.attributes["style"]):
+    if "style" in element.attributes and _HIDING_STYLE.search(element.attributes["style"]):
         return False
     return True
 
@@ -237,17 +249,59 @@ def _rows(table: Element) -> Iterator[list[Element]]:
                 yield from _rows(part)
 
 
-def aligned(rows: list[list[str]]) -> str:
-    """Rows of cells in columns; a cell's further lines stand below its first."""
+def _span(cell: Element, name: str, most: int) -> int:
+    """How many columns or rows a cell takes up."""
+    text = cell.attributes.get(name, "").strip()
+    return min(max(int(text), 1), most) if re.fullmatch(r"[0-9]{1,9}", text) else 1
+
+
+def columns(rows: list[list[Element]]) -> list[list[tuple[int, int]]]:
+    """First column and width in columns of every cell, below and beside cells that span several."""
+    taken: dict[int, int] = {}
+    places = []
+    for r, row in enumerate(rows):
+        column, places_of_row = 0, []
+        for cell in row:
+            while taken.get(column, 0) > r:
+                column += 1
+            wide, high = _span(cell, "colspan", 100), _span(cell, "rowspan", 65_534)
+            places_of_row.append((column, wide))
+            if high > 1:
+                taken.update(dict.fromkeys(range(column, column + wide), r + high))
+            column += wide
+        places.append(places_of_row)
+    return places
+
+
+def aligned(rows: list[list[str]], places: list[list[tuple[int, int]]]) -> str:
+    """Rows of cells in columns; a cell's further lines stand below its first.
+
+    What follows a cell too long for its column is moved to the right, in its line only.
+    """
     widths: dict[int, int] = {}
     split = [[cell.split("\n") for cell in row] for row in rows]
-    for row in split:
-        for i, cell in enumerate(row):
-            widths[i] = max(widths.get(i, 0), max(map(len, cell)))
+    for row, at in zip(split, places):
+        for cell, (column, wide) in zip(row, at):
+            fitting = (len(line) for line in cell if wide == 1 and len(line) <= WIDEST)
+            widths[column] = max(widths.get(column, 0), max(fitting, default=0))
+    begins, begin = {}, 0
+    for column in sorted(widths):
+        begins[column] = min(begin, SCREEN)
+        begin += widths[column] + 2
     lines = []
-    for row in split:
-        for k in range(max(map(len, row), default=0)):
-            lines.append("  ".join((cell[k] if k < len(cell) else "").ljust(widths[i]) for i, cell in enumerate(row)).rstrip())
+    for row, at in zip(split, places):
+        below: dict[int, list[tuple[int, str]]] = {}
+        for cell, (column, _) in zip(row, at):
+            for k, text in enumerate(cell):
+                if text.strip():
+                    below.setdefault(k, []).append((begins[column], text))
+        for k in sorted(below):
+            line, length = [], 0
+            for begin, text in below[k]:
+                gap = max(begin - length, 2 if length else 0)
+                line += [" " * gap, text]
+                length += gap + len(text)
+            lines.append("".join(line).rstrip())
     return "\n".join(lines)
 
 
@@ -274,6 +328,12 @@ def render(root: Element) -> str:
         if name == "img":
             out.text(node.attributes.get("alt", ""))
             continue
+        if name == "input":
+            if node.attributes.get("type", "").lower() in BUTTONS:
+                out.space = True
+                out.text(node.attributes.get("value", ""))
+                out.space = True
+            continue
         if name == "table" and (rows := list(_rows(node))):
             _table(out, node, rows, todo)
             continue
@@ -320,7 +380,7 @@ def _table(out: Lines, table: Element, rows: list[list[Element]], todo: list) ->
     else:
         def lay_out() -> None:
             cells = [[render(_group(cell)) for cell in row] for row in rows]
-            for line in aligned(cells).split("\n"):
+            for line in aligned(cells, columns(rows)).split("\n"):
                 if line.strip():
                     out.block(1)
                     out.text(line, keep_space=True)
