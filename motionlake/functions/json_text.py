@@ -47,33 +47,66 @@ def _special_texts_kept(text: Column) -> Column:
     return F.when(suspect, F.regexp_replace(text, _SPECIAL, "$1~$2")).otherwise(text)
 
 
+# An id given as a number with a fraction or exponent, and all that may stand before it.
+# What lies within a reading's values is not an id, whatever its key.
+_ID_NUMBER = r'(?<!\\)"(?:messageId|sessionId|deviceId|timestamp)"\s*+:\s*+-?[0-9]++[.eE]'
+_BEFORE_ID_NUMBER = rf'(?s)\G((?:"values"\s*+:\s*+\{{[^{{}}]*+\}}|(?!{_ID_NUMBER}).)*+"[A-Za-z]++"\s*+:\s*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def _id_numbers_quoted(text: Column) -> Column:
+    """Quote such ids, so that they are read as the text they are; the reader would turn ``1.50`` into ``1.5``."""
+    return F.when(text.rlike(_ID_NUMBER), F.regexp_replace(text, _BEFORE_ID_NUMBER, '$1"$2"')).otherwise(text)
+
+
 def parse_message(text: Column, schema: T.StructType = MESSAGE_SCHEMA) -> Column:
     """Parse message text against the fixed normalised-message schema, or
     against another choice of its fields.
 
     Parsing is permissive: text that is not JSON or not an object gives NULL,
     and a field whose value does not fit its type is NULL while its siblings
-    survive. Ids are text; a number is written as the reader understands it
-    (``1.50`` becomes ``1.5``). The text is read
+    survive. Ids are text; a number gives its literal text. The text is read
     inside a wrapper with an end mark, since the reader ignores what follows
     a first complete value.
     """
     wrapper = T.StructType([T.StructField("m", schema), T.StructField("end", T.IntegerType())])
     # Values left untyped keep their texts without help.
-    kept = text if "variant" in schema.simpleString() else _special_texts_kept(text)
+    kept = _id_numbers_quoted(text if "variant" in schema.simpleString() else _special_texts_kept(text))
     wrapped = F.from_json(F.concat(F.lit('{"m":'), kept, F.lit(',"end":1}')), wrapper, _STRICT)
     return _checked(wrapped, lambda w: w["end"] == 1, lambda w: w["m"])
 
 
+# A VARIANT does not keep how a number was written, nor all digits of a long one, and
+# has no bare NaN. Such numbers travel as texts that begin with this mark.
+_NUMBER_MARK = "\ue000#"
+_UNCHANGED = r"-?(?:0|[1-9][0-9]{0,18})(?:\.[0-9]{0,18}[1-9])?+(?![0-9.eE])"
+_NUMBER = r"-?(?:Infinity|(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)|NaN"
+_TEXT = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_BEFORE_NUMBER = rf"(?s)\G((?:[^-+\"0-9A-Z]++|{_TEXT}|{_UNCHANGED})*+)({_NUMBER})(?![\w.+-])"
+_MAY_CHANGE = r"NaN|Infinity|[0-9]{20}|\.[0-9]*+(?<=0)[\s,}\]]|[0-9][eE][+-]?[0-9]++[\s,}\]]|[0-9]$"
+
+
+def _numbers_marked(text: Column) -> Column:
+    """Turn numbers that a VARIANT would change into marked texts; few bodies hold any."""
+    return F.when(text.rlike(_MAY_CHANGE), F.regexp_replace(text, _BEFORE_NUMBER, f'$1"{_NUMBER_MARK}$2"')).otherwise(text)
+
+
+def _numbers_restored(json: Column) -> Column:
+    return F.when(json.contains(_NUMBER_MARK), F.regexp_replace(json, f'"{_NUMBER_MARK}({_NUMBER})"', "$1")).otherwise(json)
+
+
 def parse_json_variant(text: Column) -> Column:
     """Parse any JSON text into a ``VARIANT``; NULL when it is not JSON.
 
-    This reader accepts surrounding white space, bare ``NaN`` and ``Infinity``,
-    and keeps the last value of a repeated key (with the session setting
-    applied by :func:`motionlake.session.prepare`). Text after the value makes
-    it unreadable: it is parsed as an array that must end in a mark after it.
+    This reader accepts surrounding white space, bare ``NaN``, ``Infinity`` and
+    ``-Infinity``, and keeps the last value of a repeated key (with the session
+    setting applied by :func:`motionlake.session.prepare`). Text after the value
+    makes it unreadable: it is parsed as an array that must end in a mark after
+    it. Numbers that a VARIANT would change are held as marked texts, which
+    :func:`json_text` and :func:`serialize` write as they were.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(',"~end"]')), "variant", _STRICT)
+    wrapped = F.from_json(
+        F.concat(F.lit("["), _numbers_marked(text), F.lit(',"~end"]')), "variant", {**_STRICT, "allowNonNumericNumbers": "false"}
+    )
     return _checked(
         wrapped,
         lambda w: (F.try_variant_get(w, "$[1]", "string") == "~end") & F.try_variant_get(w, "$[2]", "variant").isNull(),
@@ -83,12 +116,12 @@ def parse_json_variant(text: Column) -> Column:
 
 def json_text(variant: Column) -> Column:
     """JSON text of a ``VARIANT`` value (SQL NULL stays NULL)."""
-    return F.to_json(variant)
+    return _numbers_restored(F.to_json(variant))
 
 
 def serialize(message: Column) -> Column:
     """JSON text of a message struct; NULL struct fields are left out."""
-    return F.to_json(message)
+    return _numbers_restored(F.to_json(message))
 
 
 def expand_once(df: DataFrame, keep: list[str | Column], struct: Column) -> DataFrame:

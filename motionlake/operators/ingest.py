@@ -65,7 +65,7 @@ def _is_falsy(v: Column, body: Column) -> Column:
     first, second = _head(body, 1), _head(body, 2)
     empty_container = ((first == "{") & (second == "}")) | ((first == "[") & (second == "]"))
     empty_text = (first == '"') & (F.try_variant_get(v, "$", "string") == "")
-    zero = first.isin(*_NUMBER_START) & (F.try_variant_get(v, "$", "double") == 0)
+    zero = first.isin(*_NUMBER_START) & (F.trim(body).try_cast("double") == 0)
     return F.is_variant_null(v) | (first == "f") | empty_container | empty_text | zero
 
 

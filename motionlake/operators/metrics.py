@@ -83,6 +83,21 @@ def backfilled_sensor_avg(flat: DataFrame, duration: str = WINDOW_DURATION) -> D
     return window_bounds(agg.where(F.col("recovered") > 0), ("recovered",))
 
 
+def remaining_sensor_avg(flat: DataFrame, duration: str = WINDOW_DURATION) -> DataFrame:
+    """Means of the windows that ``erased`` readings belong to, over the other readings alone.
+
+    ``erased`` and ``remaining`` count both kinds; without remaining readings
+    the means are NULL.
+    """
+    left = [F.avg(F.when(~F.col("erased"), F.col(c))).alias(a) for c, a in zip(CHANNEL_COLUMNS, AVG_COLUMNS)]
+    agg = (
+        timed(flat)
+        .groupBy(F.window("sensor_timestamp", duration).alias("window"), "sensor_name")
+        .agg(F.count_if("erased").alias("_erased"), F.count_if(~F.col("erased")).alias("remaining"), *left)
+    )
+    return window_bounds(agg.where(F.col("_erased") > 0).withColumnRenamed("_erased", "erased"), ("erased", "remaining"))
+
+
 def windowed_sensor_avg_counted(flat: DataFrame, duration: str = WINDOW_DURATION, by: tuple[str, ...] = ()) -> DataFrame:
     """Window means with the reading count behind each row.
 

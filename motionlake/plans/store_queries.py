@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionlake import session
-from motionlake.operators import erasure, event_repair, ingest, metrics, readings
+from motionlake.operators import erasure, event_repair, ingest, metrics, readings, serving
 from motionlake.schema import METRIC_COLUMNS, RAW_UPLOAD_SCHEMA, REVISION_SCHEMA
 from motionlake.sources import ingest_outputs, metric_store, topic, uploads
-from motionlake.sources.tables import METRIC_REVISIONS, RAW_UPLOADS, TOPIC_RECORDS, read_table, stored, stream_path, table_path
+from motionlake.sources.tables import METRIC_REVISIONS, RAW_UPLOADS, TOPIC_RECORDS, claim_table, read_table, stored, stream_path, table_path
 from motionlake.streaming import archive, backlog, ingest_stream, live_dashboard, metric_stream, presence
 
 
@@ -135,6 +135,40 @@ def erase_device_data(
     return erased
 
 
+def erase_device_metrics(
+    spark: SparkSession,
+    data_dir: str,
+    device: str = "d1c0ffee-7a11-4e5b-9c2d-00000000a11c",
+    changelog: str | None = None,
+    out: str | None = None,
+) -> DataFrame:
+    """Take one device's readings out of the stored window means, and list the
+    windows that held any with the means of what remains.
+
+    The changelog at ``changelog`` is copied to ``out`` (by default a new one).
+    The listed windows lose all their revisions there and get a corrected one,
+    or none when no reading remains. The old changelog stays until its owner
+    removes it. A metric stream holds running means of the erased readings too:
+    start it anew, over the topic that :func:`erase_device_data` leaves.
+    """
+    session.prepare(spark)
+    landed, records = read_table(spark, data_dir, RAW_UPLOADS), read_table(spark, data_dir, TOPIC_RECORDS)
+    rows = stored(erasure.device_rows(landed, records, device), "erased-rows")
+    flat = readings.readings(records)
+    gone = rows.where((F.col("source") == TOPIC_RECORDS) & (F.col("topic") == readings.MESSAGE_TOPIC))
+    marked = flat.join(gone.select("partition", "offset", F.lit(True).alias("erased")), ["partition", "offset"], "left")
+    windows = stored(metrics.remaining_sensor_avg(marked.fillna(False, "erased")), "corrected-windows")
+    target = metric_store.ParquetChangelog(out or session.new_work_dir(spark, "sensor-metrics-erased"))
+    if changelog:
+        metric_store.ParquetChangelog(changelog).copy_without(windows, target)
+        target.write_corrections(windows.where("remaining > 0"))
+    else:
+        # Nothing is stored yet: the first table is made without the device.
+        kept = flat.join(gone.select("partition", "offset"), ["partition", "offset"], "left_anti")
+        target.write_batch(metrics.windowed_sensor_avg(kept), 0)
+    return windows
+
+
 def stream_ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ingest stream over the landing folder until drained; return
     the ingest log (one row per upload id)."""
@@ -153,6 +187,31 @@ def stream_ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_outputs.read_outcomes(spark, sink.outcome_path).select("upload_id", "reject_reason", "value")
 
 
+def stream_uploads_to_dashboard(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Take landed uploads all the way to the dashboard's chart series.
+
+    One stream validates them and publishes their messages, the next keeps the
+    window means of that topic, and the series come from the stored means. All
+    tables and checkpoints are kept in ``folder`` (by default a new one); a
+    later run there takes in only what has landed since.
+    """
+    session.prepare(spark)
+    folder = (folder or session.new_work_dir(spark, "uploads-to-dashboard")).rstrip("/")
+    landed = spark.readStream.schema(RAW_UPLOAD_SCHEMA).parquet(stream_path(spark, table_path(data_dir, RAW_UPLOADS)))
+    messages = f"{folder}/topic"
+    claim_table(spark, messages)
+    sink = ingest_outputs.IngestSink(spark, f"{folder}/outcomes", f"{folder}/quarantine", topic_path=messages)
+    ingest_stream.start_ingest_stream(landed, sink, f"{folder}/ingest-checkpoint", available_now=True).awaitTermination()
+    store = metric_store.ParquetChangelog(f"{folder}/metrics")
+    metric_stream.start_metric_stream(
+        topic.file_topic_source(spark, messages, topic=None, streaming=True),
+        metric_stream.MicrobatchSink(store),
+        f"{folder}/metric-checkpoint",
+        available_now=True,
+    ).awaitTermination()
+    return serving.chart_series_latest_windows(store.scan(spark))
+
+
 def topic_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every accepted, normalised upload to a topic and read the
     topic back."""

@@ -168,6 +168,13 @@ class ParquetChangelog:
         self.write_batch(rows, number << ROUND_BITS)
         write_number(spark, f"{self.path}/{_CORRECTION_ROUND}", number)
 
+    def copy_without(self, windows: DataFrame, target: ParquetChangelog) -> None:
+        """Copy the stored rows to the empty changelog ``target``, all revisions of ``windows`` left out."""
+        rows = self.scan(windows.sparkSession).alias("row")
+        gone = windows.select("startdate", "sensor_name").alias("gone")
+        same = (F.col("row.startdate") == F.col("gone.startdate")) & F.col("row.sensor_name").eqNullSafe(F.col("gone.sensor_name"))
+        target.append(rows.join(gone, same, "left_anti").hint("rebalance", "batch_id"))
+
     def exists(self, spark: SparkSession) -> bool:
         return has_data(spark, self.path)
 

@@ -96,3 +96,30 @@ def test_texts_that_are_not_json_have_no_ids_and_no_keys(spark):
     records = _records(spark, texts * 2)
     assert sorted(str(r.messageId) for r in quality.duplicate_deliveries(records).collect()) == ["1", "None", "None"]
     assert [(r.channel_key, r.readings, r.numeric) for r in quality.channel_key_inventory(records).collect()] == [("x", 2, 2)]
+
+
+def test_numbers_are_passed_on_as_they_were_written(spark):
+    digits = "12345678901234567890" * 3
+    kept = [
+        f'{{"a":{digits}}}', '{"a":1.50}', '{"a":[NaN,-Infinity,Infinity]}', '{"a":1e3,"b":"1.50, 2.0 ,NaN","c":-0.0}',
+        r'{"a":"\\\",1.50,","b":1772452800000000000.0}', "1.50", "NaN", digits, '{"a":0.1,"b":-7}', '[0.12345678901234567,1E+2,"x"]',
+    ]
+    refused = ['{"a":+Infinity}', '{"a":-NaN}', '{"a":01.50}', '{"a":INF}', '{"a":1.}', '{"a":+1}', "+Infinity"]
+    uploads = _uploads(spark, kept + refused)
+    assert {r.upload_id: r.value for r in ingest.raw_relay(uploads).collect()} == dict(enumerate(kept))
+    reasons = {r.upload_id: r.reject_reason for r in ingest.validate_messages(_uploads(spark, [*refused, "0.0", "-0.00 ", "0e5", "1.50", "NaN"])).collect()}
+    assert list(dict(sorted(reasons.items())).values()) == ["invalid_json"] * len(refused) + ["empty"] * 3 + ["not_object"] * 2
+
+
+def test_long_bodies_with_such_numbers(spark):
+    body = '{"a":[' + ",".join(['{"t":"a\\"b","x":1.0}'] * 100_000) + "]}"
+    assert [r.value for r in ingest.raw_relay(_uploads(spark, [body])).collect()] == [body]
+
+
+def test_ids_and_times_keep_their_literal_text(spark):
+    body = '{"messageId":1.50,"sessionId":' + "7" * 50 + ',"deviceId":NaN,"payload":[{"name":"a","time":1772452800000000000.0,"values":{"timestamp":1.50,"x":NaN}}]}'
+    value = ingest.ingest_uploads(_uploads(spark, [body])).first().value
+    rows = readings.readings(_records(spark, [value])).collect()
+    assert [(r.messageId, r.sessionId, r.sensor_name, r.sensor_time, str(r.x_value)) for r in rows] == [("1.50", "7" * 50, "a", None, "nan")]
+    parsed = readings.parse_messages(_records(spark, ['{"deviceId": 2.0 ,"sensors":[{"values":{"timestamp":1.50}}],"timestamp":1E5}'])).first()
+    assert (parsed.deviceId, parsed.timestamp, parsed.sensor_count) == ("2.0", "1E5", 1)
