@@ -137,8 +137,10 @@ def repeated_strings(docs: DataFrame, width: int = WIDTH, passages: bool = False
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "windows")).alias("source")
     )
     contents = written(contents, "piece-contents")
-    copied = contents.where("copies > 1").select("anchor", "content", F.col("source.doc_id").alias("first_doc"))
-    whole = shared.join(copied, ["anchor", "content"]).where("doc_id > first_doc" if passages else "true")
+    # All copies count but single ones, or, of passages, those of the first document. Leaving these
+    # out by document spreads the copies of one piece over all tasks, however many there are.
+    first = contents.where("true" if passages else "copies = 1").select("anchor", "content", "source.doc_id")
+    whole = shared.join(first, ["anchor", "content", "doc_id"], "left_anti")
     # One copy of every piece goes to the index, under anchors where pieces differ.
     kinds = contents.where("differ").groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("copies").alias("fewest"))
     kinds = written(kinds.where("kinds > 1" if passages else "fewest = 1"), "piece-kinds")
