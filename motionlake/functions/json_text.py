@@ -8,6 +8,8 @@ becomes NULL.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,15 +49,13 @@ def _special_texts_kept(text: Column) -> Column:
     return F.when(suspect, F.regexp_replace(text, _SPECIAL, "$1~$2")).otherwise(text)
 
 
-# An id given as a number with a fraction or exponent, and all that may stand before it.
-# What lies within a reading's values is not an id, whatever its key.
-_ID_NUMBER = r'(?<!\\)"(?:messageId|sessionId|deviceId|timestamp)"\s*+:\s*+-?[0-9]++[.eE]'
-_BEFORE_ID_NUMBER = rf'(?s)\G((?:"values"\s*+:\s*+\{{[^{{}}]*+\}}|(?!{_ID_NUMBER}).)*+"[A-Za-z]++"\s*+:\s*+)(-?[0-9][0-9.eE+-]*+)'
+_TEXT_FIELDS = ("messageId", "sessionId", "deviceId", "timestamp")
 
 
-def _id_numbers_quoted(text: Column) -> Column:
-    """Quote such ids, so that they are read as the text they are; the reader would turn ``1.50`` into ``1.5``."""
-    return F.when(text.rlike(_ID_NUMBER), F.regexp_replace(text, _BEFORE_ID_NUMBER, '$1"$2"')).otherwise(text)
+def _number_as_written(text: Column, name: str) -> Column:
+    """The number under ``name``, '' if there is none. What lies within a reading's values is passed over."""
+    key = rf'(?<!\\)"{name}"\s*+:\s*+(?=-?[0-9])'
+    return F.regexp_extract(text, rf'(?s)^(?:"values"\s*+:\s*+\{{[^{{}}]*+\}}|(?!{key}).)*+{key}([-+0-9.eE]++)', 1)
 
 
 def parse_message(text: Column, schema: T.StructType = MESSAGE_SCHEMA) -> Column:
@@ -70,9 +70,18 @@ def parse_message(text: Column, schema: T.StructType = MESSAGE_SCHEMA) -> Column
     """
     wrapper = T.StructType([T.StructField("m", schema), T.StructField("end", T.IntegerType())])
     # Values left untyped keep their texts without help.
-    kept = _id_numbers_quoted(text if "variant" in schema.simpleString() else _special_texts_kept(text))
+    kept = text if "variant" in schema.simpleString() else _special_texts_kept(text)
+    ids = [name for name in _TEXT_FIELDS if name in schema.names]
+
+    def literal(message: Column) -> Column:
+        """Look up the few ids that are like a number with a fraction as they were written."""
+        for name in ids:
+            written = F.coalesce(F.nullif(_number_as_written(kept, name), F.lit("")), message[name])
+            message = F.when(message[name].rlike("^-?[0-9]+[.E]"), message.withField(name, written)).otherwise(message)
+        return message
+
     wrapped = F.from_json(F.concat(F.lit('{"m":'), kept, F.lit(',"end":1}')), wrapper, _STRICT)
-    return _checked(wrapped, lambda w: w["end"] == 1, lambda w: w["m"])
+    return _checked(wrapped, lambda w: w["end"] == 1, lambda w: literal(w["m"]))
 
 
 # A VARIANT does not keep how a number was written, nor all digits of a long one, and
@@ -82,12 +91,14 @@ _UNCHANGED = r"-?(?:0|[1-9][0-9]{0,18})(?:\.[0-9]{0,18}[1-9])?+(?![0-9.eE])"
 _NUMBER = r"-?(?:Infinity|(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)|NaN"
 _TEXT = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _BEFORE_NUMBER = rf"(?s)\G((?:[^-+\"0-9A-Z]++|{_TEXT}|{_UNCHANGED})*+)({_NUMBER})(?![\w.+-])"
-_MAY_CHANGE = r"NaN|Infinity|[0-9]{20}|\.[0-9]*+(?<=0)[\s,}\]]|[0-9][eE][+-]?[0-9]++[\s,}\]]|[0-9]$"
+# Searched for one by one, which is faster than all at once.
+_MAY_CHANGE = (r"[^0-9][0-9]{20}", r"\.[0-9]*+(?<=0)[\s,}\]]", r"[0-9][eE][+-]?[0-9]++[\s,}\]]", r"[0-9]$")
 
 
 def _numbers_marked(text: Column) -> Column:
     """Turn numbers that a VARIANT would change into marked texts; few bodies hold any."""
-    return F.when(text.rlike(_MAY_CHANGE), F.regexp_replace(text, _BEFORE_NUMBER, f'$1"{_NUMBER_MARK}$2"')).otherwise(text)
+    suspect = reduce(or_, map(text.rlike, _MAY_CHANGE), text.contains("NaN") | text.contains("Infinity"))
+    return F.when(suspect, F.regexp_replace(text, _BEFORE_NUMBER, f'$1"{_NUMBER_MARK}$2"')).otherwise(text)
 
 
 def _numbers_restored(json: Column) -> Column:
