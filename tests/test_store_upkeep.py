@@ -13,9 +13,10 @@ import pytest
 from motionlake import session as ml_session
 from motionlake.operators import serving
 from motionlake.plans import store_queries
-from motionlake.schema import METRIC_SCHEMA, REVISION_COLUMNS, REVISION_SCHEMA
+from motionlake.schema import METRIC_SCHEMA, REVISION_COLUMNS, REVISION_SCHEMA, TOPIC_RECORD_SCHEMA
 from motionlake.sources import metric_store, topic
 from motionlake.sources.tables import folder_names
+from motionlake.streaming import backlog
 from motionlake.streaming.live_dashboard import LiveDashboard
 
 START = dt.datetime(2026, 3, 2)
@@ -70,6 +71,26 @@ def test_live_dashboard_equals_a_refresh_over_all_history(spark, sf001):
     assert _rows(store_queries.keep_live_dashboard(spark, sf001)) == _rows(metric_queries.dashboard_refresh(spark, sf001))
 
 
+def test_a_backlog_is_drained_by_one_run_of_the_stream(spark):
+    rows = [(None, bytearray(b"{}"), "logs", i % 2, 7 * i, START, 0) for i in range(90)]
+    records = spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA)
+    landing, checkpoint = (ml_session.new_work_dir(spark, name) for name in ("slices-test", "slices-test-checkpoint"))
+    taken, runs = [], []
+
+    def start(stream):
+        runs.append(stream)
+        writer = stream.writeStream.foreachBatch(lambda batch, _: taken.append({(r.partition, r.offset) for r in batch.collect()}))
+        return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+    log = backlog.drain_backlog(spark, records, landing, start, 12).collect()
+    assert len(runs) == 1 and len(taken) == len({r.batch_id for r in log}) == 9
+    for r in log:
+        inside = {(r.partition, o) for _, _, _, p, o, *_ in rows if p == r.partition and r.first_offset <= o <= r.last_offset}
+        assert {key for key in taken[r.batch_id] if key[0] == r.partition} == inside
+    backlog.drain_backlog(spark, records, landing, start, 12)
+    assert len(taken) == 9
+
+
 def test_backlog_is_drained_in_bounded_batches(spark, sf0001):
     from motionlake.plans import topic_queries
 
