@@ -240,8 +240,7 @@ def jdbc_append(spark: SparkSession, data_dir: str) -> DataFrame:
     that does not exist yet and read the table back."""
     session.prepare(spark)
     store = metric_store.ParquetChangelog(session.new_work_dir(spark, "metric-append"))
-    for rows in _micro_batches(read_table(spark, data_dir, METRIC_REVISIONS)):
-        store.append(rows)
+    store.append_batches(read_table(spark, data_dir, METRIC_REVISIONS))
     return store.scan(spark)
 
 

@@ -71,6 +71,20 @@ def test_live_dashboard_equals_a_refresh_over_all_history(spark, sf001):
     assert _rows(store_queries.keep_live_dashboard(spark, sf001)) == _rows(metric_queries.dashboard_refresh(spark, sf001))
 
 
+@pytest.mark.parametrize("query", ["jdbc_append"])
+def test_a_long_changelog_is_stored_in_few_jobs(spark, tmp_path, query):
+    changelog = _changelog(spark, 60)
+    changelog.write.parquet(f"{tmp_path}/metric_revisions.parquet")
+    spark.sparkContext.setJobGroup(str(tmp_path), query)
+    try:
+        found = getattr(store_queries, query)(spark, str(tmp_path))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    expected = {"jdbc_append": changelog, "store_metric_revisions": changelog.distinct()}
+    assert _rows(found) == _rows(expected.get(query, serving.latest_revisions(changelog)))
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(tmp_path))) < 60
+
+
 def test_a_backlog_is_drained_by_one_run_of_the_stream(spark):
     rows = [(None, bytearray(b"{}"), "logs", i % 2, 7 * i, START, 0) for i in range(90)]
     records = spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA)
