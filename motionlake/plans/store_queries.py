@@ -229,12 +229,6 @@ def jdbc_scan(spark: SparkSession, data_dir: str, sensor_name: str | None = None
     return metric_store.ParquetChangelog(table_path(data_dir, METRIC_REVISIONS)).scan(spark, sensor_name)
 
 
-def _micro_batches(changelog: DataFrame) -> list[DataFrame]:
-    """The rows of each micro-batch of a changelog, in rising order."""
-    ids = changelog.select("batch_id").distinct().orderBy("batch_id").collect()
-    return [changelog.where(F.col("batch_id") == row.batch_id) for row in ids]
-
-
 def jdbc_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the metric rows, one micro-batch after the other, to a table
     that does not exist yet and read the table back."""
@@ -249,9 +243,10 @@ def store_metric_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     once more, as after a restart, and replaces its own partition."""
     session.prepare(spark)
     store = metric_store.ParquetChangelog(session.new_work_dir(spark, "metric-changelog"))
-    batches = _micro_batches(read_table(spark, data_dir, METRIC_REVISIONS))
-    for rows in batches + batches[-1:]:
-        store.write_batches(rows)
+    changelog = read_table(spark, data_dir, METRIC_REVISIONS)
+    store.write_batches(changelog)
+    last = changelog.agg(F.max("batch_id")).first()[0]
+    store.write_batches(changelog.where(F.col("batch_id") == last))
     return store.scan(spark)
 
 

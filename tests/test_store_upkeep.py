@@ -71,7 +71,7 @@ def test_live_dashboard_equals_a_refresh_over_all_history(spark, sf001):
     assert _rows(store_queries.keep_live_dashboard(spark, sf001)) == _rows(metric_queries.dashboard_refresh(spark, sf001))
 
 
-@pytest.mark.parametrize("query", ["jdbc_append", "merge_metric_revisions"])
+@pytest.mark.parametrize("query", ["jdbc_append", "store_metric_revisions", "merge_metric_revisions"])
 def test_a_long_changelog_is_stored_in_few_jobs(spark, tmp_path, query):
     changelog = _changelog(spark, 60)
     changelog.write.parquet(f"{tmp_path}/metric_revisions.parquet")
