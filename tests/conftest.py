@@ -21,6 +21,8 @@ def spark(tmp_path_factory) -> SparkSession:
         .appName("motionlake-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        # A thousand old query plans, kept by default, would fill the memory of a long test run.
+        .config("spark.sql.ui.retainedExecutions", "20")
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
     )
